@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import ledger
+from tillbook.operators import debts, ledger
 from tillbook.sources import read_table
 
 AS_OF = "2025-06-18"
@@ -112,3 +112,48 @@ def recent_transactions(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 def recent_entries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     income, expenses = _t(spark, tables_dir, "income", "expenses")
     return ledger.recent_entries(income, expenses, k)
+
+
+# --------------------------------------------------------------------------- debts
+
+
+def debt_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.debt_portfolio(d)
+
+
+def debt_summary(spark: SparkSession, tables_dir: str, status: str = "all",
+                 category: str = "all", year: int | str | None = 2025) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.debt_summary(d, status, category, year)
+
+
+def debt_daily_flow(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.debt_daily_flow(d, as_of)
+
+
+def debt_worklist(spark: SparkSession, tables_dir: str, status: str = "all",
+                  category: str = "all", year: int | str | None = None) -> DataFrame:
+    d, users = _t(spark, tables_dir, "debts", "app_users")
+    return debts.debt_worklist(d, users, status, category, year)
+
+
+def derive_debt_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.derive_debt_status(d)
+
+
+def validate_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.validate_debts(d)
+
+
+def settle_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d, ev = _t(spark, tables_dir, "debts", "debt_events")
+    return debts.settle_debts(d, ev).select(*debts.SETTLEMENT_COLUMNS)
+
+
+def debt_income_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d, ev = _t(spark, tables_dir, "debts", "debt_events")
+    return debts.debt_income_reconciliation(d, debts.settle_debts(d, ev))
