@@ -324,6 +324,8 @@ def settlement_outputs(debts: DataFrame, outcomes: DataFrame) -> dict[str, DataF
       same events produces the same rows.
     * ``rejects``: the events that were not applied, with their code.
     """
+    if "settled_at" not in debts.columns:
+        debts = debts.withColumn("settled_at", F.lit(None).cast("string"))
     known = outcomes.where(F.col("status_after").isNotNull())
     last = known.groupBy("debt_id").agg(
         F.max_by(F.struct("status_after", "settled_after"), F.col("seq")).alias("s"),
