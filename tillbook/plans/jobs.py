@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import debts, ledger
+from tillbook.operators import bookings, chat, debts, ledger, validation
 from tillbook.sources import read_table
 
 AS_OF = "2025-06-18"
@@ -157,3 +157,92 @@ def settle_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def debt_income_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     d, ev = _t(spark, tables_dir, "debts", "debt_events")
     return debts.debt_income_reconciliation(d, debts.settle_debts(d, ev))
+
+
+def lookup_records(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    d, users = _t(spark, tables_dir, "debts", "app_users")
+    return debts.lookup_records(d, keys, users)
+
+
+# --------------------------------------------------------------------------- bookings
+
+
+def classify_bookings(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.classify_bookings(b, as_of)
+
+
+def cancel_overdue_bookings(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.cancel_overdue_bookings(b, as_of)
+
+
+def cancel_on_update(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every stored booking treated as just updated."""
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.cancel_on_update(b, None, as_of)
+
+
+def booking_listing(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.booking_listing(b, as_of)
+
+
+def upcoming_bookings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.upcoming_bookings(b, k)
+
+
+def booking_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.booking_status_totals(b)
+
+
+def backfill_pick_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.backfill_pick_date(b)
+
+
+def validate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (b,) = _t(spark, tables_dir, "movie_bookings")
+    return bookings.validate_bookings(b)
+
+
+# --------------------------------------------------------------------------- quality gates
+
+
+def ingest_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_ledger(read_table(spark, tables_dir, "income"), "income")
+
+
+def ingest_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_ledger(read_table(spark, tables_dir, "expenses"), "expenses")
+
+
+def ingest_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_ledger(read_table(spark, tables_dir, "contributions"), "contributions")
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_users(read_table(spark, tables_dir, "app_users"))
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["income", "expenses", "contributions", "debts"]
+    return validation.check_constraints({n: read_table(spark, tables_dir, n) for n in names},
+                                        read_table(spark, tables_dir, "app_users"))
+
+
+# --------------------------------------------------------------------------- chat history
+
+
+def trim_history(spark: SparkSession, tables_dir: str, max_pairs: int = 15) -> DataFrame:
+    return chat.trim_history(chat.chat_messages(read_table(spark, tables_dir, "conversations")), max_pairs)
+
+
+def pair_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chat.pair_turns(chat.chat_messages(read_table(spark, tables_dir, "conversations")))
+
+
+def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chat.validate_messages(chat.chat_messages(read_table(spark, tables_dir, "conversations")))
