@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import bookings, chat, debts, ledger, validation
+from tillbook.operators import billing, bookings, chat, debts, ledger, validation
 from tillbook.sources import read_table
 
 AS_OF = "2025-06-18"
@@ -246,3 +246,59 @@ def pair_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.validate_messages(chat.chat_messages(read_table(spark, tables_dir, "conversations")))
+
+
+# --------------------------------------------------------------------------- rent billing
+
+
+def late_penalties(spark: SparkSession, tables_dir: str, period: str = PERIOD,
+                   as_of: str = AS_OF_TIME) -> DataFrame:
+    t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
+    return billing.late_penalties(t, m, b, period, as_of)
+
+
+def accrue_penalties(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TIME) -> DataFrame:
+    t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
+    return billing.accrue_penalties(t, m, b, as_of)
+
+
+def allocate_rent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p, t, m, b = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments", "buildings")
+    return billing.allocate_rent_payments(p, t, m, b).select(*billing.ALLOCATION_COLUMNS)
+
+
+def allocate_payments_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p, t, m = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments")
+    return (billing.allocate_rent_payments(p, t, m, None, flat=True)
+            .select(*[c for c in billing.ALLOCATION_COLUMNS if c != "penalty_charge"]))
+
+
+def upsert_monthly_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p, t, m, b = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments", "buildings")
+    return billing.upsert_monthly_payments(m, billing.allocate_rent_payments(p, t, m, b))
+
+
+def accumulate_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p, t, m, b = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments", "buildings")
+    return billing.accumulate_credit(t, billing.allocate_rent_payments(p, t, m, b))
+
+
+def monthly_rent_roll(spark: SparkSession, tables_dir: str, period: str = PERIOD) -> DataFrame:
+    t, p, m = _t(spark, tables_dir, "tenants", "rent_payments", "monthly_payments")
+    return billing.monthly_rent_roll(t, p, m, period)
+
+
+def previous_month_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (m,) = _t(spark, tables_dir, "monthly_payments")
+    return billing.previous_month_advance(m)
+
+
+def tenant_statement(spark: SparkSession, tables_dir: str, period: str | None = PERIOD,
+                     start: str | None = None, end: str | None = None) -> DataFrame:
+    (p,) = _t(spark, tables_dir, "rent_payments")
+    return billing.tenant_statement(p, period, start, end)
+
+
+def tenant_arrears_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
+    return billing.tenant_arrears_counts(t, m)
