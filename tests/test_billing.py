@@ -204,3 +204,17 @@ def test_money_is_conserved(spark):
     bad = j.where("coalesce(rent,0)+coalesce(water,0)+coalesce(garbage,0)+coalesce(penalty,0) "
                   "<> rent_alloc+water_alloc+garbage_alloc+penalty_alloc+advance")
     assert bad.count() == 0
+
+
+SQL_JOBS = ["late_penalties", "accrue_penalties", "monthly_rent_roll", "previous_month_advance",
+            "tenant_statement", "tenant_arrears_counts"]
+
+
+@pytest.mark.parametrize("name", SQL_JOBS)
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_matches_sql(spark, name, where):
+    from tests.conftest import assert_same
+    from tillbook.operators import sql
+
+    root = sf_dir(where) if where != "odd" else odd_dir()
+    assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)

@@ -7,8 +7,10 @@ the values a daily run uses (``as_of`` 2025-06-18, the billing month June 2025).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import billing, bookings, chat, debts, ledger, validation
+from tillbook.operators import billing, bookings, chat, debts, ledger, portfolio, receipts, validation
+from tillbook.plans import reports
 from tillbook.sources import read_table
 
 AS_OF = "2025-06-18"
@@ -302,3 +304,91 @@ def tenant_statement(spark: SparkSession, tables_dir: str, period: str | None =
 def tenant_arrears_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
     return billing.tenant_arrears_counts(t, m)
+
+
+# --------------------------------------------------------------------------- portfolio
+
+
+def building_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, u = _t(spark, tables_dir, "buildings", "units")
+    return portfolio.building_occupancy(b, u)
+
+
+def vacancies_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, u = _t(spark, tables_dir, "buildings", "units")
+    return portfolio.vacancies_by_type(b, u)
+
+
+def register_unit_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry built from the unit types named on stored units."""
+    (u,) = _t(spark, tables_dir, "units")
+    listing, _ = portfolio.register_unit_types(u.select(F.col("unit_type").alias("name")))
+    return listing
+
+
+def property_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, u, t, m = _t(spark, tables_dir, "buildings", "units", "tenants", "monthly_payments")
+    return reports.property_context(b, u, t, m)
+
+
+def property_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.property_briefing(property_context(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- contacts and receipts
+
+
+def normalize_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("debts", "tenants", "app_users", "movie_bookings")
+    return receipts.normalize_phones({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def sms_receipts(spark: SparkSession, tables_dir: str, period: str = PERIOD) -> DataFrame:
+    p, t, m = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments")
+    return receipts.sms_receipts(p, t, m, period)
+
+
+def email_receipts(spark: SparkSession, tables_dir: str, period: str = PERIOD, as_of: str = AS_OF) -> DataFrame:
+    p, t, m = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments")
+    return receipts.email_receipts(p, t, m, period, as_of)
+
+
+# --------------------------------------------------------------------------- bundles
+
+
+def dashboard_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    i, e, d = _t(spark, tables_dir, "income", "expenses", "debts")
+    return reports.dashboard_report(i, e, d, as_of)
+
+
+def savings_summary_report(spark: SparkSession, tables_dir: str, year: int = 2025, month: int = 5,
+                           as_of: str = AS_OF) -> DataFrame:
+    i, c, e, d = _t(spark, tables_dir, "income", "contributions", "expenses", "debts")
+    return reports.savings_summary_report(i, c, e, d, year, month, as_of)
+
+
+def financial_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    i, e, d = _t(spark, tables_dir, "income", "expenses", "debts")
+    return reports.financial_report(i, e, d, as_of)
+
+
+def month_end_close(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-30T23:00:00") -> DataFrame:
+    """The month-end outputs as one long-form bundle."""
+    t, p, m, b = _t(spark, tables_dir, "tenants", "rent_payments", "monthly_payments", "buildings")
+    out = reports.month_end_close(t, p, m, b, as_of)
+    return reports.long_bundle({k: v for k, v in out.items() if k != "monthly_payments"})
+
+
+def export_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the dashboard bundle as JSON documents to a new folder and read it back."""
+    from tillbook.sources import new_run_folder
+    from tillbook.sources.records import export_report as write_docs
+
+    i, e, d = _t(spark, tables_dir, "income", "expenses", "debts")
+    cats = ledger.category_totals(i, e)
+    parts = {"kpis": ledger.period_kpis(i, e, d, as_of),
+             "cashflow": ledger.cashflow_with_debt(i, e, d, as_of), "categories": cats,
+             "weekly": ledger.weekly_comparison(i, e, as_of),
+             "recent": ledger.recent_transactions(i, e, 10)}
+    path = write_docs(parts, new_run_folder(spark, "exports"), "dashboard", as_of)
+    return spark.read.text(path)
