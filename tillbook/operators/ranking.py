@@ -6,6 +6,12 @@ partition with ``monotonically_increasing_id`` (whose upper bits are the partiti
 and lower 33 bits the row position), and add the row count of all earlier partitions.
 The offset table has one row per (group, partition), so it is bounded by the number of
 partitions times the number of groups and is broadcast safely.
+
+The numbered rows are materialised once -- checkpointed, or written to the shared work
+folder when no checkpoint folder is set -- before the counts are taken. Two separate
+evaluations of a range repartition may sample different bounds, so counting and
+numbering must read the same materialised partitions; a materialised copy also survives
+lost executors without being renumbered.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.tables import new_run_folder
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -30,10 +38,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
     sorted_df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (sorted_df
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_rid"), 33))
-              .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))))
+    tagged = materialize(sorted_df
+                         .withColumn("_rid", F.monotonically_increasing_id())
+                         .withColumn("_pid", F.shiftright(F.col("_rid"), 33))
+                         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))), "ranked")
     counts = tagged.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                  F.min("_pos").alias("_first"))
     w = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,3 +57,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
             .withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
             .drop("_rid", "_pid", "_pos", "_opid", "_first", "_before",
                   *[f"_o{i}" for i in range(len(groups))]))
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """A reliably stored copy of ``df``: a checkpoint, else a table in the shared work folder."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

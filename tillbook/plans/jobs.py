@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import billing, bookings, chat, debts, ledger, portfolio, receipts, validation
+from tillbook.operators import billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 
@@ -392,3 +392,19 @@ def export_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
              "recent": ledger.recent_transactions(i, e, 10)}
     path = write_docs(parts, new_run_folder(spark, "exports"), "dashboard", as_of)
     return spark.read.text(path)
+
+
+# --------------------------------------------------------------------------- listings
+
+
+def ledger_listing(spark: SparkSession, tables_dir: str, ledger_name: str = "income") -> DataFrame:
+    rows, users = _t(spark, tables_dir, ledger_name, "app_users")
+    return listings.ledger_listing(rows, users, ledger_name)
+
+
+def user_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.user_listing(read_table(spark, tables_dir, "app_users"))
+
+
+def contribution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.contribution_breakdown(read_table(spark, tables_dir, "contributions"))
