@@ -408,3 +408,43 @@ def user_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contribution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.contribution_breakdown(read_table(spark, tables_dir, "contributions"))
+
+
+# --------------------------------------------------------------------------- streaming forms
+
+
+def _run_id() -> str:
+    import uuid
+
+    return uuid.uuid4().hex
+
+
+def stream_daily_earnings(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Daily earnings maintained by the stream over the income and expense files."""
+    from tillbook.streaming import earnings
+
+    return earnings.stream_daily_earnings(spark, tables_dir, run or _run_id())
+
+
+def stream_settle_debts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    from tillbook.streaming import keyed_replay
+
+    (d,) = _t(spark, tables_dir, "debts")
+    root = keyed_replay.run_stream_settle_debts(spark, tables_dir, d, run or _run_id())
+    return keyed_replay.read_outcomes(spark, root, SETTLEMENT_SCHEMA)
+
+
+def stream_allocate_payments(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    from tillbook.streaming import keyed_replay
+
+    t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
+    root = keyed_replay.run_stream_allocate_payments(spark, tables_dir, t, m, b, run or _run_id())
+    return keyed_replay.read_outcomes(spark, root, ALLOCATION_SCHEMA)
+
+
+SETTLEMENT_SCHEMA = ("debt_id string, seq bigint, kind string, outcome string, status_after string, "
+                     "settled_after decimal(18,2), posted_amount decimal(18,2)")
+ALLOCATION_SCHEMA = ("id string, tenant_id string, period date, rent_alloc decimal(18,2), water_alloc decimal(18,2), "
+                     "garbage_alloc decimal(18,2), penalty_alloc decimal(18,2), balance_due decimal(18,2), "
+                     "advance decimal(18,2), water_bill decimal(18,2), penalty_charge decimal(18,2), "
+                     "deposit decimal(18,2), seq bigint, error_code string")

@@ -77,21 +77,28 @@ def _fs_read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-                  version: str | None = None) -> str:
+                  version: str | None = None, replace_same_version: bool = False) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root``; return its path.
 
     The data goes to a folder no reader knows yet; the ``_current`` manifest is replaced
-    only after the write has committed.
+    only after the write has committed. With ``replace_same_version`` a retried write of
+    the same named version (a stream batch run again after a failure) replaces the
+    partial output of the failed attempt instead of failing.
     """
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
     path = f"{root.rstrip('/')}/{name}/v={version}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("overwrite" if replace_same_version else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    manifest = f"{root.rstrip('/')}/{name}/_current"
+    before = _fs_read_text(spark, manifest)
+    previous = None
+    if before:
+        info = json.loads(before)
+        previous = info.get("previous") if info["version"] == version else info["path"]
     writer.parquet(path)
-    _fs_write_text(spark, f"{root.rstrip('/')}/{name}/_current",
-                   json.dumps({"version": version, "path": path}))
+    _fs_write_text(spark, manifest, json.dumps({"version": version, "path": path, "previous": previous}))
     return path
 
 
@@ -101,6 +108,16 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return json.loads(text)["path"] if text else None
 
 
+def version_before(spark: SparkSession, root: str, name: str, version: str) -> str | None:
+    """Path of the version that ``version`` replaces (the published one, unless that is
+    ``version`` itself, as when a failed batch is run again)."""
+    text = _fs_read_text(spark, f"{root.rstrip('/')}/{name}/_current")
+    if not text:
+        return None
+    info = json.loads(text)
+    return info.get("previous") if info["version"] == version else info["path"]
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     path = current_version(spark, root, name)
     return spark.read.parquet(path) if path else None
