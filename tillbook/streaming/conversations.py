@@ -71,7 +71,8 @@ def run_stream_conversations(spark: SparkSession, messages: DataFrame, run: str
         touched = batch.select("conv_id").distinct()
         rows = batch.where(F.col("op") == "set").select("conv_id", "turn", "role", "text", "last_ts")
         old = base_for_batch(s, root, SINK, batch_id)
-        new = rows if old is None else old.join(touched, "conv_id", "left_anti").unionByName(rows)
+        new = rows if old is None else (old.join(touched, "conv_id", "left_anti").select(*rows.columns)
+                                        .unionByName(rows))
         publish(new, root, SINK, batch_id)
 
     q = (updates.writeStream.outputMode("update")

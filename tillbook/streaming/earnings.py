@@ -46,7 +46,8 @@ def run_stream_daily_earnings(spark: SparkSession, folder: str, run: str = "defa
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         old = base_for_batch(batch.sparkSession, root, SINK, batch_id)
-        new = batch if old is None else old.join(batch.select("date_key"), "date_key", "left_anti").unionByName(batch)
+        new = batch if old is None else (old.join(batch.select("date_key"), "date_key", "left_anti")
+                                         .select(*batch.columns).unionByName(batch))
         publish(new, root, SINK, batch_id)
 
     q = (earnings_updates(income, expenses).writeStream.outputMode("update")
