@@ -19,3 +19,72 @@ LEDGER_JOBS = [
 def test_matches_sql(spark, name, where):
     root = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)
+
+
+def _ledger(spark, rows):
+    return spark.createDataFrame(
+        rows, "id string, amount decimal(18,2), category string, description string, payment_method string, "
+              "recorded_by string, date string, created_at timestamp")
+
+
+def test_golden_daily_earnings(spark):
+    import decimal
+
+    from tillbook.operators import ledger
+
+    inc = _ledger(spark, [("a", decimal.Decimal("100"), "PS Gaming", None, "Cash", "u", "2026-03-04T01:00:00+03:00", None),
+                          ("b", decimal.Decimal("50"), "other", None, "Cash", "u", "2026-03-04", None),
+                          ("c", decimal.Decimal("7"), "Other", None, "Cash", "u", "2026-03-03T22:00:00.000Z", None),
+                          ("d", decimal.Decimal("9"), "other", None, "Cash", "u", "31/02/2025", None)])
+    exp = _ledger(spark, [("e", decimal.Decimal("200"), "Rent", None, "Cash", "u", "2026-03-04T10:00:00+03:00", None)])
+    got = {r.date_key.isoformat(): r for r in ledger.daily_earnings(inc, exp).collect()}
+    assert set(got) == {"2026-03-04", "2026-03-03"}
+    r = got["2026-03-04"]
+    assert (r.ps_gaming, r.other_income, r.total_income, r.total_expenses, r.net_total) == (
+        100, 50, 150, 200, -50)
+    assert (got["2026-03-03"].other_income, got["2026-03-03"].total_income) == (0, 7)
+
+
+def test_golden_period_kpis_across_new_year(spark):
+    import decimal
+
+    from tillbook.operators import ledger
+
+    inc = _ledger(spark, [("a", decimal.Decimal("10"), "other", None, "Cash", "u", "2026-03-01", None),
+                          ("b", decimal.Decimal("20"), "other", None, "Cash", "u", "2026-03-04", None),
+                          ("c", decimal.Decimal("40"), "other", None, "Cash", "u", "2026-03-06", None),
+                          ("d", decimal.Decimal("5"), "other", None, "Cash", "u", "2025-12-29", None),
+                          ("e", decimal.Decimal("3"), "other", None, "Cash", "u", "2027-01-03", None)])
+    exp = _ledger(spark, [])
+    debts = spark.createDataFrame([], "amount decimal(18,2), amount_settled decimal(18,2), status string, "
+                                      "income_category string, date string")
+    k = {r.period: r.income for r in ledger.period_kpis(inc, exp, debts, "2026-03-04").collect()}
+    assert k == {"today": 20, "week": 60, "month": 30, "year": 30}
+    c = {r.period: r.income for r in ledger.calendar_kpis(inc, exp, "2026-03-04").collect()}
+    assert c == {"today": 20, "week": 60, "month": 70, "year": 70}
+    # 2026-01-01 is a Thursday: its week starts on 2025-12-29.
+    assert {r.period: r.income for r in ledger.period_kpis(inc, exp, debts, "2026-01-01").collect()}["week"] == 5
+    # 2026-12-31 is a Thursday: its week ends on 2027-01-03.
+    assert {r.period: r.income for r in ledger.calendar_kpis(inc, exp, "2026-12-31").collect()}["week"] == 3
+
+
+def test_golden_buckets_and_profitability(spark):
+    import decimal
+
+    from tillbook.operators import ledger
+
+    D = decimal.Decimal
+    inc = _ledger(spark, [("a", D("10.50"), "other", None, "Cash", "u", "2026-03-07", None),
+                          ("b", D("20"), "other", None, "Cash", "u", "2026-03-31", None)])
+    contrib = spark.createDataFrame(
+        [("c1", D("3"), "custom", "paid", "2026-03-01"), ("c2", D("9"), "custom", "pending", "2026-03-01")],
+        "id string, amount decimal(18,2), type string, status string, date string")
+    debts = spark.createDataFrame([], "amount decimal(18,2), amount_settled decimal(18,2), status string, "
+                                      "income_category string, date string")
+    b = {r.bucket: r for r in ledger.month_week_summary(inc, contrib, _ledger(spark, []), debts, 2026, 3).collect()}
+    assert (b[1].earnings, b[1].contributions, b[1].savings) == (11, 3, D("7.50"))
+    assert (b[2].earnings, b[3].earnings, b[4].earnings, b[4].end_date.day) == (0, 0, 20, 31)
+    p = ledger.month_profitability(
+        _ledger(spark, [("a", D("100"), "other", None, "Cash", "u", "2026-03-02", None)]),
+        _ledger(spark, [("b", D("102.50"), "Rent", None, "Cash", "u", "2026-03-03", None)]), "2026-03-04").collect()[0]
+    assert (p.income, p.expenses, p.net_profit, p.savings_rate) == (100, 103, -2, D("-2.5"))

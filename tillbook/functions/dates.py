@@ -32,6 +32,24 @@ def day_key(date_text: Column | str) -> Column:
     return F.when(prefix.rlike(_DAY_SHAPE), prefix.try_cast("date"))
 
 
+def day_text_range(date_text: Column | str, start: dt.date | None = None,
+                   end: dt.date | None = None) -> Column:
+    """A filter on the raw date text that keeps every row whose day is in [start, end].
+
+    ISO day prefixes sort as text in date order, so ``text >= start`` and
+    ``text < end + 1 day`` keep all such rows (and some invalid text, which the exact day
+    check removes afterwards). Unlike the derived day, these comparisons reach the Parquet
+    scan and skip row groups whose date range lies outside the report.
+    """
+    c = _col(date_text)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c >= F.lit(start.isoformat()))
+    if end is not None:
+        cond = cond & (c < F.lit((end + dt.timedelta(days=1)).isoformat()))
+    return cond
+
+
 def month_key(day: Column | str) -> Column:
     """First day of the month of a date column."""
     return F.trunc(_col(day), "month")

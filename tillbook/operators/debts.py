@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_key, parse_date
+from tillbook.functions.dates import day_key, day_text_range, parse_date
 from tillbook.functions.money import MONEY, SUM_MONEY, open_balance, sum_money
 from tillbook.functions.text import utrim
 from tillbook.operators.fold import none_if_nan, ordered_fold
@@ -81,7 +81,8 @@ def debt_daily_flow(debts: DataFrame, as_of: str | dt.date, days: int = 30) -> D
     """Issued, settled and outstanding per debt day over the window, all statuses."""
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    return (debts.select(day_key("date").alias("date_key"), "amount", "amount_settled")
+    return (debts.where(day_text_range("date", start, end))
+            .select(day_key("date").alias("date_key"), "amount", "amount_settled")
             .where(F.col("date_key").between(F.lit(start), F.lit(end)))
             .groupBy("date_key")
             .agg(sum_money("amount").alias("issued"),

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_key, parse_date
+from tillbook.functions.dates import day_key, day_text_range, parse_date
 from tillbook.functions.money import SUM_MONEY, open_balance, round_half_up, sum_money
 
 # Income categories that have their own column in the daily earnings report, with the
@@ -36,13 +36,22 @@ SERVICE_LINES = (
 
 def ledger_entries(income: DataFrame | None = None, expenses: DataFrame | None = None,
                    contributions: DataFrame | None = None, debts: DataFrame | None = None,
-                   ) -> DataFrame:
+                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """One tagged stream of dated amounts: ``kind, date_key, category, amount``.
 
     ``kind`` is ``income``, ``expenses``, ``contributions`` (paid ones only) or ``debt``
     (the open balance of a debt). Rows without a valid day are dropped; ledger rows without
     an amount are dropped, while an open debt with a null balance still marks its day.
+    With ``start`` / ``end`` only rows whose day may fall in that range are read; the
+    range test on the date text is pushed into each table scan.
     """
+    def scoped(df: DataFrame | None) -> DataFrame | None:
+        if df is None or (start is None and end is None):
+            return df
+        return df.where(day_text_range("date", start, end))
+
+    income, expenses, contributions, debts = (scoped(income), scoped(expenses), scoped(contributions),
+                                              scoped(debts))
     parts = []
     if income is not None:
         parts.append(income.select(F.lit("income").alias("kind"), day_key("date").alias("date_key"),
@@ -102,7 +111,7 @@ def daily_cashflow(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
     """Income and expenses per active day over the ``days`` days ending at ``as_of``."""
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    entries = ledger_entries(income=income, expenses=expenses).where(_in_range(start, end))
+    entries = ledger_entries(income=income, expenses=expenses, start=start, end=end).where(_in_range(start, end))
     return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
 
 
@@ -110,7 +119,7 @@ def daily_open_debt(debts: DataFrame, as_of: str | dt.date, days: int = 30) -> D
     """Current open balance per debt day over the ``days`` days ending at ``as_of``."""
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    entries = ledger_entries(debts=debts).where(_in_range(start, end))
+    entries = ledger_entries(debts=debts, start=start, end=end).where(_in_range(start, end))
     return _daily_sides(entries, [("debt", "debt")])
 
 
@@ -123,7 +132,8 @@ def cashflow_with_debt(income: DataFrame, expenses: DataFrame, debts: DataFrame,
     """
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    entries = ledger_entries(income=income, expenses=expenses, debts=debts).where(_in_range(start, end))
+    entries = ledger_entries(income=income, expenses=expenses, debts=debts, start=start,
+                             end=end).where(_in_range(start, end))
     return (
         _daily_sides(entries, [("income", "income"), ("expenses", "expenses"), ("debt", "debt")])
         .select("date_key", F.date_format("date_key", "dd MMM").alias("label"),
@@ -135,7 +145,7 @@ def recent_trend(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
                  days_back: int = 6) -> DataFrame:
     """Daily income and expenses from ``as_of - days_back`` onward, future days included."""
     start = parse_date(as_of) - dt.timedelta(days=days_back)
-    entries = ledger_entries(income=income, expenses=expenses).where(F.col("date_key") >= F.lit(start))
+    entries = ledger_entries(income=income, expenses=expenses, start=start).where(F.col("date_key") >= F.lit(start))
     return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
 
 
@@ -167,6 +177,11 @@ def period_sums(entries: DataFrame, periods: Sequence[tuple[str, dt.date, dt.dat
     return wide.select(F.inline(F.array(*rows)))
 
 
+def _span(periods: Sequence[tuple[str, dt.date, dt.date]]) -> tuple[dt.date, dt.date]:
+    """First and last day covered by any of the periods."""
+    return min(p[1] for p in periods), max(p[2] for p in periods)
+
+
 def _monday(d: dt.date) -> dt.date:
     return d - dt.timedelta(days=d.weekday())
 
@@ -181,7 +196,7 @@ def period_total(income: DataFrame, expenses: DataFrame, start: str | dt.date,
                  end: str | dt.date) -> DataFrame:
     """Total income and total expenses over an inclusive day range, one row per ledger."""
     s, e = parse_date(start), parse_date(end)
-    entries = ledger_entries(income=income, expenses=expenses)
+    entries = ledger_entries(income=income, expenses=expenses, start=s, end=e)
     wide = period_sums(entries, [("range", s, e)], [("income", "income"), ("expenses", "expenses")])
     return wide.select(F.inline(F.array(
         F.struct(F.lit("income").alias("ledger"), F.col("income").alias("total")),
@@ -192,7 +207,7 @@ def period_total(income: DataFrame, expenses: DataFrame, start: str | dt.date,
 def outstanding_debt(debts: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Current open balance of debts dated within an inclusive day range."""
     s, e = parse_date(start), parse_date(end)
-    return period_sums(ledger_entries(debts=debts), [("range", s, e)],
+    return period_sums(ledger_entries(debts=debts, start=s, end=e), [("range", s, e)],
                        [("debt", "outstanding")]).select("outstanding")
 
 
@@ -207,7 +222,8 @@ def period_kpis(income: DataFrame, expenses: DataFrame, debts: DataFrame,
         ("month", d.replace(day=1), d),
         ("year", d.replace(month=1, day=1), d),
     ]
-    entries = ledger_entries(income=income, expenses=expenses, debts=debts)
+    lo, hi = _span(periods)
+    entries = ledger_entries(income=income, expenses=expenses, debts=debts, start=lo, end=hi)
     sums = period_sums(entries, periods,
                        [("income", "income"), ("expenses", "expenses"), ("debt", "open_debt")])
     return sums.select("period", "start_date", "end_date", "income", "expenses",
@@ -226,8 +242,8 @@ def calendar_kpis(income: DataFrame, expenses: DataFrame, as_of: str | dt.date)
         ("month", m0, m1),
         ("year", d.replace(month=1, day=1), d.replace(month=12, day=31)),
     ]
-    sums = period_sums(ledger_entries(income=income, expenses=expenses), periods,
-                       [("income", "income"), ("expenses", "expenses")])
+    sums = period_sums(ledger_entries(income, expenses, None, None, *_span(periods)),
+                       periods, [("income", "income"), ("expenses", "expenses")])
     return sums.select("period", "start_date", "end_date", "income", "expenses",
                        (F.col("income") - F.col("expenses")).cast(SUM_MONEY).alias("profit"))
 
@@ -240,16 +256,17 @@ def weekly_comparison(income: DataFrame, expenses: DataFrame, as_of: str | dt.da
     for i in range(weeks):
         start = monday - dt.timedelta(days=7 * (weeks - 1 - i))
         periods.append((f"W{i + 1}", start, start + dt.timedelta(days=6)))
-    return period_sums(ledger_entries(income=income, expenses=expenses), periods,
-                       [("income", "income"), ("expenses", "expenses")], label="week")
+    entries = ledger_entries(income, expenses, None, None, *_span(periods))
+    return period_sums(entries, periods, [("income", "income"), ("expenses", "expenses")], label="week")
 
 
 _SAVINGS_MEASURES = [("income", "earnings"), ("contributions", "contributions"),
                      ("expenses", "expenses"), ("debt", "debt")]
 
 
-def _savings_entries(income, contributions, expenses, debts) -> DataFrame:
-    return ledger_entries(income=income, expenses=expenses, contributions=contributions, debts=debts)
+def _savings_entries(income, contributions, expenses, debts, start: dt.date, end: dt.date) -> DataFrame:
+    return ledger_entries(income=income, expenses=expenses, contributions=contributions, debts=debts,
+                          start=start, end=end)
 
 
 def month_week_summary(income: DataFrame, contributions: DataFrame, expenses: DataFrame,
@@ -266,7 +283,7 @@ def month_week_summary(income: DataFrame, contributions: DataFrame, expenses: Da
         ("3", first.replace(day=15), first.replace(day=21)),
         ("4", first.replace(day=22), last),
     ]
-    sums = period_sums(_savings_entries(income, contributions, expenses, debts), periods,
+    sums = period_sums(_savings_entries(income, contributions, expenses, debts, first, last), periods,
                        _SAVINGS_MEASURES, label="bucket")
     savings = (F.col("earnings") - F.col("contributions") - F.col("expenses")).cast(SUM_MONEY)
     return sums.select(
@@ -280,7 +297,7 @@ def month_week_summary(income: DataFrame, contributions: DataFrame, expenses: Da
 
 
 def _whole_savings(income, contributions, expenses, debts, start: dt.date, end: dt.date) -> DataFrame:
-    sums = period_sums(_savings_entries(income, contributions, expenses, debts),
+    sums = period_sums(_savings_entries(income, contributions, expenses, debts, start, end),
                        [("range", start, end)], _SAVINGS_MEASURES)
     savings = F.col("earnings") - F.col("contributions") - F.col("expenses")
     return sums.select(
@@ -311,7 +328,7 @@ def year_savings(income: DataFrame, contributions: DataFrame, expenses: DataFram
 def month_profitability(income: DataFrame, expenses: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Whole-month income, expenses, net profit and savings rate in percent."""
     m0, m1 = _month_bounds(parse_date(as_of))
-    sums = period_sums(ledger_entries(income=income, expenses=expenses), [("month", m0, m1)],
+    sums = period_sums(ledger_entries(income=income, expenses=expenses, start=m0, end=m1), [("month", m0, m1)],
                        [("income", "i"), ("expenses", "e")])
     net = F.col("i") - F.col("e")
     rate = F.when(F.col("i") == 0, F.lit(0)).otherwise(F.round(F.lit(100) * net / F.col("i"), 1))
