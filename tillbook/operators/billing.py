@@ -206,6 +206,7 @@ def _waterfall_folder(flat: bool):
     """Per-partition step of the waterfall; ``flat`` selects the older policy."""
     tenant = {"id": None}
     month = {"key": None}
+    last = {"id": None}
 
     def reset_month(key, row=None):
         month.clear()
@@ -227,6 +228,9 @@ def _waterfall_folder(flat: bool):
         if kind == 1:
             reset_month((tid, period), row)
             return []
+        if row["id"] is not None and row["id"] == last["id"]:
+            return []
+        last["id"] = row["id"]
         out = {"id": row["id"], "tenant_id": tid, "period": period, "seq": _i(row["seq"]),
                "processed_at": row["processed_at"], "deposit": _i(row["_deposit_c"]) or 0}
         if tenant.get("id") != tid:
@@ -287,7 +291,7 @@ def _waterfall_folder(flat: bool):
 
 def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFrame,
                       buildings: DataFrame | None) -> DataFrame:
-    pay = payments.dropDuplicates(["id"])
+    pay = payments
     nulls = {
         "_rent_c": "bigint", "_garbage_c": "bigint", "_entry": "timestamp_ntz", "_rate": "decimal(9,4)",
         "id": "string", "seq": "bigint", "processed_at": "timestamp", "_deposit_c": "bigint",
@@ -329,9 +333,12 @@ def allocate_rent_payments(payments: DataFrame, tenants: DataFrame, monthly: Dat
 
     ``flat=True`` applies the older policy: garbage fixed at 150, no penalty, remaining
     charges not clamped at zero and no advance kept.
+
+    Redelivered payments (equal rows with the same id) sort next to each other and the
+    fold skips the copies, so the payments are shuffled once, by tenant.
     """
     stream = _waterfall_stream(payments, tenants, monthly, None if flat else buildings)
-    folded = ordered_fold(stream, ["tenant_id"], ["_major", "period", "_kind", "seq"],
+    folded = ordered_fold(stream, ["tenant_id"], ["_major", "period", "_kind", "seq", "id"],
                           lambda: _waterfall_folder(flat), _FOLD_OUT, _FOLD_COLS)
     return folded.select("id", "tenant_id", "period", *[_money(c).alias(c) for c in _MONEY_OUT[:4]],
                          _money("balance_due").alias("balance_due"), _money("advance").alias("advance"),

@@ -220,18 +220,22 @@ def _derive(settled: int, amount: int | None) -> str:
 
 
 def _settle_folder():
-    state = {"key": None, "known": False, "amount": None, "settled": 0, "status": None}
+    state = {"key": None, "known": False, "amount": None, "settled": 0, "status": None, "last_seq": None}
 
     def step(row: dict) -> list[dict]:
         key = row["debt_id"]
         if row["_is_state"]:
             state.update(key=key, known=True, amount=_int(row["_amount_c"]),
-                         settled=_int(row["_settled_c"]) or 0, status=row["_status"])
+                         settled=_int(row["_settled_c"]) or 0, status=row["_status"], last_seq=None)
             return []
         if state["key"] != key:
-            state.update(key=key, known=False, amount=None, settled=0, status=None)
+            state.update(key=key, known=False, amount=None, settled=0, status=None, last_seq=None)
+        seq = _int(row["seq"])
+        if seq is not None and seq == state["last_seq"]:
+            return []
+        state["last_seq"] = seq
         kind = row["kind"]
-        out = {"debt_id": key, "seq": int(row["seq"]), "kind": kind, "posted_c": None,
+        out = {"debt_id": key, "seq": seq, "kind": kind, "posted_c": None,
                "actor_id": row["actor_id"], "processed_at": row["processed_at"]}
         if not state["known"]:
             out.update(outcome="UNKNOWN_DEBT", status_after=None, settled_after_c=None)
@@ -287,9 +291,11 @@ def settle_debts(debts: DataFrame, events: DataFrame) -> DataFrame:
     accepted payment, and the acting user and processing time for the postings.
 
     The opening state of each debt enters the same sorted stream as a leading row, so no
-    join is needed: one shuffle brings a debt's state and its events together.
+    join is needed: one shuffle brings a debt's state and its events together. Redelivered
+    events (equal on debt and ``seq``) sort next to each other and the fold skips the
+    copies, so no separate de-duplication shuffle is needed.
     """
-    ev = events.dropDuplicates(["debt_id", "seq"]).select(
+    ev = events.select(
         "debt_id", "seq", "kind", _cents("amount").alias("_ev_amount_c"), "actor_id", "processed_at",
         F.lit(False).alias("_is_state"), F.lit(None).cast("bigint").alias("_amount_c"),
         F.lit(None).cast("bigint").alias("_settled_c"), F.lit(None).cast("string").alias("_status"))
