@@ -40,3 +40,19 @@ def test_occupancy_example(spark):
         0, decimal.Decimal("0.0"), decimal.Decimal("2.5000"))
     vac = {(r.building_id, r.unit_type): r.vacant_units for r in portfolio.vacancies_by_type(b, u).collect()}
     assert vac == {("b1", "studio"): 1}
+
+
+MORE_SQL = ["building_occupancy", "vacancies_by_type", "register_unit_types", "normalize_phones"]
+
+
+@pytest.mark.parametrize("name", MORE_SQL)
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_more_matches_sql(spark, name, where):
+    root = sf_dir(where) if where != "odd" else odd_dir()
+    assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_sms_receipts_fields_match_sql(spark, where):
+    root = sf_dir(where) if where != "odd" else odd_dir()
+    assert_same(jobs.sms_receipts(spark, root).drop("message"), sql.load("sms_receipt_fields"), root)
