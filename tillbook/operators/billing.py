@@ -529,3 +529,52 @@ def tenant_arrears_counts(tenants: DataFrame, monthly: DataFrame) -> DataFrame:
 def arrears_amounts(monthly: DataFrame) -> DataFrame:
     """Total balance due per tenant over stored months (for briefings)."""
     return monthly.groupBy("tenant_id").agg(F.sum("balance_due").cast(SUM_MONEY).alias("balance_due"))
+
+
+def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: DataFrame,
+                              processed_at: str | dt.datetime) -> dict[str, DataFrame]:
+    """The tables a credit settlement writes.
+
+    * ``monthly_payments``: paid columns raised by the applied amounts and the balance
+      lowered by them; a missing month is created with zeros and water bill 0.
+    * ``tenants``: credit lowered to what is left.
+    * ``transactions``: one ``credit_settlement`` row per accepted request, with an id
+      derived from the tenant and period so a replay writes the same row.
+    """
+    ok = results.where(F.col("error_code").isNull())
+    spent = F.col("rent_applied") + F.col("garbage_applied") + F.col("water_applied")
+    now = F.lit(parse_datetime(processed_at)).cast("timestamp")
+    per = ok.groupBy("tenant_id", "period").agg(
+        F.sum("rent_applied").alias("_r"), F.sum("garbage_applied").alias("_g"), F.sum("water_applied").alias("_w"))
+    j = monthly.join(per, ["tenant_id", "period"], "full")
+    new_row = F.col("id").isNull()
+    z = F.lit(0)
+
+    def plus(c: str, d: str) -> Column:
+        return (F.coalesce(F.col(c), z) + F.coalesce(F.col(d), z)).cast(MONEY)
+
+    applied = F.coalesce(F.col("_r"), z) + F.coalesce(F.col("_g"), z) + F.coalesce(F.col("_w"), z)
+    new_monthly = j.select(
+        F.coalesce(F.col("id"), F.sha2(F.concat_ws("|", F.col("tenant_id"), F.col("period").cast("string")), 256))
+        .alias("id"), "tenant_id", "period",
+        plus("rent_paid", "_r").alias("rent_paid"), plus("water_paid", "_w").alias("water_paid"),
+        plus("garbage_paid", "_g").alias("garbage_paid"),
+        F.coalesce(F.col("deposit_paid"), z).cast(MONEY).alias("deposit_paid"),
+        F.coalesce(F.col("penalties_paid"), z).cast(MONEY).alias("penalties_paid"),
+        F.coalesce(F.col("penalties"), z).cast(MONEY).alias("penalties"),
+        F.greatest(F.coalesce(F.col("balance_due"), z) - applied, z).cast(MONEY).alias("balance_due"),
+        F.coalesce(F.col("advance_balance"), z).cast(MONEY).alias("advance_balance"),
+        F.when(new_row, z).otherwise(F.col("water_bill")).cast(MONEY).alias("water_bill"),
+        F.when(F.col("_r").isNotNull(), now).otherwise(F.col("last_updated")).alias("last_updated"))
+    left = results.groupBy("tenant_id").agg(F.min("credit_after").alias("_c"),
+                                            F.count_if(F.col("error_code").isNull()).alias("_n"))
+    new_tenants = (tenants.join(left.withColumnRenamed("tenant_id", "id"), "id", "left")
+                   .withColumn("tenant_credit", F.when(F.col("_n") > 0, F.col("_c")).otherwise(F.col("tenant_credit")))
+                   .select(*tenants.columns))
+    transactions = ok.select(
+        F.sha2(F.concat_ws("|", F.lit("credit"), F.col("tenant_id"), F.col("period").cast("string")), 256).alias("id"),
+        "tenant_id", "period", F.col("rent_applied").alias("rent"), F.col("water_applied").alias("water"),
+        F.col("garbage_applied").alias("garbage"), F.lit(0).cast(MONEY).alias("penalty"),
+        F.lit(0).cast(MONEY).alias("deposit"), spent.cast(MONEY).alias("total_amount"),
+        F.lit("credit_settlement").alias("method"), now.alias("timestamp"))
+    return {"monthly_payments": new_monthly, "tenants": new_tenants, "transactions": transactions}

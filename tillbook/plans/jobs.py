@@ -448,3 +448,9 @@ ALLOCATION_SCHEMA = ("id string, tenant_id string, period date, rent_alloc decim
                      "garbage_alloc decimal(18,2), penalty_alloc decimal(18,2), balance_due decimal(18,2), "
                      "advance decimal(18,2), water_bill decimal(18,2), penalty_charge decimal(18,2), "
                      "deposit decimal(18,2), seq bigint, error_code string")
+
+
+def settle_from_credit_for(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Credit settlement for a table of requests (``tenant_id, period, seq``)."""
+    t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
+    return billing.settle_from_credit(requests, t, m)
