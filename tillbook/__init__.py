@@ -6,4 +6,20 @@ prefix of the entered date. ``tillbook.plans.jobs`` runs each job over a folder
 stored tables.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The ordered folds and the streaming state functions run in Spark's Python workers;
+    pickling them by value means executors need no installed copy of the package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
