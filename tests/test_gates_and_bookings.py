@@ -19,3 +19,37 @@ SQL_JOBS = [
 def test_matches_sql(spark, name, where):
     root = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)
+
+
+def test_booking_golden_cases(spark):
+    import datetime as dt
+
+    from tillbook.operators import bookings as B
+
+    rows = [("p", "pending", dt.date(2026, 3, 3)), ("a", "active", dt.date(2026, 3, 3)),
+            ("f", "pending", dt.date(2026, 3, 9)), ("n", "pending", None)]
+    b = spark.createDataFrame(rows, "id string, status string, pick_date date")
+    swept = {r.id: r.status for r in B.cancel_overdue_bookings(b, "2026-03-04").collect()}
+    assert swept == {"p": "cancelled", "a": "active", "f": "pending", "n": "pending"}
+    touched = spark.createDataFrame([("a",)], "id string")
+    upd = {r.id: r.status for r in B.cancel_on_update(b, touched, "2026-03-04").collect()}
+    assert upd == {"p": "pending", "a": "cancelled", "f": "pending", "n": "pending"}
+    ch = spark.createDataFrame([("f", 1, "active"), ("f", 2, "delivered"), ("x", 1, "active"), ("n", 1, "lost")],
+                               "id string, seq bigint, status string")
+    new, out = B.set_booking_status(b, ch, "2026-03-04")
+    assert {r.id: r.status for r in new.collect()} == {"p": "pending", "a": "active", "f": "delivered",
+                                                       "n": "pending"}
+    assert {(r.id, r.seq): r.outcome for r in out.collect()} == {
+        ("f", 1): "applied", ("f", 2): "applied", ("x", 1): "NOT_FOUND", ("n", 1): "INVALID_STATUS"}
+
+
+def test_users_taken_against_stored(spark):
+    from tillbook.operators.validation import validate_users
+
+    new = spark.createDataFrame([("1", "ann", "0700", None, None), ("2", "bob", "0701", "admin", None),
+                                 ("3", "bob", "0702", None, None), ("4", "", "0703", None, None)],
+                                "id string, username string, mobile string, role string, created_at timestamp")
+    stored = spark.createDataFrame([("ann",)], "username string")
+    got = {r.id: (r.error_code, r.role) for r in validate_users(new, stored).collect()}
+    assert got == {"1": ("USERNAME_TAKEN", "user"), "2": (None, "admin"), "3": ("USERNAME_TAKEN", "user"),
+                   "4": ("MISSING_FIELDS", "user")}

@@ -107,3 +107,20 @@ def validate_bookings(bookings: DataFrame) -> DataFrame:
              .when(~F.col("type").isin(*BOOKING_TYPES), F.lit("INVALID_TYPE"))
              .when(amount < 0, F.lit("INVALID_AMOUNT")))
     return bookings.select("id", error.alias("error_code"))
+
+
+def set_booking_status(bookings: DataFrame, changes: DataFrame, as_of: str | dt.date) -> tuple[DataFrame, DataFrame]:
+    """Apply booking status changes (latest wins), then cancel touched overdue bookings.
+
+    Returns (new bookings, change outcomes). Bookings a change touched are re-checked with
+    the cancel-on-update rule, as an update of a past-due active or pending booking
+    cancels it.
+    """
+    from tillbook.operators.changes import set_status
+
+    new, outcomes = set_status(bookings, changes, BOOKING_STATUSES)
+    touched = outcomes.where(F.col("outcome") == "applied").select("id")
+    cancelled = cancel_on_update(new, touched, as_of).select(F.col("id").alias("_id"), F.col("status").alias("_s"))
+    final = (new.join(cancelled, F.col("id") == F.col("_id"), "inner")
+             .withColumn("status", F.col("_s")).select(*bookings.columns))
+    return final, outcomes

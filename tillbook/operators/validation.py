@@ -118,13 +118,14 @@ def validate_pc_sessions(requests: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- users
 
 
-def validate_users(users: DataFrame) -> DataFrame:
+def validate_users(users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Staff registrations in ``created_at`` order: required fields, first username wins.
 
     A registration is rejected as ``USERNAME_TAKEN`` when an earlier *accepted*
     registration has the same username. Since only complete registrations are accepted,
     that is the first complete registration per username, found with a window per
-    username (no global ordering needed).
+    username (no global ordering needed). With ``existing``, usernames already stored
+    there are taken as well.
     """
     miss = _missing("username") | _missing("mobile")
     first_ok = F.min(F.when(~miss, F.struct(F.col("created_at").isNull().alias("n1"), "created_at",
@@ -132,8 +133,13 @@ def validate_users(users: DataFrame) -> DataFrame:
         Window.partitionBy("username"))
     me = F.struct(F.col("created_at").isNull().alias("n1"), "created_at",
                   F.col("id").isNull().alias("n2"), "id")
+    taken = F.lit(False)
+    if existing is not None:
+        stored = existing.select(F.col("username").alias("_taken")).distinct().withColumn("_is_taken", F.lit(True))
+        users = users.join(stored, F.col("username") == F.col("_taken"), "left")
+        taken = F.coalesce(F.col("_is_taken"), F.lit(False))
     error = (F.when(miss, F.lit("MISSING_FIELDS"))
-             .when(first_ok.isNotNull() & (me != first_ok), F.lit("USERNAME_TAKEN")))
+             .when(taken | (first_ok.isNotNull() & (me != first_ok)), F.lit("USERNAME_TAKEN")))
     role = F.when(_missing("role"), F.lit("user")).otherwise(F.col("role"))
     return users.select("id", error.alias("error_code"), role.alias("role"))
 

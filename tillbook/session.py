@@ -31,3 +31,21 @@ def build_session(master: str | None = None, app_name: str = "tillbook",
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def scale_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of Parquet on ``executor_cores_total`` cores.
+
+    Scan splits and post-shuffle partitions aim at ``target_partition_bytes`` so a task's
+    data fits in executor memory with room for sorting; the initial shuffle partition
+    count is high enough for the largest stage (at least two waves of tasks) and adaptive
+    execution coalesces small ones and splits skewed ones at run time.
+    """
+    partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(min(partitions, 200_000)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 4),
+    }
