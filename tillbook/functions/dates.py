@@ -68,10 +68,22 @@ def to_date_lit(value: str | dt.date) -> Column:
 
 
 def to_ts_lit(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal (local wall time) from ISO text or a ``datetime``."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal (local wall time) from ISO text or a ``datetime``.
+
+    Built from text, so neither the session nor the Python process time zone shifts it.
+    """
+    return F.lit(parse_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def to_instant_lit(value: str | dt.datetime) -> Column:
+    """A ``timestamp`` (instant) literal from UTC wall time, whatever the session time zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), to_ts_lit(value)).cast("timestamp")
+
+
+def local_wall_clock(instant: Column | str) -> Column:
+    """Shop-local wall time (``timestamp_ntz``) of a UTC instant, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit(f"+{LOCAL_OFFSET_HOURS:02d}:00"),
+                              _col(instant).cast("timestamp_ntz"))
 
 
 def parse_date(value: str | dt.date) -> dt.date:

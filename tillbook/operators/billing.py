@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import LOCAL_OFFSET_HOURS, parse_date, parse_datetime
+from tillbook.functions.dates import local_wall_clock, parse_date, parse_datetime, to_instant_lit, to_ts_lit
 from tillbook.functions.money import MONEY, SUM_MONEY, round_half_up
 from tillbook.operators.fold import none_if_nan, ordered_fold
 
@@ -71,7 +71,7 @@ def late_penalties(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame,
                    period: str | dt.date, as_of: str | dt.datetime) -> DataFrame:
     """Late-rent penalty of every tenant for ``period`` at local time ``as_of``."""
     p = parse_date(period)
-    now = F.lit(parse_datetime(as_of)).cast("timestamp_ntz")
+    now = to_ts_lit(as_of)
     paid = monthly.where(F.col("period") == F.lit(p)).select(F.col("tenant_id").alias("_tid"), "rent_paid")
     j = (tenants.join(paid, F.col("id") == F.col("_tid"), "left")
          .join(building_rates(buildings), "building_name", "left"))
@@ -128,7 +128,7 @@ def apply_accrual(monthly: DataFrame, accrual: DataFrame, as_of: str | dt.dateti
     Inserted rows get a deterministic id, so running the accrual twice at the same
     ``as_of`` writes the same table.
     """
-    now = F.lit(parse_datetime(as_of)).cast("timestamp")
+    now = to_instant_lit(as_of)
     acc = accrual.select(F.col("tenant_id").alias("_t"), F.col("period").alias("_p"), F.col("penalty").alias("_pen"))
     j = monthly.join(acc, (F.col("tenant_id") == F.col("_t")) & (F.col("period") == F.col("_p")), "full")
     new_row = F.col("id").isNull()
@@ -252,7 +252,7 @@ def _waterfall_folder(flat: bool):
         elif month["penalties"] > 0:
             penalty = month["penalties"]
         else:
-            local_now = _ts(row["processed_at"]) + dt.timedelta(hours=LOCAL_OFFSET_HOURS)
+            local_now = _ts(row["_local_now"])
             penalty = late_penalty_cents(tenant["rent"], month["rent_paid"], tenant["rate"], tenant["entry"],
                                          period, local_now)
         charge = {"rent": rent, "water": water, "garbage": garbage, "penalty": penalty}
@@ -294,7 +294,8 @@ def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFram
     pay = payments
     nulls = {
         "_rent_c": "bigint", "_garbage_c": "bigint", "_entry": "timestamp_ntz", "_rate": "decimal(9,4)",
-        "id": "string", "seq": "bigint", "processed_at": "timestamp", "_deposit_c": "bigint",
+        "id": "string", "seq": "bigint", "processed_at": "timestamp", "_local_now": "timestamp_ntz",
+        "_deposit_c": "bigint",
         "_water_bill_c": "bigint",
         **{f"_m_{c}": "bigint" for c in ("rent_paid", "water_paid", "garbage_paid", "deposit_paid",
                                          "penalties_paid", "penalties", "water_bill")},
@@ -321,6 +322,7 @@ def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFram
                                                                        "penalties", "water_bill")}})
     pay_rows = shaped(pay, 2, {"tenant_id": F.col("tenant_id"), "period": F.col("period"), "id": F.col("id"),
                                "seq": F.col("seq"), "processed_at": F.col("processed_at"),
+                               "_local_now": local_wall_clock("processed_at"),
                                "_deposit_c": _cents("deposit"), "_water_bill_c": _cents("water_bill"),
                                **{f"_{k}_c": _cents(k) for k in EARMARK_ORDER}})
     return tenant_rows.unionByName(month_rows).unionByName(pay_rows).withColumn(
@@ -543,7 +545,7 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
     """
     ok = results.where(F.col("error_code").isNull())
     spent = F.col("rent_applied") + F.col("garbage_applied") + F.col("water_applied")
-    now = F.lit(parse_datetime(processed_at)).cast("timestamp")
+    now = to_instant_lit(processed_at)
     per = ok.groupBy("tenant_id", "period").agg(
         F.sum("rent_applied").alias("_r"), F.sum("garbage_applied").alias("_g"), F.sum("water_applied").alias("_w"))
     j = monthly.join(per, ["tenant_id", "period"], "full")

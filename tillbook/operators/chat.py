@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_datetime
+from tillbook.functions.dates import parse_datetime, to_ts_lit
 from tillbook.functions.text import is_blank, utf16_length
 
 # Longest accepted message, in UTF-16 code units, and the idle time before a
@@ -56,7 +56,7 @@ def evict_conversations(messages: DataFrame, cleared: DataFrame, as_of: str | dt
     A conversation's last activity is its latest message at or before ``as_of``; kept
     conversations keep all their messages.
     """
-    now = F.lit(parse_datetime(as_of)).cast("timestamp_ntz")
+    now = to_ts_lit(as_of)
     active = (messages.where(F.col("ts") <= now).groupBy("conv_id")
               .agg(F.max("ts").alias("_last"))
               .where(F.col("_last") >= now - F.expr(f"INTERVAL {int(IDLE_LIMIT.total_seconds())} SECONDS"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_key, day_text_range, parse_date
+from tillbook.functions.dates import day_key, day_text_range, local_wall_clock, parse_date
 from tillbook.functions.money import MONEY, SUM_MONEY, open_balance, sum_money
 from tillbook.functions.text import utrim
 from tillbook.operators.fold import none_if_nan, ordered_fold
@@ -319,7 +319,7 @@ SETTLEMENT_COLUMNS = ["debt_id", "seq", "kind", "outcome", "status_after", "sett
 
 def local_date_text(ts: Column) -> Column:
     """ISO text of a UTC instant in shop-local time, as business dates are entered."""
-    return F.date_format(F.from_utc_timestamp(ts, "+03:00"), "yyyy-MM-dd'T'HH:mm:ss'+03:00'")
+    return F.date_format(local_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss'+03:00'")
 
 
 def settlement_outputs(debts: DataFrame, outcomes: DataFrame) -> dict[str, DataFrame]:
