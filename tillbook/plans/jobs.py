@@ -38,13 +38,13 @@ def period_total(spark: SparkSession, tables_dir: str, start: str = "2025-01-01"
 
 def outstanding_debt(spark: SparkSession, tables_dir: str, start: str = "2025-01-01",
                      end: str = "2025-03-31") -> DataFrame:
-    (debts,) = _t(spark, tables_dir, "debts")
-    return ledger.outstanding_debt(debts, start, end)
+    (d,) = _t(spark, tables_dir, "debts")
+    return ledger.outstanding_debt(d, start, end)
 
 
 def period_kpis(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    income, expenses, debts = _t(spark, tables_dir, "income", "expenses", "debts")
-    return ledger.period_kpis(income, expenses, debts, as_of)
+    income, expenses, d = _t(spark, tables_dir, "income", "expenses", "debts")
+    return ledger.period_kpis(income, expenses, d, as_of)
 
 
 def calendar_kpis(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -58,13 +58,13 @@ def daily_cashflow(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 
 def daily_open_debt(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    (debts,) = _t(spark, tables_dir, "debts")
-    return ledger.daily_open_debt(debts, as_of)
+    (d,) = _t(spark, tables_dir, "debts")
+    return ledger.daily_open_debt(d, as_of)
 
 
 def cashflow_with_debt(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    income, expenses, debts = _t(spark, tables_dir, "income", "expenses", "debts")
-    return ledger.cashflow_with_debt(income, expenses, debts, as_of)
+    income, expenses, d = _t(spark, tables_dir, "income", "expenses", "debts")
+    return ledger.cashflow_with_debt(income, expenses, d, as_of)
 
 
 def recent_trend(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -79,21 +79,18 @@ def weekly_comparison(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 def month_week_summary(spark: SparkSession, tables_dir: str, year: int = 2025,
                        month: int = 5) -> DataFrame:
-    income, contributions, expenses, debts = _t(spark, tables_dir, "income", "contributions",
-                                                "expenses", "debts")
-    return ledger.month_week_summary(income, contributions, expenses, debts, year, month)
+    income, contributions, expenses, d = _t(spark, tables_dir, "income", "contributions", "expenses", "debts")
+    return ledger.month_week_summary(income, contributions, expenses, d, year, month)
 
 
 def month_savings(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    income, contributions, expenses, debts = _t(spark, tables_dir, "income", "contributions",
-                                                "expenses", "debts")
-    return ledger.month_savings(income, contributions, expenses, debts, as_of)
+    income, contributions, expenses, d = _t(spark, tables_dir, "income", "contributions", "expenses", "debts")
+    return ledger.month_savings(income, contributions, expenses, d, as_of)
 
 
 def year_savings(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    income, contributions, expenses, debts = _t(spark, tables_dir, "income", "contributions",
-                                                "expenses", "debts")
-    return ledger.year_savings(income, contributions, expenses, debts, as_of)
+    income, contributions, expenses, d = _t(spark, tables_dir, "income", "contributions", "expenses", "debts")
+    return ledger.year_savings(income, contributions, expenses, d, as_of)
 
 
 def month_profitability(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

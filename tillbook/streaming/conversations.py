@@ -34,8 +34,11 @@ def _history_step(max_pairs: int):
         conv_id = int(key[0])
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame({"conv_id": [conv_id], "op": ["drop"], "turn": [None], "role": [None],
-                                "text": [None], "last_ts": [pd.NaT]})
+            yield pd.DataFrame({"conv_id": pd.Series([conv_id], dtype="int64"),
+                                "op": pd.Series(["drop"], dtype=object),
+                                "turn": pd.Series([0], dtype="int64"),
+                                "role": pd.Series([""], dtype=object), "text": pd.Series([""], dtype=object),
+                                "last_ts": pd.Series([pd.Timestamp(0)], dtype="datetime64[ns]")})
             return
         held, last_ms = [], None
         if state.exists:
