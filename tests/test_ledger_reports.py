@@ -88,3 +88,25 @@ def test_golden_buckets_and_profitability(spark):
         _ledger(spark, [("a", D("100"), "other", None, "Cash", "u", "2026-03-02", None)]),
         _ledger(spark, [("b", D("102.50"), "Rent", None, "Cash", "u", "2026-03-03", None)]), "2026-03-04").collect()[0]
     assert (p.income, p.expenses, p.net_profit, p.savings_rate) == (100, 103, -2, D("-2.5"))
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_bundles_from_rollups_equal_the_single_reports(spark, where):
+    from tests.conftest import rows_of
+    from tillbook.plans import reports
+
+    root = sf_dir(where) if where != "odd" else odd_dir()
+    i, e, d = (jobs._t(spark, root, n)[0] for n in ("income", "expenses", "debts"))
+    dash = reports.dashboard_report(i, e, d, jobs.AS_OF)
+    single = reports.long_bundle({
+        "kpis": jobs.period_kpis(spark, root), "cashflow": jobs.cashflow_with_debt(spark, root),
+        "income_categories": jobs.category_totals(spark, root).where("ledger = 'income'"),
+        "expense_categories": jobs.category_totals(spark, root).where("ledger = 'expenses'"),
+        "weekly": jobs.weekly_comparison(spark, root), "recent": jobs.recent_transactions(spark, root)})
+    assert rows_of(dash) == rows_of(single)
+    fin = reports.financial_report(i, e, d, jobs.AS_OF)
+    single = reports.long_bundle({
+        "profitability": jobs.month_profitability(spark, root), "debt_portfolio": jobs.debt_portfolio(spark, root),
+        "categories": jobs.category_totals(spark, root), "cashflow": jobs.daily_cashflow(spark, root),
+        "debt_flow": jobs.debt_daily_flow(spark, root)})
+    assert rows_of(fin) == rows_of(single)

@@ -76,6 +76,41 @@ def ledger_entries(income: DataFrame | None = None, expenses: DataFrame | None =
     return out.where(F.col("date_key").isNotNull())
 
 
+def ledger_rollup(income: DataFrame | None = None, expenses: DataFrame | None = None,
+                  contributions: DataFrame | None = None, debts: DataFrame | None = None) -> DataFrame:
+    """Amounts per ``kind, date_key, category``, keeping rows whose date is no day.
+
+    ``amount`` sums the non-null amounts, ``n_amount`` counts them and ``n_rows`` counts
+    all rows. The rollup is small (days x categories), so a bundle of reports computes it
+    once and derives every aggregate section from it with a single scan of each table.
+    """
+    parts = []
+    for kind, df, label in (("income", income, "category"), ("expenses", expenses, "category"),
+                            ("contributions", contributions, "type")):
+        if df is None:
+            continue
+        if kind == "contributions":
+            df = df.where(F.col("status") == "paid")
+        parts.append(df.select(F.lit(kind).alias("kind"), day_key("date").alias("date_key"),
+                               F.col(label).alias("category"), "amount"))
+    if debts is not None:
+        parts.append(debts.where(F.coalesce(~F.col("status").isin("settled", "defaulted"), F.lit(True)))
+                     .select(F.lit("debt").alias("kind"), day_key("date").alias("date_key"),
+                             F.col("income_category").alias("category"), open_balance().alias("amount")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return u.groupBy("kind", "date_key", "category").agg(
+        F.sum("amount").cast(SUM_MONEY).alias("amount"), F.count("amount").alias("n_amount"),
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def rollup_entries(rollup: DataFrame) -> DataFrame:
+    """Rollup rows in the shape of ``ledger_entries``: the same sums per day and period."""
+    keep = (F.col("kind") == "debt") | (F.col("n_amount") > 0)
+    return rollup.where(F.col("date_key").isNotNull() & keep).select("kind", "date_key", "category", "amount")
+
+
 def _in_range(start: dt.date, end: dt.date) -> Column:
     return F.col("date_key").between(F.lit(start), F.lit(end))
 
@@ -106,12 +141,16 @@ def _daily_sides(entries: DataFrame, kinds: Sequence[tuple[str, str]]) -> DataFr
     )
 
 
-def daily_cashflow(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
-                   days: int = 30) -> DataFrame:
-    """Income and expenses per active day over the ``days`` days ending at ``as_of``."""
+def daily_cashflow(income: DataFrame | None, expenses: DataFrame | None, as_of: str | dt.date,
+                   days: int = 30, pre: DataFrame | None = None) -> DataFrame:
+    """Income and expenses per active day over the ``days`` days ending at ``as_of``.
+
+    ``pre`` (entries already built, e.g. from a rollup) replaces reading the tables.
+    """
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    entries = ledger_entries(income=income, expenses=expenses, start=start, end=end).where(_in_range(start, end))
+    entries = pre if pre is not None else ledger_entries(income=income, expenses=expenses, start=start, end=end)
+    entries = entries.where(_in_range(start, end))
     return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
 
 
@@ -123,8 +162,8 @@ def daily_open_debt(debts: DataFrame, as_of: str | dt.date, days: int = 30) -> D
     return _daily_sides(entries, [("debt", "debt")])
 
 
-def cashflow_with_debt(income: DataFrame, expenses: DataFrame, debts: DataFrame,
-                       as_of: str | dt.date, days: int = 30) -> DataFrame:
+def cashflow_with_debt(income: DataFrame | None, expenses: DataFrame | None, debts: DataFrame | None,
+                       as_of: str | dt.date, days: int = 30, pre: DataFrame | None = None) -> DataFrame:
     """Daily cash flow and daily open debt merged on the day, with a short ``dd MMM`` label.
 
     Both sides come from one tagged stream and one aggregation, which is the same result
@@ -132,8 +171,9 @@ def cashflow_with_debt(income: DataFrame, expenses: DataFrame, debts: DataFrame,
     """
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    entries = ledger_entries(income=income, expenses=expenses, debts=debts, start=start,
-                             end=end).where(_in_range(start, end))
+    entries = pre if pre is not None else ledger_entries(income=income, expenses=expenses, debts=debts,
+                                                         start=start, end=end)
+    entries = entries.where(_in_range(start, end))
     return (
         _daily_sides(entries, [("income", "income"), ("expenses", "expenses"), ("debt", "debt")])
         .select("date_key", F.date_format("date_key", "dd MMM").alias("label"),
@@ -141,11 +181,12 @@ def cashflow_with_debt(income: DataFrame, expenses: DataFrame, debts: DataFrame,
     )
 
 
-def recent_trend(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
-                 days_back: int = 6) -> DataFrame:
+def recent_trend(income: DataFrame | None, expenses: DataFrame | None, as_of: str | dt.date,
+                 days_back: int = 6, pre: DataFrame | None = None) -> DataFrame:
     """Daily income and expenses from ``as_of - days_back`` onward, future days included."""
     start = parse_date(as_of) - dt.timedelta(days=days_back)
-    entries = ledger_entries(income=income, expenses=expenses, start=start).where(F.col("date_key") >= F.lit(start))
+    entries = pre if pre is not None else ledger_entries(income=income, expenses=expenses, start=start)
+    entries = entries.where(F.col("date_key") >= F.lit(start))
     return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
 
 
@@ -211,8 +252,8 @@ def outstanding_debt(debts: DataFrame, start: str | dt.date, end: str | dt.date)
                        [("debt", "outstanding")]).select("outstanding")
 
 
-def period_kpis(income: DataFrame, expenses: DataFrame, debts: DataFrame,
-                as_of: str | dt.date) -> DataFrame:
+def period_kpis(income: DataFrame | None, expenses: DataFrame | None, debts: DataFrame | None,
+                as_of: str | dt.date, pre: DataFrame | None = None) -> DataFrame:
     """Dashboard KPIs for today, the Monday-Sunday week, month to date and year to date."""
     d = parse_date(as_of)
     monday = _monday(d)
@@ -223,7 +264,8 @@ def period_kpis(income: DataFrame, expenses: DataFrame, debts: DataFrame,
         ("year", d.replace(month=1, day=1), d),
     ]
     lo, hi = _span(periods)
-    entries = ledger_entries(income=income, expenses=expenses, debts=debts, start=lo, end=hi)
+    entries = pre if pre is not None else ledger_entries(income=income, expenses=expenses, debts=debts,
+                                                         start=lo, end=hi)
     sums = period_sums(entries, periods,
                        [("income", "income"), ("expenses", "expenses"), ("debt", "open_debt")])
     return sums.select("period", "start_date", "end_date", "income", "expenses",
@@ -231,7 +273,8 @@ def period_kpis(income: DataFrame, expenses: DataFrame, debts: DataFrame,
                        "open_debt")
 
 
-def calendar_kpis(income: DataFrame, expenses: DataFrame, as_of: str | dt.date) -> DataFrame:
+def calendar_kpis(income: DataFrame | None, expenses: DataFrame | None, as_of: str | dt.date,
+                  pre: DataFrame | None = None) -> DataFrame:
     """Income, expenses and profit for today and the whole calendar week, month and year."""
     d = parse_date(as_of)
     monday = _monday(d)
@@ -242,21 +285,21 @@ def calendar_kpis(income: DataFrame, expenses: DataFrame, as_of: str | dt.date)
         ("month", m0, m1),
         ("year", d.replace(month=1, day=1), d.replace(month=12, day=31)),
     ]
-    sums = period_sums(ledger_entries(income, expenses, None, None, *_span(periods)),
-                       periods, [("income", "income"), ("expenses", "expenses")])
+    entries = pre if pre is not None else ledger_entries(income, expenses, None, None, *_span(periods))
+    sums = period_sums(entries, periods, [("income", "income"), ("expenses", "expenses")])
     return sums.select("period", "start_date", "end_date", "income", "expenses",
                        (F.col("income") - F.col("expenses")).cast(SUM_MONEY).alias("profit"))
 
 
-def weekly_comparison(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
-                      weeks: int = 6) -> DataFrame:
+def weekly_comparison(income: DataFrame | None, expenses: DataFrame | None, as_of: str | dt.date,
+                      weeks: int = 6, pre: DataFrame | None = None) -> DataFrame:
     """Income and expenses of the last ``weeks`` Monday-Sunday weeks, ``W1`` the oldest."""
     monday = _monday(parse_date(as_of))
     periods = []
     for i in range(weeks):
         start = monday - dt.timedelta(days=7 * (weeks - 1 - i))
         periods.append((f"W{i + 1}", start, start + dt.timedelta(days=6)))
-    entries = ledger_entries(income, expenses, None, None, *_span(periods))
+    entries = pre if pre is not None else ledger_entries(income, expenses, None, None, *_span(periods))
     return period_sums(entries, periods, [("income", "income"), ("expenses", "expenses")], label="week")
 
 
@@ -325,10 +368,12 @@ def year_savings(income: DataFrame, contributions: DataFrame, expenses: DataFram
                           d.replace(month=1, day=1), d.replace(month=12, day=31))
 
 
-def month_profitability(income: DataFrame, expenses: DataFrame, as_of: str | dt.date) -> DataFrame:
+def month_profitability(income: DataFrame | None, expenses: DataFrame | None, as_of: str | dt.date,
+                        pre: DataFrame | None = None) -> DataFrame:
     """Whole-month income, expenses, net profit and savings rate in percent."""
     m0, m1 = _month_bounds(parse_date(as_of))
-    sums = period_sums(ledger_entries(income=income, expenses=expenses, start=m0, end=m1), [("month", m0, m1)],
+    entries = pre if pre is not None else ledger_entries(income=income, expenses=expenses, start=m0, end=m1)
+    sums = period_sums(entries, [("month", m0, m1)],
                        [("income", "i"), ("expenses", "e")])
     net = F.col("i") - F.col("e")
     rate = F.when(F.col("i") == 0, F.lit(0)).otherwise(F.round(F.lit(100) * net / F.col("i"), 1))
@@ -343,10 +388,18 @@ def month_profitability(income: DataFrame, expenses: DataFrame, as_of: str | dt.
 # --------------------------------------------------------------------------- totals
 
 
-def category_totals(income: DataFrame, expenses: DataFrame) -> DataFrame:
-    """All-time total per stored category and ledger, ranked largest first."""
-    both = (income.select(F.lit("income").alias("ledger"), "category", "amount")
-            .unionByName(expenses.select(F.lit("expenses").alias("ledger"), "category", "amount")))
+def category_totals(income: DataFrame | None, expenses: DataFrame | None,
+                    rollup: DataFrame | None = None) -> DataFrame:
+    """All-time total per stored category and ledger, ranked largest first.
+
+    With ``rollup`` (from ``ledger_rollup``) the totals are summed from it instead.
+    """
+    if rollup is not None:
+        both = rollup.where(F.col("kind").isin("income", "expenses")).select(
+            F.col("kind").alias("ledger"), "category", "amount")
+    else:
+        both = (income.select(F.lit("income").alias("ledger"), "category", "amount")
+                .unionByName(expenses.select(F.lit("expenses").alias("ledger"), "category", "amount")))
     totals = both.groupBy("ledger", "category").agg(sum_money("amount").alias("total"))
     w = Window.partitionBy("ledger").orderBy(F.desc("total"), F.asc_nulls_last("category"))
     return totals.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.tables import new_run_folder
+from tillbook.sources.tables import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -57,13 +57,3 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
             .withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
             .drop("_rid", "_pid", "_pos", "_opid", "_first", "_before",
                   *[f"_o{i}" for i in range(len(groups))]))
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """A reliably stored copy of ``df``: a checkpoint, else a table in the shared work folder."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = new_run_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

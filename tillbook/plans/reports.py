@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, parse_datetime
 from tillbook.operators import billing, bookings, catalogue, debts, ledger, portfolio, receipts
+from tillbook.sources.tables import materialize
 
 
 def long_bundle(parts: dict[str, DataFrame]) -> DataFrame:
@@ -50,14 +51,20 @@ def nested_record(parts: dict[str, DataFrame]) -> DataFrame:
 
 def dashboard_report(income: DataFrame, expenses: DataFrame, debt_table: DataFrame,
                      as_of: str | dt.date) -> DataFrame:
-    """Dashboard: period KPIs, 30-day cash flow with open debt, category totals, six weeks, latest ten."""
-    cats = ledger.category_totals(income, expenses)
+    """Dashboard: period KPIs, 30-day cash flow with open debt, category totals, six weeks, latest ten.
+
+    The aggregate sections are derived from one materialised rollup of the ledgers and
+    the open debts; only the latest-ten list reads the rows again (as a top-k).
+    """
+    roll = materialize(ledger.ledger_rollup(income=income, expenses=expenses, debts=debt_table), "rollup")
+    pre = ledger.rollup_entries(roll)
+    cats = ledger.category_totals(None, None, rollup=roll)
     return long_bundle({
-        "kpis": ledger.period_kpis(income, expenses, debt_table, as_of),
-        "cashflow": ledger.cashflow_with_debt(income, expenses, debt_table, as_of),
+        "kpis": ledger.period_kpis(None, None, None, as_of, pre=pre),
+        "cashflow": ledger.cashflow_with_debt(None, None, None, as_of, pre=pre),
         "income_categories": cats.where(F.col("ledger") == "income"),
         "expense_categories": cats.where(F.col("ledger") == "expenses"),
-        "weekly": ledger.weekly_comparison(income, expenses, as_of),
+        "weekly": ledger.weekly_comparison(None, None, as_of, pre=pre),
         "recent": ledger.recent_transactions(income, expenses, 10),
     })
 
@@ -74,13 +81,20 @@ def savings_summary_report(income: DataFrame, contributions: DataFrame, expenses
 
 def financial_report(income: DataFrame, expenses: DataFrame, debt_table: DataFrame,
                      as_of: str | dt.date) -> DataFrame:
-    """Financial report: profitability, debt portfolio, category totals, cash flow, debt flow."""
+    """Financial report: profitability, debt portfolio, category totals, cash flow, debt flow.
+
+    Built from two materialised rollups, one of the ledgers and one of the debts, so each
+    table is scanned once.
+    """
+    roll = materialize(ledger.ledger_rollup(income=income, expenses=expenses), "rollup")
+    pre = ledger.rollup_entries(roll)
+    droll = materialize(debts.debt_rollup(debt_table), "rollup")
     return long_bundle({
-        "profitability": ledger.month_profitability(income, expenses, as_of),
-        "debt_portfolio": debts.debt_portfolio(debt_table),
-        "categories": ledger.category_totals(income, expenses),
-        "cashflow": ledger.daily_cashflow(income, expenses, as_of),
-        "debt_flow": debts.debt_daily_flow(debt_table, as_of),
+        "profitability": ledger.month_profitability(None, None, as_of, pre=pre),
+        "debt_portfolio": debts.debt_portfolio_from_rollup(droll),
+        "categories": ledger.category_totals(None, None, rollup=roll),
+        "cashflow": ledger.daily_cashflow(None, None, as_of, pre=pre),
+        "debt_flow": debts.debt_daily_flow_from_rollup(droll, as_of),
     })
 
 
@@ -96,15 +110,17 @@ def business_context(income: DataFrame, expenses: DataFrame, contributions: Data
     services = catalogue.service_price_list(items).where(F.col("rank") <= list_size)
     contrib = contributions.groupBy("type", "status").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n"))
+    roll = materialize(ledger.ledger_rollup(income=income, expenses=expenses), "rollup")
+    pre = ledger.rollup_entries(roll)
     return nested_record({
-        "kpis": ledger.calendar_kpis(income, expenses, as_of),
-        "categories": ledger.category_totals(income, expenses),
+        "kpis": ledger.calendar_kpis(None, None, as_of, pre=pre),
+        "categories": ledger.category_totals(None, None, rollup=roll),
         "recent_entries": ledger.recent_entries(income, expenses, 5),
-        "trend": ledger.recent_trend(income, expenses, as_of),
+        "trend": ledger.recent_trend(None, None, as_of, pre=pre),
         "upcoming_bookings": bookings.upcoming_bookings(booking_table, 10),
         "booking_status": bookings.booking_status_totals(booking_table),
         "contributions": contrib,
-        "debt_portfolio": debts.debt_portfolio(debt_table),
+        "debt_portfolio": debts.debt_portfolio_from_rollup(materialize(debts.debt_rollup(debt_table), "rollup")),
         "inventory": catalogue.inventory_counts(rentals),
         "games": games,
         "services": services,

@@ -126,3 +126,17 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work root for one run of a job."""
     return os.path.join(work_root(spark), purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """A reliably stored copy of ``df``: a checkpoint, else a table in the shared work folder.
+
+    Used to cut lineage where several outputs must read the very same rows, or where a
+    small intermediate result feeds many report sections.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
