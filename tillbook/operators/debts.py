@@ -34,40 +34,6 @@ def derived_status(settled: Column, amount: Column) -> Column:
 # --------------------------------------------------------------------------- reports
 
 
-def debt_rollup(debts: DataFrame) -> DataFrame:
-    """Debt amounts per day (null when the date is no day) and stored status.
-
-    Small enough to derive the portfolio and the daily flow from one scan of the debts.
-    """
-    return debts.groupBy(day_key("date").alias("date_key"), "status").agg(
-        F.sum("amount").cast(SUM_MONEY).alias("issued"), F.sum("amount_settled").cast(SUM_MONEY).alias("settled"),
-        F.sum(F.col("amount") - F.col("amount_settled")).cast(SUM_MONEY).alias("outstanding"),
-        F.count(F.lit(1)).alias("n"))
-
-
-def debt_portfolio_from_rollup(rollup: DataFrame) -> DataFrame:
-    """``debt_portfolio`` computed from ``debt_rollup``."""
-    st = F.col("status")
-    open_ = F.coalesce(~st.isin("settled", "defaulted"), F.lit(True))
-    return rollup.agg(
-        sum_money("issued").alias("issued"), sum_money("settled").alias("settled"),
-        sum_money(F.when(open_, F.col("outstanding"))).alias("outstanding"),
-        sum_money(F.when(st == "defaulted", F.col("issued"))).alias("defaulted_amount"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_count"),
-        F.coalesce(F.sum(F.when(st == "pending", F.col("n"))), F.lit(0)).cast("bigint").alias("pending_count"),
-        F.coalesce(F.sum(F.when(st == "partial", F.col("n"))), F.lit(0)).cast("bigint").alias("partial_count"),
-        F.coalesce(F.sum(F.when(st == "defaulted", F.col("n"))), F.lit(0)).cast("bigint").alias("defaulted_count"))
-
-
-def debt_daily_flow_from_rollup(rollup: DataFrame, as_of: str | dt.date, days: int = 30) -> DataFrame:
-    """``debt_daily_flow`` computed from ``debt_rollup``."""
-    end = parse_date(as_of)
-    start = end - dt.timedelta(days=days - 1)
-    return (rollup.where(F.col("date_key").between(F.lit(start), F.lit(end))).groupBy("date_key")
-            .agg(sum_money("issued").alias("issued"), sum_money("settled").alias("settled"),
-                 sum_money("outstanding").alias("outstanding")))
-
-
 def debt_portfolio(debts: DataFrame) -> DataFrame:
     """All-time issued, settled, open and defaulted amounts, with counts by status."""
     st = F.col("status")

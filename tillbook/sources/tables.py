@@ -136,7 +136,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # A checkpoint writes in a second pass; caching first keeps it to one evaluation.
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     path = new_run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
