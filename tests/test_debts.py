@@ -11,7 +11,8 @@ from tillbook.operators import debts as D
 from tillbook.operators import sql
 from tillbook.plans import jobs
 
-SQL_JOBS = ["debt_portfolio", "debt_summary", "debt_daily_flow", "debt_worklist", "derive_debt_status"]
+SQL_JOBS = ["debt_portfolio", "debt_summary", "debt_daily_flow", "debt_worklist", "derive_debt_status",
+            "validate_debts"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
