@@ -12,7 +12,7 @@ from tillbook.operators import sql
 from tillbook.plans import jobs
 
 SQL_JOBS = ["debt_portfolio", "debt_summary", "debt_daily_flow", "debt_worklist", "derive_debt_status",
-            "validate_debts"]
+            "validate_debts", "debt_aging"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

@@ -90,6 +90,31 @@ def debt_daily_flow(debts: DataFrame, as_of: str | dt.date, days: int = 30) -> D
                  sum_money(F.col("amount") - F.col("amount_settled")).alias("outstanding")))
 
 
+# Age buckets of open debt, in days since the debt's day: (label, first day, last day).
+AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None))
+
+
+def debt_aging(debts: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Open debt at ``as_of`` by age bucket and income category.
+
+    A debt's age is the number of days from its day to ``as_of``; debts dated after
+    ``as_of`` fall in ``future``. Only open debts count, and their current balance is
+    summed (a null amount adds nothing). One grouped aggregate: the bucket is a column
+    expression, so a hot bucket costs one partial row per map task.
+    """
+    d = parse_date(as_of)
+    age = F.datediff(F.lit(d), day_key("date"))
+    bucket = F.when(age < 0, F.lit("future"))
+    for label, lo, hi in AGING_BUCKETS:
+        cond = age >= lo if hi is None else age.between(lo, hi)
+        bucket = bucket.when(cond, F.lit(label))
+    return (debts.where(day_key("date").isNotNull() & F.coalesce(~F.col("status").isin("settled", "defaulted"),
+                                                                 F.lit(True)))
+            .groupBy(bucket.alias("bucket"), F.col("income_category").alias("category"))
+            .agg(F.count(F.lit(1)).alias("n_debts"), sum_money(open_balance()).alias("open_balance"),
+                 F.max(age).cast("int").alias("oldest_days")))
+
+
 def debt_worklist(debts: DataFrame, users: DataFrame, status: str | None = "all",
                   category: str | None = "all", year: int | str | None = None) -> DataFrame:
     """Filtered debts with balance and recorder name, ranked for collection work."""

@@ -451,3 +451,8 @@ def settle_from_credit_for(spark: SparkSession, tables_dir: str, requests: DataF
     """Credit settlement for a table of requests (``tenant_id, period, seq``)."""
     t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
     return billing.settle_from_credit(requests, t, m)
+
+
+def debt_aging(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    (d,) = _t(spark, tables_dir, "debts")
+    return debts.debt_aging(d, as_of)
