@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_wall_clock, parse_date, parse_datetime, to_instant_lit, to_ts_lit
-from tillbook.functions.money import MONEY, SUM_MONEY, round_half_up
+from tillbook.functions.money import MONEY, round_half_up
 from tillbook.operators.fold import none_if_nan, ordered_fold
 
 # Garbage fee charged when a tenant's garbage bill is missing or zero, in currency units.
@@ -528,11 +528,6 @@ def tenant_arrears_counts(tenants: DataFrame, monthly: DataFrame) -> DataFrame:
                        F.count(F.col("_o")).alias("tenants_in_arrears"))
 
 
-def arrears_amounts(monthly: DataFrame) -> DataFrame:
-    """Total balance due per tenant over stored months (for briefings)."""
-    return monthly.groupBy("tenant_id").agg(F.sum("balance_due").cast(SUM_MONEY).alias("balance_due"))
-
-
 def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: DataFrame,
                               processed_at: str | dt.datetime) -> dict[str, DataFrame]:
     """The tables a credit settlement writes.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_datetime, to_ts_lit
+from tillbook.functions.dates import to_ts_lit
 from tillbook.functions.text import is_blank, utf16_length
 
 # Longest accepted message, in UTF-16 code units, and the idle time before a

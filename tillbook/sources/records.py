@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.schemas import COLUMN_DEFAULTS
-from tillbook.sources.tables import read_current
 
 
 def ingest_json(lines: DataFrame, fields: dict[str, str], text_col: str = "value") -> DataFrame:
@@ -105,7 +104,3 @@ def export_report(parts: dict[str, DataFrame], root: str, name: str, as_of: str
     path = f"{root.rstrip('/')}/{name}/v={uuid.uuid4().hex}"
     docs.write.mode("errorifexists").text(path)
     return path
-
-
-def latest_or_none(spark, root: str, name: str) -> DataFrame | None:
-    return read_current(spark, root, name)
