@@ -341,7 +341,8 @@ def allocate_rent_payments(payments: DataFrame, tenants: DataFrame, monthly: Dat
     """
     stream = _waterfall_stream(payments, tenants, monthly, None if flat else buildings)
     folded = ordered_fold(stream, ["tenant_id"], ["_major", "period", "_kind", "seq", "id"],
-                          lambda: _waterfall_folder(flat), _FOLD_OUT, _FOLD_COLS)
+                          lambda: _waterfall_folder(flat), _FOLD_OUT, _FOLD_COLS,
+                          copies_on=["tenant_id", "_kind", "period", "id"])
     return folded.select("id", "tenant_id", "period", *[_money(c).alias(c) for c in _MONEY_OUT[:4]],
                          _money("balance_due").alias("balance_due"), _money("advance").alias("advance"),
                          _money("water_bill").alias("water_bill"), _money("penalty_charge").alias("penalty_charge"),

@@ -331,7 +331,8 @@ def settle_debts(debts: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(True).alias("_is_state"), _cents("amount").alias("_amount_c"),
         _cents("amount_settled").alias("_settled_c"), F.col("status").alias("_status"))
     stream = ev.unionByName(st).withColumn("_ord", F.when(F.col("_is_state"), F.lit(0)).otherwise(1))
-    folded = ordered_fold(stream, ["debt_id"], ["_ord", "seq"], _settle_folder, _SETTLE_OUT, _SETTLE_COLS)
+    folded = ordered_fold(stream, ["debt_id"], ["_ord", "seq"], _settle_folder, _SETTLE_OUT, _SETTLE_COLS,
+                          copies_on=["debt_id", "_is_state", "seq"])
     return folded.select(
         "debt_id", "seq", "kind", "outcome", "status_after",
         _from_cents("settled_after_c").alias("settled_after"),

@@ -23,18 +23,25 @@ from pyspark.sql import DataFrame
 
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  make_folder: Callable[[], Callable[[dict], list[dict]]],
-                 out_schema: str, out_columns: Sequence[str]) -> DataFrame:
+                 out_schema: str, out_columns: Sequence[str],
+                 copies_on: Sequence[str] | None = None) -> DataFrame:
     """Fold rows of each key in ``order``; ``make_folder()`` returns a per-partition step.
 
     The step receives one row as a dict and returns the output rows it produces; it sees
     the rows of each key contiguously and in order, and must reset its state when the key
-    changes.
+    changes. With ``copies_on``, rows equal on those columns are redelivered copies: they
+    sort next to each other, and each Arrow batch drops them in one vectorised step before
+    the step function runs, so even a very large run of copies costs little (the step
+    still skips a copy that straddles two batches).
     """
     out_columns = list(out_columns)
+    copy_cols = list(copies_on) if copies_on else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = make_folder()
         for pdf in batches:
+            if copy_cols:
+                pdf = pdf.drop_duplicates(subset=copy_cols, keep="first")
             out: list[dict] = []
             for row in pdf.to_dict("records"):
                 out.extend(step(row))
