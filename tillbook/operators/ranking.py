@@ -34,10 +34,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
     ``groups`` should be a small, fixed set of values (a ledger, a catalogue); for many
     groups use an ordinary partitioned window instead.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
-    sorted_df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count adaptive execution may merge small range partitions; the
+    # numbering is taken after materialisation, so merged partitions stay consistent.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    sorted_df = ranged.sortWithinPartitions(*keys)
     tagged = materialize(sorted_df
                          .withColumn("_rid", F.monotonically_increasing_id())
                          .withColumn("_pid", F.shiftright(F.col("_rid"), 33))
