@@ -43,8 +43,11 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             if copy_cols:
                 pdf = pdf.drop_duplicates(subset=copy_cols, keep="first")
             out: list[dict] = []
-            for row in pdf.to_dict("records"):
-                out.extend(step(row))
+            names = list(pdf.columns)
+            # Column-wise conversion to Python values is much cheaper than a per-row
+            # DataFrame to dict conversion.
+            for values in zip(*(pdf[c].tolist() for c in names)):
+                out.extend(step(dict(zip(names, values))))
             if out:
                 yield pd.DataFrame.from_records(out, columns=out_columns)
 
