@@ -56,11 +56,20 @@ def test_late_penalty_golden(spark):
 
 
 def test_late_penalty_python_rule_agrees():
-    assert B.late_penalty_cents(1_000_000, 400_000, D("1"), dt.datetime(2020, 1, 1), MARCH,
-                                dt.datetime(2026, 3, 15, 12)) == 60_000
-    assert B.late_penalty_cents(1_000_000, 400_000, D("1"), dt.datetime(2026, 3, 2), MARCH,
-                                dt.datetime(2026, 3, 15, 12)) == 48_000
-    assert B.late_penalty_cents(1_000_000, 400_000, None, None, MARCH, dt.datetime(2026, 3, 15)) == 0
+    day = B.DAY_US
+    m0 = int((dt.datetime(2026, 3, 1) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    m1 = m0 + 31 * day
+    mend = m0 + 30 * day
+
+    def at(d, h=0):
+        return int((dt.datetime(2026, 3, d, h) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+
+    long_ago = at(1) - 3000 * day
+    assert B.late_penalty_cents(1_000_000, 400_000, 10_000, long_ago, m0, m1, mend, at(15, 12)) == 60_000
+    assert B.late_penalty_cents(1_000_000, 400_000, 10_000, long_ago, m0, m1, mend, mend + 20 * day) == 156_000
+    assert B.late_penalty_cents(1_000_000, 400_000, 10_000, at(2), m0, m1, mend, at(15, 12)) == 48_000
+    assert B.late_penalty_cents(1_000_000, 400_000, None, None, m0, m1, mend, at(15)) == 0
+    assert B.late_penalty_cents(1_000_000, 1_000_000, 10_000, None, m0, m1, mend, at(15)) == 0
 
 
 def test_waterfall_golden(spark):

@@ -14,11 +14,8 @@ join is performed on the payment side.
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
-import decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,26 +79,34 @@ def late_penalties(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame,
                     F.coalesce(penalty, F.lit(0).cast(MONEY)).alias("penalty"))
 
 
-def late_penalty_cents(rent_c: int | None, rent_paid_c: int, rate, entry: dt.datetime | None,
-                       period: dt.date, as_of: dt.datetime) -> int:
-    """The same rule as ``penalty_expr`` for one tenant, in integer cents."""
-    if rent_c is None or rate is None:
+DAY_US = 86_400_000_000
+
+
+def late_penalty_cents(rent_c: int | None, rent_paid_c: int, rate_e4: int | None, entry_us: int | None,
+                       month_start_us: int, next_month_us: int, month_end_us: int, now_us: int) -> int:
+    """The rule of ``penalty_expr`` for one payment, in integer cents and microseconds.
+
+    Times are microseconds of local wall time since 1970-01-01; the rate is the daily
+    percentage times 10,000. The due day is the 5th of the month at 00:00
+    (``month_start + 4 days``), or five days after an entry within the month, whichever
+    is later. All arithmetic is exact integers, so the fold needs no date or decimal
+    objects.
+    """
+    if rent_c is None or rate_e4 is None:
         return 0
     unpaid = max(0, rent_c - rent_paid_c)
-    rate = decimal.Decimal(str(rate))
-    if unpaid <= 0 or rate <= 0:
+    if unpaid <= 0 or rate_e4 <= 0:
         return 0
-    due = dt.datetime(period.year, period.month, RENT_DUE_DAY)
-    if entry is not None and entry.year == period.year and entry.month == period.month:
-        due = max(due, entry + dt.timedelta(days=ENTRY_GRACE_DAYS))
-    month_end = dt.datetime(period.year, period.month, calendar.monthrange(period.year, period.month)[1])
-    end = min(as_of, month_end)
-    days = int((end - due).total_seconds() // 86400)
+    due = month_start_us + (RENT_DUE_DAY - 1) * DAY_US
+    if entry_us is not None and month_start_us <= entry_us < next_month_us:
+        due = max(due, entry_us + ENTRY_GRACE_DAYS * DAY_US)
+    days = (min(now_us, month_end_us) - due) // DAY_US
     if days <= 0:
         return 0
-    raw = decimal.Decimal(unpaid) / 100 * rate / 100 * days
-    whole = (raw + decimal.Decimal("0.5")).to_integral_value(rounding=decimal.ROUND_FLOOR)
-    return int(whole) * 100
+    # unpaid/100 * rate_e4/10000 / 100 * days, rounded half up to a whole currency unit.
+    num = unpaid * rate_e4 * days
+    den = 100 * 10_000 * 100
+    return ((2 * num + den) // (2 * den)) * 100
 
 
 def accrue_penalties(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame,
@@ -167,6 +172,11 @@ _MONEY_OUT = ["rent_alloc", "water_alloc", "garbage_alloc", "penalty_alloc", "ba
               "water_bill", "penalty_charge", "deposit"]
 
 
+def _wall_us(ntz: Column) -> Column:
+    """Microseconds of a local wall time since 1970-01-01, independent of any time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+
+
 def _cents(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return (c * 100).cast("bigint")
@@ -181,27 +191,6 @@ def _i(v) -> int | None:
     return None if v is None else int(v)
 
 
-def _ts(v) -> dt.datetime | None:
-    if v is None or v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
-
-
-def _day(v) -> dt.date | None:
-    if v is None:
-        return None
-    if isinstance(v, dt.datetime):
-        return v.date()
-    if isinstance(v, dt.date):
-        return v
-    return pd.Timestamp(v).date()
-
-
 def _waterfall_folder(flat: bool):
     """Per-partition step of the waterfall; ``flat`` selects the older policy."""
     tenant = {"id": None}
@@ -221,10 +210,10 @@ def _waterfall_folder(flat: bool):
         if kind == 0:
             tenant.clear()
             tenant.update(id=tid, rent=_i(row["_rent_c"]), garbage=_i(row["_garbage_c"]),
-                          entry=_ts(row["_entry"]), rate=none_if_nan(row["_rate"]))
+                          entry=_i(row["_entry_us"]), rate=_i(row["_rate_e4"]))
             month["key"] = None
             return []
-        period = _day(row["period"])
+        period = row["period"]
         if kind == 1:
             reset_month((tid, period), row)
             return []
@@ -252,9 +241,8 @@ def _waterfall_folder(flat: bool):
         elif month["penalties"] > 0:
             penalty = month["penalties"]
         else:
-            local_now = _ts(row["_local_now"])
             penalty = late_penalty_cents(tenant["rent"], month["rent_paid"], tenant["rate"], tenant["entry"],
-                                         period, local_now)
+                                         row["_m0_us"], row["_m1_us"], row["_mend_us"], row["_now_us"])
         charge = {"rent": rent, "water": water, "garbage": garbage, "penalty": penalty}
         paid_key = {"rent": "rent_paid", "water": "water_paid", "garbage": "garbage_paid",
                     "penalty": "penalties_paid"}
@@ -293,9 +281,9 @@ def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFram
                       buildings: DataFrame | None) -> DataFrame:
     pay = payments
     nulls = {
-        "_rent_c": "bigint", "_garbage_c": "bigint", "_entry": "timestamp_ntz", "_rate": "decimal(9,4)",
-        "id": "string", "seq": "bigint", "processed_at": "timestamp", "_local_now": "timestamp_ntz",
-        "_deposit_c": "bigint",
+        "_rent_c": "bigint", "_garbage_c": "bigint", "_entry_us": "bigint", "_rate_e4": "bigint",
+        "id": "string", "seq": "bigint", "processed_at": "timestamp", "_now_us": "bigint",
+        "_m0_us": "bigint", "_m1_us": "bigint", "_mend_us": "bigint", "_deposit_c": "bigint",
         "_water_bill_c": "bigint",
         **{f"_m_{c}": "bigint" for c in ("rent_paid", "water_paid", "garbage_paid", "deposit_paid",
                                          "penalties_paid", "penalties", "water_bill")},
@@ -314,15 +302,18 @@ def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFram
     else:
         t = t.withColumn("rate", F.lit(None).cast("decimal(9,4)"))
     tenant_rows = shaped(t, 0, {"tenant_id": F.col("id"), "_rent_c": _cents("monthly_rent"),
-                                "_garbage_c": _cents("garbage_bill"), "_entry": F.col("entry_date"),
-                                "_rate": F.col("rate")})
+                                "_garbage_c": _cents("garbage_bill"), "_entry_us": _wall_us(F.col("entry_date")),
+                                "_rate_e4": (F.col("rate") * 10_000).cast("bigint")})
     month_rows = shaped(monthly, 1, {"tenant_id": F.col("tenant_id"), "period": F.col("period"),
                                      **{f"_m_{c}": _cents(c) for c in ("rent_paid", "water_paid", "garbage_paid",
                                                                        "deposit_paid", "penalties_paid",
                                                                        "penalties", "water_bill")}})
     pay_rows = shaped(pay, 2, {"tenant_id": F.col("tenant_id"), "period": F.col("period"), "id": F.col("id"),
                                "seq": F.col("seq"), "processed_at": F.col("processed_at"),
-                               "_local_now": local_wall_clock("processed_at"),
+                               "_now_us": _wall_us(local_wall_clock("processed_at")),
+                               "_m0_us": _wall_us(F.col("period").cast("timestamp_ntz")),
+                               "_m1_us": _wall_us(F.add_months(F.col("period"), 1).cast("timestamp_ntz")),
+                               "_mend_us": _wall_us(F.last_day(F.col("period")).cast("timestamp_ntz")),
                                "_deposit_c": _cents("deposit"), "_water_bill_c": _cents("water_bill"),
                                **{f"_{k}_c": _cents(k) for k in EARMARK_ORDER}})
     return tenant_rows.unionByName(month_rows).unionByName(pay_rows).withColumn(
