@@ -358,7 +358,9 @@ def upsert_monthly_payments(monthly: DataFrame, allocations: DataFrame) -> DataF
     take the values of the latest allocation. Allocations are deduplicated by payment id,
     so merging the same allocations twice adds nothing twice.
     """
-    ok = allocations.where(F.col("error_code").isNull()).dropDuplicates(["id"])
+    # One exchange on (tenant, period) serves the de-duplication, the grouping and the join.
+    ok = (allocations.where(F.col("error_code").isNull()).repartition("tenant_id", "period")
+          .dropDuplicates(["tenant_id", "period", "id"]))
     agg = ok.groupBy("tenant_id", "period").agg(
         F.sum("rent_alloc").alias("_rent"), F.sum("water_alloc").alias("_water"),
         F.sum("garbage_alloc").alias("_garbage"), F.sum("penalty_alloc").alias("_pen"),
@@ -389,7 +391,8 @@ def upsert_monthly_payments(monthly: DataFrame, allocations: DataFrame) -> DataF
 def accumulate_credit(tenants: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each tenant's credit plus the positive advances of its applied payments."""
     added = (allocations.where(F.col("error_code").isNull() & (F.col("advance") > 0))
-             .dropDuplicates(["id"]).groupBy("tenant_id").agg(F.sum("advance").alias("_added")))
+             .repartition("tenant_id").dropDuplicates(["tenant_id", "id"])
+             .groupBy("tenant_id").agg(F.sum("advance").alias("_added")))
     j = tenants.select(F.col("id").alias("tenant_id"), "tenant_credit").join(added, "tenant_id", "left")
     a = F.coalesce(F.col("_added"), F.lit(0))
     return j.select("tenant_id", a.cast(MONEY).alias("added"),
@@ -448,7 +451,8 @@ def monthly_rent_roll(tenants: DataFrame, payments: DataFrame, monthly: DataFram
     tenant on each side.
     """
     p = parse_date(period)
-    pay = payments.where(F.col("period") == F.lit(p)).dropDuplicates(["id"])
+    pay = (payments.where(F.col("period") == F.lit(p)).repartition("tenant_id")
+           .dropDuplicates(["tenant_id", "id"]))
     z = F.lit(0)
     per = pay.groupBy("tenant_id").agg(
         F.sum(F.coalesce("rent", z)).alias("_r"), F.sum(F.coalesce("water", z)).alias("_w"),
@@ -499,11 +503,13 @@ def tenant_statement(payments: DataFrame, period: str | dt.date | None = None,
     """Each tenant's payments for a billing period or, failing that, a payment-day range."""
     from tillbook.functions.dates import day_key
 
-    pay = payments.dropDuplicates(["id"])
+    pay = payments
     if period is not None:
         pay = pay.where(F.col("period") == F.lit(parse_date(period)))
     else:
         pay = pay.where(day_key("date").between(F.lit(parse_date(start)), F.lit(parse_date(end))))
+    # Copies share a tenant, so one exchange on the tenant serves both steps.
+    pay = pay.repartition("tenant_id").dropDuplicates(["tenant_id", "id"])
     per_tenant = Window.partitionBy("tenant_id")
     order = Window.partitionBy("tenant_id").orderBy(F.desc_nulls_last("timestamp"), F.asc("id"))
     return pay.select("tenant_id", "id", "period", "date", "timestamp", "rent", "water", "garbage", "penalty",
