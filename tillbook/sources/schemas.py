@@ -68,7 +68,7 @@ SCHEMAS: dict[str, str] = {
         "pick_date date, amount decimal(18,2), status string, booked_at string, "
         "created_at timestamp"
     ),
-    # Shared reference tables that some jobs draw on.
+    # Shared tables (parts, events, conversations) that some jobs build their inputs from.
     "part": _schema(
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
         "p_retailprice double"
