@@ -79,6 +79,17 @@ def test_allocation_stream_matches_batch(spark):
                                                      max_files_per_trigger=1)
     out = keyed_replay.read_outcomes(spark, root, jobs.ALLOCATION_SCHEMA)
     assert rows_of(out) == rows_of(jobs.allocate_rent_payments(spark, src))
+    # The published rollup and credit of tenants with payments equal the batch jobs.
+    cols = ["tenant_id", "period", "rent_paid", "water_paid", "garbage_paid", "deposit_paid", "penalties_paid",
+            "penalties", "balance_due", "advance_balance", "water_bill"]
+    stream_roll = common.current(spark, root, "monthly_payments").select(*cols)
+    paid = stream_roll.select("tenant_id").distinct()
+    batch_roll = jobs.upsert_monthly_payments(spark, src).join(paid, "tenant_id", "left_semi").select(*cols)
+    assert rows_of(stream_roll) == rows_of(batch_roll)
+    stream_credit = common.current(spark, root, "credit")
+    batch_credit = jobs.accumulate_credit(spark, src).join(stream_credit.select("tenant_id"), "tenant_id",
+                                                           "left_semi")
+    assert rows_of(stream_credit.select(*batch_credit.columns)) == rows_of(batch_credit)
 
 
 def test_conversation_stream_keeps_bounded_recent_history(spark):

@@ -354,7 +354,7 @@ def settlement_outputs(debts: DataFrame, outcomes: DataFrame) -> dict[str, DataF
     * ``debts``: the last state of each debt that had events; ``settled_at`` is stamped
       with the processing time of the event that made it settled.
     * ``income``: one row per accepted payment, with a deterministic id so a replay of the
-      same events produces the same rows.
+      same events produces the same rows, and the ``debt_id`` it settles.
     * ``rejects``: the events that were not applied, with their code.
     """
     if "settled_at" not in debts.columns:
@@ -387,7 +387,7 @@ def settlement_outputs(debts: DataFrame, outcomes: DataFrame) -> dict[str, DataF
                       desc.alias("description"), "payment_method",
                       F.col("actor_id").alias("recorded_by"),
                       local_date_text(F.col("processed_at")).alias("date"),
-                      F.col("processed_at").alias("created_at")))
+                      F.col("processed_at").alias("created_at"), "debt_id"))
     rejects = outcomes.where(F.col("outcome") != "applied")
     return {"debts": new_debts, "income": posted, "rejects": rejects}
 

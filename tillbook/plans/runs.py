@@ -59,7 +59,7 @@ def run_settlement(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
     outcomes = debts.settle_debts(d, ev)
     outs = debts.settlement_outputs(d, outcomes)
     return {"debts": write_version(outs["debts"], out_root, "debts"),
-            "income_added": append_new(outs["income"], out_root, "income"),
+            "income_added": append_new(outs["income"].drop("debt_id"), out_root, "income"),
             "rejects_added": append_new(outs["rejects"].select(*debts.SETTLEMENT_COLUMNS), out_root,
                                         "debt_event_rejects", ["debt_id", "seq"])}
 
