@@ -420,7 +420,8 @@ def stream_daily_earnings(spark: SparkSession, tables_dir: str, run: str | None
     """Daily earnings maintained by the stream over the income and expense files."""
     from tillbook.streaming import earnings
 
-    return earnings.stream_daily_earnings(spark, tables_dir, run or _run_id())
+    return earnings.stream_daily_earnings(spark, tables_dir, run or _run_id(),
+                                          state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_settle_debts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.operators.chat import IDLE_LIMIT
-from tillbook.streaming.common import base_for_batch, checkpoint_path, current, publish, sink_root
+from tillbook.streaming.common import base_for_batch, checkpoint_path, current, publish, sink_root, start_with_partitions
 
 SINK = "history"
 _OUT = "conv_id bigint, op string, turn bigint, role string, text string, last_ts timestamp"
@@ -62,7 +62,7 @@ def _history_step(max_pairs: int):
 
 
 def run_stream_conversations(spark: SparkSession, messages: DataFrame, run: str = "default",
-                             max_pairs: int = 10) -> str:
+                             max_pairs: int = 10, state_partitions: int | None = None) -> str:
     """Keep bounded history for a stream of messages (``conv_id, turn, role, text, ts``)."""
     root = sink_root(spark, "conversations", run)
     events = messages.withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", "0 seconds")
@@ -78,9 +78,10 @@ def run_stream_conversations(spark: SparkSession, messages: DataFrame, run: str
                                         .unionByName(rows))
         publish(new, root, SINK, batch_id)
 
-    q = (updates.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint_path(spark, "conversations", run))
-         .foreachBatch(merge).trigger(availableNow=True).start())
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_path(spark, "conversations", run))
+              .foreachBatch(merge).trigger(availableNow=True))
+    q = start_with_partitions(writer, spark, state_partitions)
     q.awaitTermination()
     return root
 

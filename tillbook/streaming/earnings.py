@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import SUM_MONEY, sum_money
 from tillbook.operators.ledger import SERVICE_LINES, ledger_entries
-from tillbook.streaming.common import base_for_batch, checkpoint_path, current, publish, sink_root, table_stream
+from tillbook.streaming.common import (
+    base_for_batch,
+    checkpoint_path,
+    current,
+    publish,
+    sink_root,
+    start_with_partitions,
+    table_stream,
+)
 
 SINK = "daily_earnings"
 EARNINGS_SCHEMA = ("date_key date, ps_gaming decimal(28,2), cyber_services decimal(28,2), movie_rentals decimal(28,2), "
@@ -34,7 +42,7 @@ def earnings_updates(income: DataFrame, expenses: DataFrame) -> DataFrame:
 
 
 def run_stream_daily_earnings(spark: SparkSession, folder: str, run: str = "default",
-                              max_files_per_trigger: int | None = None) -> str:
+                              max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> str:
     """Process every file that has arrived in ``folder`` (then stop) and return the sink root.
 
     Progress is kept in the checkpoint, so calling again with the same ``run`` continues
@@ -50,16 +58,18 @@ def run_stream_daily_earnings(spark: SparkSession, folder: str, run: str = "defa
                                          .select(*batch.columns).unionByName(batch))
         publish(new, root, SINK, batch_id)
 
-    q = (earnings_updates(income, expenses).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint_path(spark, "daily_earnings", run))
-         .foreachBatch(merge).trigger(availableNow=True).start())
+    writer = (earnings_updates(income, expenses).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_path(spark, "daily_earnings", run))
+              .foreachBatch(merge).trigger(availableNow=True))
+    q = start_with_partitions(writer, spark, state_partitions)
     q.awaitTermination()
     return root
 
 
-def stream_daily_earnings(spark: SparkSession, folder: str, run: str = "default") -> DataFrame:
+def stream_daily_earnings(spark: SparkSession, folder: str, run: str = "default",
+                          state_partitions: int | None = None) -> DataFrame:
     """Run the stream over the files in ``folder`` and return the per-day sink table."""
-    root = run_stream_daily_earnings(spark, folder, run)
+    root = run_stream_daily_earnings(spark, folder, run, state_partitions=state_partitions)
     out = current(spark, root, SINK)
     if out is None:
         return spark.createDataFrame([], EARNINGS_SCHEMA)
