@@ -56,3 +56,18 @@ def test_more_matches_sql(spark, name, where):
 def test_sms_receipts_fields_match_sql(spark, where):
     root = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(jobs.sms_receipts(spark, root).drop("message"), sql.load("sms_receipt_fields"), root)
+
+
+def test_price_list_top_k_equals_the_ranked_head(spark):
+    import datetime as dt
+
+    from tillbook.operators import catalogue
+
+    rows = [(i, f"item {i % 7}", decimal.Decimal(f"{(i * 37) % 500}.50"), i % 30, i % 3 == 0, dt.datetime(2024, 1, 1))
+            for i in range(200)] + [(999, None, None, None, None, None)]
+    items = spark.createDataFrame(rows, "item_id bigint, name string, price decimal(18,2), minutes int, "
+                                        "available boolean, date_added timestamp")
+    for fn in (catalogue.game_price_list, catalogue.service_price_list):
+        full = [tuple(r) for r in fn(items).where("rank <= 25").orderBy("rank").collect()]
+        top = [tuple(r) for r in fn(items, k=25).orderBy("rank").collect()]
+        assert top == full and len(top) == 25

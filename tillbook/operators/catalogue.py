@@ -24,17 +24,43 @@ def catalog_listing(items: DataFrame) -> DataFrame:
                        groups=["catalogue"]).drop("date_added")
 
 
-def game_price_list(games: DataFrame) -> DataFrame:
-    """Game price list: available games first, then by name (code-point order)."""
-    g = games.select("item_id", "name", F.col("price").alias("price_per_hour"),
-                     F.col("minutes").alias("minutes_per_game"), "available")
-    return global_rank(g, [F.desc_nulls_last("available"), F.asc_nulls_last("name"), F.asc("item_id")])
+def _game_order() -> list:
+    return [F.desc_nulls_last("available"), F.asc_nulls_last("name"), F.asc("item_id")]
 
 
-def service_price_list(services: DataFrame) -> DataFrame:
-    """Cyber service price list, most expensive first."""
+def _service_order() -> list:
+    return [F.desc_nulls_last("price"), F.asc_nulls_last("name"), F.asc("item_id")]
+
+
+def _games(games: DataFrame) -> DataFrame:
+    return games.select("item_id", "name", F.col("price").alias("price_per_hour"),
+                        F.col("minutes").alias("minutes_per_game"), "available")
+
+
+def game_price_list(games: DataFrame, k: int | None = None) -> DataFrame:
+    """Game price list: available games first, then by name (code-point order).
+
+    With ``k`` only the first ``k`` entries are returned, as a top-k (each task keeps at
+    most ``k`` rows) instead of a ranking of the whole catalogue.
+    """
+    if k is not None:
+        return _top(_games(games), _game_order(), k)
+    return global_rank(_games(games), _game_order())
+
+
+def service_price_list(services: DataFrame, k: int | None = None) -> DataFrame:
+    """Cyber service price list, most expensive first; with ``k`` only the first ``k``."""
     s = services.select("item_id", "name", "price")
-    return global_rank(s, [F.desc_nulls_last("price"), F.asc_nulls_last("name"), F.asc("item_id")])
+    if k is not None:
+        return _top(s, _service_order(), k)
+    return global_rank(s, _service_order())
+
+
+def _top(df: DataFrame, order: list, k: int) -> DataFrame:
+    from pyspark.sql import Window
+
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def inventory_listing(items: DataFrame, item_type: str | None = None) -> DataFrame:

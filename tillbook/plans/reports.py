@@ -92,8 +92,8 @@ def business_context(income: DataFrame, expenses: DataFrame, contributions: Data
     Price lists carry their first ``list_size`` entries: the record is a bounded context,
     not a catalogue export.
     """
-    games = catalogue.game_price_list(items).where(F.col("rank") <= list_size)
-    services = catalogue.service_price_list(items).where(F.col("rank") <= list_size)
+    games = catalogue.game_price_list(items, k=list_size)
+    services = catalogue.service_price_list(items, k=list_size)
     contrib = contributions.groupBy("type", "status").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n"))
     return nested_record({
