@@ -100,3 +100,20 @@ def test_conform_adds_missing_columns(spark):
                                ("amount", "decimal(18,2)")], "movie_bookings")
     assert out.columns == ["id", "booked_at", "pick_date", "amount"]
     assert out.collect()[0].pick_date is None
+
+
+def test_catalogue_patches(spark):
+    items = spark.createDataFrame([("m1", "Old", "Drama", "2001", "series", 3)],
+                                  "id string, title string, genre string, year string, type string, seasons int")
+    p = spark.createDataFrame([("m1", 1, '{"seasons": "0", "type": "movie"}'), ("m1", 2, '{"title": ""}')],
+                              "id string, seq bigint, body string")
+    new, out = changes.apply_patches("movies_inventory", items, p)
+    assert {r.seq: r.outcome for r in out.collect()} == {1: "applied", 2: "INVALID_FIELD"}
+    r = new.collect()[0]
+    assert (r.title, r.type, r.seasons) == ("Old", "series", None)
+    games = spark.createDataFrame([("g1", "Race", "PS5", D("300"), 15, True)],
+                                  "id string, name string, platform string, price_per_hour decimal(18,2), "
+                                  "minutes_per_game int, available boolean")
+    gp = spark.createDataFrame([("g1", 1, '{"price_per_hour": "-1"}')], "id string, seq bigint, body string")
+    new_g, out_g = changes.apply_patches("ps_games", games, gp)
+    assert out_g.collect()[0].outcome == "applied" and new_g.collect()[0].price_per_hour == D("-1.00")

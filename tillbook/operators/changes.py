@@ -48,6 +48,9 @@ def _field_rules(table: str) -> dict[str, Callable[[Column], Column]]:
     def present(v):
         return v.isNotNull() & (v != "")
 
+    def anything(v):
+        return F.lit(True)
+
     ledger = {"amount": positive, "description": lambda v: F.lit(True), "payment_method": one_of(PAYMENT_METHODS),
               "date": present}
     rules = {
@@ -59,6 +62,12 @@ def _field_rules(table: str) -> dict[str, Callable[[Column], Column]]:
                            "type": one_of(("movie", "series")), "pick_date": lambda v: v.try_cast("date").isNotNull(),
                            "amount": positive, "status": one_of(STATUS_RULES["movie_bookings"])},
         "app_users": {"username": present, "mobile": present, "role": one_of(("user", "admin"))},
+        # Game patches are not validated; rental items keep their type.
+        "ps_games": {"name": anything, "platform": anything, "price_per_hour": anything,
+                     "minutes_per_game": anything, "available": anything},
+        "cyber_services": {"name": present, "description": anything, "price": positive},
+        "movies_inventory": {"title": present, "genre": present, "year": present,
+                             "seasons": lambda v: v.try_cast("int") >= 0},
     }
     return rules[table]
 
@@ -70,7 +79,10 @@ def apply_patches(table_name: str, table: DataFrame, patches: DataFrame) -> tupl
     which an absent key does not. One bad field rejects the whole patch
     (``INVALID_FIELD``); an empty body is ``NO_FIELDS``; an unknown id is ``NOT_FOUND``.
     For each field the latest accepted patch wins. Staff-user patches ignore empty values,
-    as their form leaves unchanged fields blank.
+    as their form leaves unchanged fields blank; game patches are not validated; a rental
+    item's season count of 0 is stored as null. Tables: ``income``, ``expenses``,
+    ``contributions``, ``movie_bookings``, ``app_users``, ``ps_games``, ``cyber_services``,
+    ``movies_inventory``.
 
     Returns (new snapshot, outcomes).
     """
@@ -106,7 +118,9 @@ def apply_patches(table_name: str, table: DataFrame, patches: DataFrame) -> tupl
     for c in table.columns:
         if c in fields:
             typ = table.schema[c].dataType.simpleString()
-            new = F.col(f"_n_{c}.v").cast(typ)
+            new = F.col(f"_n_{c}.v").try_cast(typ)
+            if table_name == "movies_inventory" and c == "seasons":
+                new = F.when(new != 0, new)
             out_cols.append(F.when(F.col(f"_has_{c}") == 1, new).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
