@@ -53,3 +53,15 @@ def test_users_taken_against_stored(spark):
     got = {r.id: (r.error_code, r.role) for r in validate_users(new, stored).collect()}
     assert got == {"1": ("USERNAME_TAKEN", "user"), "2": (None, "admin"), "3": ("USERNAME_TAKEN", "user"),
                    "4": ("MISSING_FIELDS", "user")}
+
+
+def test_message_checks_count_utf16_units(spark):
+    from tillbook.operators.chat import validate_messages
+
+    # Made-up chat texts for the test.
+    rows = [(1, 1, "a" * 500), (1, 2, "a" * 499 + "\U0001F600"), (1, 3, " ﻿\t "), (None, 4, "hi"),
+            (2, 5, None), (2, 6, "\U0001F600" * 250)]
+    msgs = spark.createDataFrame(rows, "conv_id bigint, turn bigint, text string")
+    got = {r.turn: r.error_code for r in validate_messages(msgs).collect()}
+    assert got == {1: None, 2: "MESSAGE_TOO_LONG", 3: "EMPTY_MESSAGE", 4: "MISSING_SESSION",
+                   5: "EMPTY_MESSAGE", 6: None}
