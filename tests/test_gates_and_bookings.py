@@ -65,3 +65,25 @@ def test_message_checks_count_utf16_units(spark):
     got = {r.turn: r.error_code for r in validate_messages(msgs).collect()}
     assert got == {1: None, 2: "MESSAGE_TOO_LONG", 3: "EMPTY_MESSAGE", 4: "MISSING_SESSION",
                    5: "EMPTY_MESSAGE", 6: None}
+
+
+def test_login_sessions_and_token_retention(spark):
+    import datetime as dt
+
+    from tillbook.operators import sessions as S
+
+    t = dt.datetime(2024, 1, 17, 10, 30)
+    logins = spark.createDataFrame([
+        (1, "login", t, 10), (2, "login", t - dt.timedelta(hours=3), 11), (3, "login", t, 12),
+        (3, "logout", t + dt.timedelta(minutes=5), 13), (4, "login", t + dt.timedelta(hours=5), 14),
+        (5, "logout", t, 15), (5, "login", t, 16)], "user_id bigint, kind string, ts timestamp_ntz, event_id bigint")
+    state = {r.user_id: (r.session_expires_at, r.live) for r in
+             S.login_session_state(logins, "2024-01-17T12:00:00").collect()}
+    assert state == {1: (t + dt.timedelta(hours=2), True), 2: (t - dt.timedelta(hours=1), False),
+                     3: (None, False), 5: (t + dt.timedelta(hours=2), True)}
+    tokens = spark.createDataFrame([(10, 1, t + dt.timedelta(days=7)), (11, 2, t + dt.timedelta(days=7)),
+                                    (16, 5, t - dt.timedelta(days=1))],
+                                   "token_id bigint, user_id bigint, expires_at timestamp_ntz")
+    kept = [r.token_id for r in S.purge_tokens(tokens, S.login_session_state(logins, "2024-01-17T12:00:00"),
+                                                "2024-01-17T12:00:00").collect()]
+    assert kept == [10]
