@@ -87,3 +87,24 @@ def test_login_sessions_and_token_retention(spark):
     kept = [r.token_id for r in S.purge_tokens(tokens, S.login_session_state(logins, "2024-01-17T12:00:00"),
                                                 "2024-01-17T12:00:00").collect()]
     assert kept == [10]
+
+
+def test_sessions_wrap_past_midnight(spark):
+    import datetime as dt
+
+    from tillbook.operators import sessions as S
+
+    req = spark.createDataFrame([
+        (1, "guest 1", "computer", dt.datetime(2026, 3, 4, 23, 30, 40), None, 60),
+        (2, "guest 2", "ps", dt.datetime(2026, 3, 4, 10, 0), 30, 200),
+        (3, "guest 3", "ps", dt.datetime(2026, 3, 3, 9, 0), 15, 100),
+        (4, "guest 4", "computer", dt.datetime(2026, 3, 4, 8, 0), None, None)],
+        "id bigint, customer_name string, session_type string, requested_at timestamp_ntz, total_minutes bigint, "
+        "amount bigint")
+    pc = {r.id: (r.start_time, r.end_time, r.minutes) for r in S.meter_pc_sessions(req).collect()}
+    assert pc == {1: ("23:30", "00:30", 60)}
+    sessions = S.sessions_from_requests(req)
+    status = {r.id: r.status for r in S.expire_sessions(sessions, "2026-03-04T23:31:00").collect()}
+    assert status == {1: "done", 2: "done", 3: "active"}
+    updated = {r.id: r.status for r in S.finish_on_update(sessions, None, "2026-03-04T09:30:00").collect()}
+    assert updated == {1: "done", 2: "active", 3: "done"}
