@@ -227,3 +227,30 @@ def test_matches_sql(spark, name, where):
 
     root = sf_dir(where) if where != "odd" else odd_dir()
     assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)
+
+
+def test_receipt_texts(spark):
+    from tillbook.operators import receipts as R
+
+    # Made-up tenants and payments for the test.
+    tenants = spark.createDataFrame(
+        [("t1", "Ann <A>", "0700 000 001", "A1", "Block A", D("10000.00"), D("500.00"), D("150.00"), "active",
+          dt.datetime(2020, 1, 1), None),
+         ("t2", "Bob", "254711000000", "B2", "Block A", D("5000.00"), None, None, "active", dt.datetime(2020, 1, 1),
+          None)], TENANT_DDL)
+    ts = dt.datetime(2026, 3, 10, 9, 0)
+    pays = spark.createDataFrame([
+        ("pay-000000000001", "t1", MARCH, 1, D("4000.00"), None, None, D("120.00"), None, None, "Cash", None, "x", ts,
+         None, ts),
+        ("pay-000000000002", "t2", MARCH, 2, D("5000.00"), None, None, None, None, None, "Cash", None, "x", ts, None,
+         ts)], PAYMENT_DDL)
+    monthly = spark.createDataFrame([], MONTHLY_DDL)
+    sms = {r.tenant_id: r for r in R.sms_receipts(pays, tenants, monthly, MARCH).collect()}
+    assert sms["t1"].phone == "+254700000001" and sms["t1"].short_receipt == "00000001"
+    assert not sms["t1"].paid_in_full and "Balance due: KES 6,530.00" in sms["t1"].message
+    assert sms["t2"].paid_in_full and "Paid in full" in sms["t2"].message and sms["t2"].phone == "+254711000000"
+    mail = {r.tenant_id: r for r in R.email_receipts(pays, tenants, monthly, MARCH, "2026-03-10").collect()}
+    assert "Penalty" in mail["t1"].html and "Balance due" in mail["t1"].html
+    assert "Ann &lt;A&gt;" in mail["t1"].html and mail["t1"].payment_status == "PARTIAL PAYMENT"
+    assert "Penalty" not in mail["t2"].html and "Balance due" not in mail["t2"].html
+    assert mail["t2"].payment_status == "FULLY PAID"
