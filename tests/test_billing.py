@@ -254,3 +254,18 @@ def test_receipt_texts(spark):
     assert "Ann &lt;A&gt;" in mail["t1"].html and mail["t1"].payment_status == "PARTIAL PAYMENT"
     assert "Penalty" not in mail["t2"].html and "Balance due" not in mail["t2"].html
     assert mail["t2"].payment_status == "FULLY PAID"
+
+
+def test_accrual_inserts_missing_months_with_zeros(spark):
+    t = _tenant(spark).unionByName(spark.createDataFrame(
+        [("t2", "Other", None, "B1", "Block A", D("8000.00"), None, None, "active", dt.datetime(2020, 1, 1), None)],
+        TENANT_DDL))
+    m = _month(spark, rent_paid="4000.00", penalties="100.00")
+    acc = B.accrue_penalties(t, m, _building(spark), "2026-03-15T12:00:00")
+    got = {r.tenant_id: (r.previous_penalty, r.computed_penalty, r.penalty) for r in acc.collect()}
+    assert got == {"t1": (D("100.00"), D("600.00"), D("600.00")), "t2": (None, D("800.00"), D("800.00"))}
+    new = {r.tenant_id: r for r in B.apply_accrual(m, acc, "2026-03-15T12:00:00").collect()}
+    assert new["t1"].penalties == D("600.00") and new["t1"].rent_paid == D("4000.00")
+    t2 = new["t2"]
+    assert (t2.rent_paid, t2.balance_due, t2.water_bill, t2.penalties, t2.period) == (
+        D("0.00"), D("0.00"), D("0.00"), D("800.00"), MARCH)
