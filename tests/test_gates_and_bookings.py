@@ -108,3 +108,22 @@ def test_sessions_wrap_past_midnight(spark):
     assert status == {1: "done", 2: "done", 3: "active"}
     updated = {r.id: r.status for r in S.finish_on_update(sessions, None, "2026-03-04T09:30:00").collect()}
     assert updated == {1: "done", 2: "active", 3: "done"}
+
+
+def test_constraint_report_rows(spark):
+    import decimal
+
+    from tillbook.operators.validation import check_constraints
+
+    cols = "id string, amount decimal(18,2), date string, payment_method string, recorded_by string"
+    inc = spark.createDataFrame([("a", decimal.Decimal("5"), "2025-01-01", "Cash", "u1"),
+                                 ("a", decimal.Decimal("5"), "2025-01-01", "Cash", "u1"),
+                                 ("a", decimal.Decimal("5"), "2025-01-01", "Cash", "u1"),
+                                 ("b", None, None, None, None),
+                                 ("c", decimal.Decimal("-1"), "", "Cash", "ghost")], cols)
+    users = spark.createDataFrame([("u1",)], "id string")
+    got = {(r.table_name, r.check_name, r.row_id): r.n_rows for r in check_constraints({"income": inc}, users).collect()}
+    assert got == {("income", "DUPLICATE_ID", "a"): 3, ("income", "NULL_AMOUNT", "b"): 1,
+                   ("income", "NULL_DATE", "b"): 1, ("income", "NULL_METHOD", "b"): 1,
+                   ("income", "NULL_RECORDER", "b"): 1, ("income", "NON_POSITIVE_AMOUNT", "c"): 1,
+                   ("income", "UNKNOWN_RECORDER", "c"): 1}
