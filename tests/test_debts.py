@@ -115,3 +115,22 @@ def test_reconciliation_matches(spark):
     rec = jobs.debt_income_reconciliation(spark, sf_dir())
     assert rec.where("NOT matches").count() == 0
     assert rec.count() > 0
+
+
+def test_worklist_order_and_names(spark):
+    rows = [("d1", "A", decimal.Decimal("10"), decimal.Decimal("0"), "settled", "PS Gaming", "2025-01-05", "u1"),
+            ("d2", "B", decimal.Decimal("10"), decimal.Decimal("2"), "partial", "PS Gaming", "2025-01-01", "u1"),
+            ("d3", "C", decimal.Decimal("10"), decimal.Decimal("0"), "pending", "PS Gaming", None, "ghost"),
+            ("d4", "D", decimal.Decimal("10"), decimal.Decimal("0"), "pending", "PS Gaming", "2025-02-01", "u1"),
+            ("d5", "E", decimal.Decimal("10"), decimal.Decimal("0"), "defaulted", "PS Gaming", "2024-01-01", "u1"),
+            ("d6", "F", decimal.Decimal("10"), None, "Pending", "PS Gaming", "2026-01-01", None)]
+    d = spark.createDataFrame(rows, "id string, customer_name string, amount decimal(18,2), "
+                                    "amount_settled decimal(18,2), status string, income_category string, "
+                                    "date string, recorded_by string")
+    users = spark.createDataFrame([("u1", "ann")], "id string, username string")
+    got = sorted(D.debt_worklist(d, users).collect(), key=lambda r: r.rank)
+    assert [r.id for r in got] == ["d5", "d4", "d3", "d2", "d1", "d6"]
+    assert [r.rank for r in got] == [1, 2, 3, 4, 5, 6]
+    by = {r.id: r for r in got}
+    assert by["d3"].recorder is None and by["d4"].recorder == "ann"
+    assert by["d2"].balance == decimal.Decimal("8.00") and by["d6"].balance is None
