@@ -110,3 +110,19 @@ def test_bundles_from_rollups_equal_the_single_reports(spark, where):
         "categories": jobs.category_totals(spark, root), "cashflow": jobs.daily_cashflow(spark, root),
         "debt_flow": jobs.debt_daily_flow(spark, root)})
     assert rows_of(fin) == rows_of(single)
+
+
+def test_recent_transactions_text_order(spark):
+    import decimal
+
+    from tillbook.operators import ledger
+
+    inc = _ledger(spark, [("i1", decimal.Decimal("1"), "other", None, "Cash", "u", "2025-06-01", None),
+                          ("i2", decimal.Decimal("2"), "other", "note", "Cash", "u", "yesterday", None),
+                          ("i3", decimal.Decimal("3"), "other", None, "Cash", "u", None, None)])
+    exp = _ledger(spark, [("e1", decimal.Decimal("4"), "Rent", None, "Cash", "u", "2025-06-01", None),
+                          ("e2", decimal.Decimal("5"), "Rent", None, "Cash", "u", "2026-01-01", None)])
+    got = [(r.rank, r.type, r.id, r.description) for r in
+           sorted(ledger.recent_transactions(inc, exp, k=4).collect(), key=lambda r: r.rank)]
+    assert got == [(1, "income", "i2", "note"), (2, "expense", "e2", "—"), (3, "expense", "e1", "—"),
+                   (4, "income", "i1", "—")]
