@@ -269,3 +269,17 @@ def test_accrual_inserts_missing_months_with_zeros(spark):
     t2 = new["t2"]
     assert (t2.rent_paid, t2.balance_due, t2.water_bill, t2.penalties, t2.period) == (
         D("0.00"), D("0.00"), D("0.00"), D("800.00"), MARCH)
+
+
+def test_statement_by_date_range(spark):
+    ts = dt.datetime(2026, 3, 10, 9, 0)
+    rows = []
+    for i, (day, t) in enumerate([("2026-03-01T10:00:00+03:00", "t1"), ("2026-03-15", "t1"), ("2026-04-01", "t1"),
+                                  ("bad", "t2"), ("2026-03-20T08:00:00+03:00", "t2")]):
+        rows.append((f"p{i}", t, MARCH, i, D("1.00"), None, None, None, None, None, "Cash", None, day,
+                     ts + dt.timedelta(days=i), None, ts))
+    rows.append(rows[1])
+    pays = spark.createDataFrame(rows, PAYMENT_DDL)
+    got = {r.id: (r.tenant_id, r.n_payments, r.rank) for r in
+           B.tenant_statement(pays, None, "2026-03-01", "2026-03-31").collect()}
+    assert got == {"p0": ("t1", 2, 2), "p1": ("t1", 2, 1), "p4": ("t2", 1, 1)}
