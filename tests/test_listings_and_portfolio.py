@@ -71,3 +71,22 @@ def test_price_list_top_k_equals_the_ranked_head(spark):
         full = [tuple(r) for r in fn(items).where("rank <= 25").orderBy("rank").collect()]
         top = [tuple(r) for r in fn(items, k=25).orderBy("rank").collect()]
         assert top == full and len(top) == 25
+
+
+def test_phone_normalisation_is_idempotent_on_generated_numbers(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+- \t") + [" ", "﻿"])
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, min_size=1, max_size=16), min_size=50, max_size=50))
+    def check(phones):
+        df = spark.createDataFrame([(p,) for p in phones], "p string")
+        once = df.select(normalize_phone("p").alias("p"))
+        twice = once.select(normalize_phone("p").alias("p"))
+        a = [r.p for r in once.collect()]
+        assert a == [r.p for r in twice.collect()]
+        assert all(x.startswith("+") and not any(c.isspace() or c == "﻿" for c in x) for x in a)
+
+    check()
