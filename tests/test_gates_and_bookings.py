@@ -127,3 +127,19 @@ def test_constraint_report_rows(spark):
                    ("income", "NULL_DATE", "b"): 1, ("income", "NULL_METHOD", "b"): 1,
                    ("income", "NULL_RECORDER", "b"): 1, ("income", "NON_POSITIVE_AMOUNT", "c"): 1,
                    ("income", "UNKNOWN_RECORDER", "c"): 1}
+
+
+def test_classify_and_backfill(spark):
+    import datetime as dt
+
+    from tillbook.operators import bookings as B
+
+    b = spark.createDataFrame([("a", dt.date(2026, 3, 3), "2026-03-01T10:00:00+03:00"),
+                               ("b", dt.date(2026, 3, 4), "2026-03-02"), ("c", dt.date(2026, 3, 9), "x"),
+                               ("d", None, "2026-02-28T23:00:00.000Z"), ("e", None, "31/02/2026")],
+                              "id string, pick_date date, booked_at string")
+    cls = {r.id: r.initial_status for r in B.classify_bookings(b, "2026-03-04").collect()}
+    assert cls == {"a": "cancelled", "b": "active", "c": "pending", "d": None, "e": None}
+    fill = {r.id: (r.pick_date, r.filled) for r in B.backfill_pick_date(b).collect()}
+    assert fill["d"] == (dt.date(2026, 2, 28), True) and fill["e"] == (None, False)
+    assert fill["a"] == (dt.date(2026, 3, 3), False)
