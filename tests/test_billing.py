@@ -283,3 +283,18 @@ def test_statement_by_date_range(spark):
     got = {r.id: (r.tenant_id, r.n_payments, r.rank) for r in
            B.tenant_statement(pays, None, "2026-03-01", "2026-03-31").collect()}
     assert got == {"p0": ("t1", 2, 2), "p1": ("t1", 2, 1), "p4": ("t2", 1, 1)}
+
+
+def test_credit_spans_months_in_seq_order(spark):
+    t = spark.createDataFrame([("t1", "T", None, "A1", "Block A", D("600.00"), None, D("100.00"), "active",
+                                dt.datetime(2020, 1, 1), D("1000.00"))], TENANT_DDL)
+    feb, apr = dt.date(2026, 2, 1), dt.date(2026, 4, 1)
+    m = spark.createDataFrame([("m", "t1", feb, D("0"), D("0"), D("100.00"), D("0"), D("0"), D("0"), D("0"), D("0"),
+                                D("0"), None)], MONTHLY_DDL)
+    req = spark.createDataFrame([("t1", feb, 1), ("t1", MARCH, 2), ("t1", apr, 3)],
+                                "tenant_id string, period date, seq bigint")
+    got = {r.period: (r.rent_applied, r.garbage_applied, r.credit_after, r.balance_after, r.error_code)
+           for r in B.settle_from_credit(req, t, m).collect()}
+    assert got == {feb: (D("600.00"), D("0.00"), D("400.00"), D("0.00"), None),
+                   MARCH: (D("400.00"), D("0.00"), D("0.00"), D("300.00"), None),
+                   apr: (D("0.00"), D("0.00"), D("0.00"), D("700.00"), "NO_CREDIT")}
