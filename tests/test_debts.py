@@ -134,3 +134,18 @@ def test_worklist_order_and_names(spark):
     by = {r.id: r for r in got}
     assert by["d3"].recorder is None and by["d4"].recorder == "ann"
     assert by["d2"].balance == decimal.Decimal("8.00") and by["d6"].balance is None
+
+
+def test_debt_validation_trims_unicode_space(spark):
+    rows = [("a", "\t Ann ", decimal.Decimal("5"), "PS Gaming", " 0700 ", "﻿note ", None),
+            ("b", " ﻿", decimal.Decimal("5"), "PS Gaming", None, None, "M-Pesa"),
+            ("c", "Cy", decimal.Decimal("0"), "PS Gaming", None, None, None),
+            ("d", "Di", decimal.Decimal("5"), "", None, None, None),
+            ("e", "Ed", decimal.Decimal("5"), "other", None, None, None)]
+    d = spark.createDataFrame(rows, "id string, customer_name string, amount decimal(18,2), income_category string, "
+                                    "customer_phone string, description string, payment_method string")
+    got = {r.id: (r.error_code, r.customer_name, r.customer_phone, r.description, r.payment_method)
+           for r in D.validate_debts(d).collect()}
+    assert got == {"a": (None, "Ann", "0700", "note", "Cash"), "b": ("MISSING_FIELDS", "", None, None, "M-Pesa"),
+                   "c": ("INVALID_AMOUNT", "Cy", None, None, "Cash"), "d": ("MISSING_FIELDS", "Di", None, None, "Cash"),
+                   "e": ("INVALID_CATEGORY", "Ed", None, None, "Cash")}
