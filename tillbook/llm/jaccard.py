@@ -185,12 +185,29 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     return whole.mapInArrow(_verifier(shingle, percent), "a long, b long")
 
 
+def one_of_each_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without all but one text of each group that ``similar_groups`` found.
+
+    The row with the smallest id stays, or of rows without an id the one with the
+    smallest text key. Texts without words are in no group and stay; a row that is
+    there several times stays once.
+    """
+    order = F.struct(F.col("id").isNull(), "id", "text_key")
+    first = groups.where("size > 0").groupBy("root").agg(F.min(order).alias("first")).select("first.id", "first.text_key")
+    stay = first.unionByName(groups.where("size = 0").select("id", "text_key").distinct()).select(
+        F.col("id").alias("_stay_id"), F.col("text_key").alias("_stay_key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("_id"), F.xxhash64(text_column).alias("_key"))
+    return (keyed.join(stay, F.col("_id").eqNullSafe(F.col("_stay_id")) & (F.col("_key") == F.col("_stay_key")), "left_semi")
+            .dropDuplicates(["_id", "_key"]).select("row.*"))
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                    percent: int = 80) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: ``id``, ``text_key`` (64-bit hash of the text),
-    ``size`` (distinct shingles) and ``group`` (smallest id reachable by links). Letters
+    ``size`` (distinct shingles), ``group`` (smallest id reachable by links) and ``root``
+    (smallest text key of the group; null for a text without words). Letters
     A-Z count as a-z. A text with fewer than ``shingle`` words has its whole word
     sequence as its only shingle; a null text or one without words has size 0 and its own
     id as group. Equal texts are always in one group. Null ids are ignored in the choice
@@ -234,5 +251,5 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = rows.where("size > 0").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "root", F.coalesce("root", "text_key"))
     smallest = placed.groupBy("root").agg(F.min("id").alias("group"))
-    alone = rows.where("size = 0").withColumn("group", F.col("id"))
-    return placed.join(smallest, "root").select("id", "text_key", "size", "group").unionByName(alone)
+    alone = rows.where("size = 0").select("*", F.col("id").alias("group"), F.lit(None).cast("long").alias("root"))
+    return placed.join(smallest, "root").select("id", "text_key", "size", "group", "root").unionByName(alone)

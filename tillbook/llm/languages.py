@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.llm.words import slices, text_bytes
 
@@ -142,8 +143,8 @@ def identify_languages(rows: DataFrame, model: tuple[list[str], np.ndarray], tex
     learned. Whole texts are read; an empty input gives an empty result.
     """
     kept = rows.select(F.col(text_column).alias("_text"), *keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[1:])
-    return kept.mapInArrow(_identifier(*model), f"{schema}{', ' if schema else ''}lang_pred string, score double, languages array<struct<lang: string, share: double>>")
+    found = StructType.fromDDL("lang_pred string, score double, languages array<struct<lang: string, share: double>>")
+    return kept.mapInArrow(_identifier(*model), StructType(kept.schema.fields[1:] + found.fields))
 
 
 def held_out(id_column: str = "doc_id"):

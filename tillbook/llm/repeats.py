@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.llm.words import hash_runs, hash_words, mix, run_rows, slices
 
@@ -131,7 +132,7 @@ def _cutter(length: int):
         """Texts without the words that the spans of window starts cover."""
         for batch in batches:
             total, removed, texts = [], [], []
-            for text, lows, highs in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
+            for text, lows, highs in zip(*batch.columns[1:4], strict=True):
                 words = (text.as_py() or "").encode().split()
                 kept = words
                 if lows.is_valid:
@@ -143,8 +144,8 @@ def _cutter(length: int):
                 removed.append(len(words) - len(kept))
                 texts.append(b" ".join(kept).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-                names=["id", "n_words", "n_removed", "kept"])
+                [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()), *batch.columns[4:]],
+                names=["id", "n_words", "n_removed", "kept", *batch.schema.names[4:]])
     return cut
 
 
@@ -154,18 +155,19 @@ def _by_row(spans: DataFrame) -> DataFrame:
         "key", F.col("spans.low").alias("lows"), F.col("spans.high").alias("highs"))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50,
+                    keep_row: bool = False) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts in a row with a smaller id.
 
     Returns one row per input row: ``id``, ``n_words``, ``n_removed`` and ``kept``, the
-    remaining words joined by one space. Words are runs of characters other than space
+    remaining words joined by one space; with ``keep_row`` also ``row``, the input row as a struct. Words are runs of characters other than space
     and the controls 9 to 13, compared as they are. Windows are judged on the input, not
     on what is left. A null text has no words. Rows with a null id lose nothing and cause
     no removal; rows with the same id never affect each other. Other columns of the
     input are not read; an empty input gives an empty result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(F.col(id_column).cast("long"), text_column).alias("key"),
-                       F.col(text_column).alias("text"))
+                       F.col(text_column).alias("text"), *([F.struct("*").alias("row")] if keep_row else []))
     same = Window.partitionBy("hash")
     anchors = rows.where("id is not null").mapInArrow(_anchors(length), SPANS)
     shared = anchors.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where(
@@ -173,5 +175,6 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marked = rows.join(_by_row(shared), "key").select("id", "key", "text", "lows", "highs")
     windows = marked.mapInArrow(_windows(length), SPANS)
     earlier = windows.withColumn("least", F.min("id").over(same)).where("known or id > least")
-    return (rows.join(_by_row(earlier), "key", "left").select("id", "text", "lows", "highs")
-            .mapInArrow(_cutter(length), "id long, n_words long, n_removed long, kept string"))
+    cut = rows.join(_by_row(earlier), "key", "left").select("id", "text", "lows", "highs", *rows.columns[3:])
+    schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string")
+    return cut.mapInArrow(_cutter(length), StructType(schema.fields + cut.schema.fields[4:]))
