@@ -23,7 +23,8 @@ from tillbook.llm.words import hash_runs, hash_words, mix, run_rows, slices
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 SLICE = 6 << 20  # bytes of text whose repeats are settled without a shuffle
 
-SPANS = "hash long, id long, key long, low int, high int, known boolean"
+# What changes from row to row stands last and together, so that shuffled rows compress well.
+SPANS = "id long, key long, extent int, known boolean, hash long, low int"
 
 
 def cover_for(length: int) -> tuple[int, tuple[int, ...]]:
@@ -45,9 +46,9 @@ def merged(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndar
 
 def _span_batch(hashes, ids, keys, low, high, known: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(keys), pa.array(low.astype(np.int32)),
-         pa.array(high.astype(np.int32)), pa.array(np.full(len(low), known))],
-        names=["hash", "id", "key", "low", "high", "known"])
+        [pa.array(ids), pa.array(keys), pa.array((high - low).astype(np.int32)), pa.array(np.full(len(low), known)),
+         pa.array(hashes.view(np.int64)), pa.array(low.astype(np.int32))],
+        names=["id", "key", "extent", "known", "hash", "low"])
 
 
 def _spread(keys: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -151,7 +152,7 @@ def _cutter(length: int):
 
 def _by_row(spans: DataFrame) -> DataFrame:
     """Spans gathered per document; their number is bounded by its words."""
-    return spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans")).select(
+    return spans.groupBy("key").agg(F.collect_list(F.struct("low", (F.col("low") + F.col("extent")).alias("high"))).alias("spans")).select(
         "key", F.col("spans.low").alias("lows"), F.col("spans.high").alias("highs"))
 
 
