@@ -149,3 +149,14 @@ def test_debt_validation_trims_unicode_space(spark):
     assert got == {"a": (None, "Ann", "0700", "note", "Cash"), "b": ("MISSING_FIELDS", "", None, None, "M-Pesa"),
                    "c": ("INVALID_AMOUNT", "Cy", None, None, "Cash"), "d": ("MISSING_FIELDS", "Di", None, None, "Cash"),
                    "e": ("INVALID_CATEGORY", "Ed", None, None, "Cash")}
+
+
+def test_large_sequence_numbers_stay_apart(spark):
+    """Neighbouring numbers above 2^53 are different events."""
+    base = (1 << 53) + 1
+    debts = spark.createDataFrame([("d1", "100.00", "0.00", "pending")], "id string, amount string, amount_settled string, status string")
+    debts = debts.withColumn("amount", F.col("amount").cast("decimal(18,2)")).withColumn("amount_settled", F.col("amount_settled").cast("decimal(18,2)"))
+    events = spark.createDataFrame([("d1", base + i, "settle", 10, "u", None) for i in range(3)],
+                                   "debt_id string, seq long, kind string, amount int, actor_id string, processed_at timestamp")
+    out = D.settle_debts(debts, events.withColumn("amount", F.col("amount").cast("decimal(18,2)"))).orderBy("seq").collect()
+    assert [(r.seq, int(r.settled_after)) for r in out] == [(base, 10), (base + 1, 20), (base + 2, 30)]

@@ -37,5 +37,5 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(1 << 30, executor_cores_total=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_conf(100 << 40, executor_cores_total=16_000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)

@@ -6,10 +6,8 @@ waterfall: each earmarked amount first fills its own charge, then the pooled exc
 penalty, water, garbage and rent in that order; whatever is left is the tenant's advance.
 
 The waterfall is order-dependent (a penalty is computed from the rent paid *before* a
-payment, and a payment may replace the water bill), so it runs as an ordered fold. Tenant
-attributes, the stored monthly rollup and the payments enter one sorted stream keyed by
-tenant, so a single shuffle brings together everything a tenant's payments need and no
-join is performed on the payment side.
+payment, and a payment may replace the water bill), so the payments of a tenant's month
+are allocated in ``seq`` order. Months are independent of each other and spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_wall_clock, parse_date, parse_datetime, to_instant_lit, to_ts_lit
 from tillbook.functions.money import MONEY, round_half_up
-from tillbook.operators.fold import none_if_nan, ordered_fold
 
 # Garbage fee charged when a tenant's garbage bill is missing or zero, in currency units.
 DEFAULT_GARBAGE_FEE = 150
@@ -30,7 +27,8 @@ RENT_DUE_DAY = 5
 ENTRY_GRACE_DAYS = 5
 # Order in which pooled money fills the charges in the second pass.
 POOL_PRIORITY = ("penalty", "water", "garbage", "rent")
-EARMARK_ORDER = ("rent", "water", "garbage", "penalty")
+# Column of the monthly rollup that holds what was paid on each charge.
+PAID_COLUMNS = {"penalty": "penalties_paid", "water": "water_paid", "garbage": "garbage_paid", "rent": "rent_paid"}
 
 
 # --------------------------------------------------------------------------- penalties
@@ -82,31 +80,25 @@ def late_penalties(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame,
 DAY_US = 86_400_000_000
 
 
-def late_penalty_cents(rent_c: int | None, rent_paid_c: int, rate_e4: int | None, entry_us: int | None,
-                       month_start_us: int, next_month_us: int, month_end_us: int, now_us: int) -> int:
-    """The rule of ``penalty_expr`` for one payment, in integer cents and microseconds.
+def late_penalty_cents(rent_c, rent_paid_c, rate_e4, entry_us, month_start_us, next_month_us, month_end_us, now_us):
+    """The rule of ``penalty_expr`` in integer cents and microseconds, for numbers or whole arrays.
 
     Times are microseconds of local wall time since 1970-01-01; the rate is the daily
-    percentage times 10,000. The due day is the 5th of the month at 00:00
-    (``month_start + 4 days``), or five days after an entry within the month, whichever
-    is later. All arithmetic is exact integers, so the fold needs no date or decimal
-    objects.
+    percentage times 10,000. The due day is the 5th of the month at 00:00, or five days
+    after an entry within the month, whichever is later. A missing rent or rate means no
+    penalty, a missing entry no grace.
     """
-    if rent_c is None or rate_e4 is None:
-        return 0
-    unpaid = max(0, rent_c - rent_paid_c)
-    if unpaid <= 0 or rate_e4 <= 0:
-        return 0
-    due = month_start_us + (RENT_DUE_DAY - 1) * DAY_US
-    if entry_us is not None and month_start_us <= entry_us < next_month_us:
-        due = max(due, entry_us + ENTRY_GRACE_DAYS * DAY_US)
-    days = (min(now_us, month_end_us) - due) // DAY_US
-    if days <= 0:
-        return 0
-    # unpaid/100 * rate_e4/10000 / 100 * days, rounded half up to a whole currency unit.
-    num = unpaid * rate_e4 * days
-    den = 100 * 10_000 * 100
-    return ((2 * num + den) // (2 * den)) * 100
+    import numpy as np
+
+    unpaid = np.maximum((0 if rent_c is None else rent_c) - rent_paid_c, 0)
+    rate = np.maximum(0 if rate_e4 is None else rate_e4, 0)
+    entry = month_start_us - 1 if entry_us is None else entry_us
+    grace = np.where((entry >= month_start_us) & (entry < next_month_us), entry + ENTRY_GRACE_DAYS * DAY_US, 0)
+    due = np.maximum(month_start_us + (RENT_DUE_DAY - 1) * DAY_US, grace)
+    days = np.maximum((np.minimum(now_us, month_end_us) - due) // DAY_US, 0)
+    # Cents x (percent x 10,000) x days, rounded half up to a whole currency unit.
+    unit = 100 * 10_000 * 100
+    return (2 * unpaid * rate * days + unit) // (2 * unit) * 100
 
 
 def accrue_penalties(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame,
@@ -161,13 +153,11 @@ ALLOCATION_COLUMNS = ["id", "tenant_id", "period", "rent_alloc", "water_alloc",
                       "penalty_alloc", "balance_due", "advance", "water_bill", "penalty_charge", "deposit",
                       "seq", "error_code"]
 
-_FOLD_OUT = ("id string, tenant_id string, period date, rent_alloc bigint, water_alloc bigint, "
-             "garbage_alloc bigint, penalty_alloc bigint, balance_due bigint, advance bigint, "
-             "water_bill bigint, penalty_charge bigint, deposit bigint, seq bigint, error_code string, "
-             "processed_at timestamp")
-_FOLD_COLS = ["id", "tenant_id", "period", "rent_alloc", "water_alloc", "garbage_alloc", "penalty_alloc",
-              "balance_due", "advance", "water_bill", "penalty_charge", "deposit", "seq", "error_code",
-              "processed_at"]
+_ALLOCATED_SCHEMA = ("id string, tenant_id string, period date, rent_alloc bigint, water_alloc bigint, "
+                     "garbage_alloc bigint, penalty_alloc bigint, balance_due bigint, advance bigint, "
+                     "water_bill bigint, penalty_charge bigint, deposit bigint, seq bigint, error_code string, "
+                     "processed_at timestamp")
+_ALLOCATED = [*ALLOCATION_COLUMNS, "processed_at"]
 _MONEY_OUT = ["rent_alloc", "water_alloc", "garbage_alloc", "penalty_alloc", "balance_due", "advance",
               "water_bill", "penalty_charge", "deposit"]
 
@@ -186,138 +176,85 @@ def _money(c: str) -> Column:
     return (F.col(c).cast("decimal(20,0)") / 100).cast(MONEY)
 
 
-def _i(v) -> int | None:
-    v = none_if_nan(v)
-    return None if v is None else int(v)
-
-
-def _waterfall_folder(flat: bool):
-    """Per-partition step of the waterfall; ``flat`` selects the older policy."""
-    tenant = {"id": None}
-    month = {"key": None}
-    last = {"id": None}
-
-    def reset_month(key, row=None):
-        month.clear()
-        month["key"] = key
-        for c in ("rent_paid", "water_paid", "garbage_paid", "deposit_paid", "penalties_paid", "penalties",
-                  "water_bill"):
-            month[c] = (_i(row[f"_m_{c}"]) or 0) if row is not None else 0
-
-    def step(row: dict) -> list[dict]:
-        tid = row["tenant_id"]
-        kind = row["_kind"]
-        if kind == 0:
-            tenant.clear()
-            tenant.update(id=tid, rent=_i(row["_rent_c"]), garbage=_i(row["_garbage_c"]),
-                          entry=_i(row["_entry_us"]), rate=_i(row["_rate_e4"]))
-            month["key"] = None
-            return []
-        period = row["period"]
-        if kind == 1:
-            reset_month((tid, period), row)
-            return []
-        if row["id"] is not None and row["id"] == last["id"]:
-            return []
-        last["id"] = row["id"]
-        out = {"id": row["id"], "tenant_id": tid, "period": period, "seq": _i(row["seq"]),
-               "processed_at": row["processed_at"], "deposit": _i(row["_deposit_c"]) or 0}
-        if tenant.get("id") != tid:
-            out.update({c: None for c in _MONEY_OUT if c != "deposit"}, error_code="UNKNOWN_TENANT")
-            return [out]
-        if month["key"] != (tid, period):
-            reset_month((tid, period))
-        rent = tenant["rent"] or 0
-        if flat:
-            garbage = DEFAULT_GARBAGE_FEE * 100
-        else:
-            garbage = tenant["garbage"] if tenant["garbage"] else DEFAULT_GARBAGE_FEE * 100
-        new_water = _i(row["_water_bill_c"])
-        if new_water is not None and new_water > 0:
-            month["water_bill"] = new_water
-        water = month["water_bill"]
-        if flat:
-            penalty = 0
-        elif month["penalties"] > 0:
-            penalty = month["penalties"]
-        else:
-            penalty = late_penalty_cents(tenant["rent"], month["rent_paid"], tenant["rate"], tenant["entry"],
-                                         row["_m0_us"], row["_m1_us"], row["_mend_us"], row["_now_us"])
-        charge = {"rent": rent, "water": water, "garbage": garbage, "penalty": penalty}
-        paid_key = {"rent": "rent_paid", "water": "water_paid", "garbage": "garbage_paid",
-                    "penalty": "penalties_paid"}
-        remaining = {}
-        for k in EARMARK_ORDER:
-            left = charge[k] - month[paid_key[k]]
-            remaining[k] = left if flat else max(0, left)
-        alloc = dict.fromkeys(EARMARK_ORDER, 0)
-        pool = 0
-        for k in EARMARK_ORDER:
-            e = _i(row[f"_{k}_c"]) or 0
-            a = min(e, remaining[k])
-            alloc[k] += a
-            remaining[k] -= a
-            pool += e - a
-        for k in POOL_PRIORITY:
-            a = min(pool, max(0, remaining[k]))
-            alloc[k] += a
-            remaining[k] -= a
-            pool -= a
-        for k in EARMARK_ORDER:
-            month[paid_key[k]] += alloc[k]
-        month["deposit_paid"] += out["deposit"]
-        month["penalties"] = max(month["penalties"], penalty)
-        total_charge = sum(charge.values())
-        total_paid = sum(month[paid_key[k]] for k in EARMARK_ORDER)
-        out.update(rent_alloc=alloc["rent"], water_alloc=alloc["water"], garbage_alloc=alloc["garbage"],
-                   penalty_alloc=alloc["penalty"], balance_due=max(0, total_charge - total_paid),
-                   advance=pool, water_bill=water, penalty_charge=penalty, error_code=None)
-        return [out]
-
-    return step
-
-
-def _waterfall_stream(payments: DataFrame, tenants: DataFrame, monthly: DataFrame,
-                      buildings: DataFrame | None) -> DataFrame:
-    pay = payments
-    nulls = {
-        "_rent_c": "bigint", "_garbage_c": "bigint", "_entry_us": "bigint", "_rate_e4": "bigint",
-        "id": "string", "seq": "bigint", "processed_at": "timestamp", "_now_us": "bigint",
-        "_m0_us": "bigint", "_m1_us": "bigint", "_mend_us": "bigint", "_deposit_c": "bigint",
-        "_water_bill_c": "bigint",
-        **{f"_m_{c}": "bigint" for c in ("rent_paid", "water_paid", "garbage_paid", "deposit_paid",
-                                         "penalties_paid", "penalties", "water_bill")},
-        **{f"_{k}_c": "bigint" for k in EARMARK_ORDER},
-    }
-
-    def shaped(df: DataFrame, kind: int, cols: dict[str, Column]) -> DataFrame:
-        sel = [F.lit(kind).alias("_kind")]
-        for name, typ in [("tenant_id", "string"), ("period", "date"), *nulls.items()]:
-            sel.append((cols[name] if name in cols else F.lit(None)).cast(typ).alias(name))
-        return df.select(*sel)
-
-    t = tenants
-    if buildings is not None:
-        t = t.join(building_rates(buildings), "building_name", "left")
-    else:
-        t = t.withColumn("rate", F.lit(None).cast("decimal(9,4)"))
-    tenant_rows = shaped(t, 0, {"tenant_id": F.col("id"), "_rent_c": _cents("monthly_rent"),
-                                "_garbage_c": _cents("garbage_bill"), "_entry_us": _wall_us(F.col("entry_date")),
-                                "_rate_e4": (F.col("rate") * 10_000).cast("bigint")})
-    month_rows = shaped(monthly, 1, {"tenant_id": F.col("tenant_id"), "period": F.col("period"),
-                                     **{f"_m_{c}": _cents(c) for c in ("rent_paid", "water_paid", "garbage_paid",
-                                                                       "deposit_paid", "penalties_paid",
-                                                                       "penalties", "water_bill")}})
-    pay_rows = shaped(pay, 2, {"tenant_id": F.col("tenant_id"), "period": F.col("period"), "id": F.col("id"),
-                               "seq": F.col("seq"), "processed_at": F.col("processed_at"),
-                               "_now_us": _wall_us(local_wall_clock("processed_at")),
-                               "_m0_us": _wall_us(F.col("period").cast("timestamp_ntz")),
-                               "_m1_us": _wall_us(F.add_months(F.col("period"), 1).cast("timestamp_ntz")),
-                               "_mend_us": _wall_us(F.last_day(F.col("period")).cast("timestamp_ntz")),
-                               "_deposit_c": _cents("deposit"), "_water_bill_c": _cents("water_bill"),
-                               **{f"_{k}_c": _cents(k) for k in EARMARK_ORDER}})
-    return tenant_rows.unionByName(month_rows).unionByName(pay_rows).withColumn(
-        "_major", F.when(F.col("_kind") == 0, F.lit(0)).otherwise(F.lit(1)))
+def _allocate_columns(flat: bool):
+    """Allocation of sorted payments, a whole column at a time.
+
+    The first payment of every tenant and month in an Arrow batch is allocated at once,
+    then every second one, and so on, because a payment depends on those before it.
+    Charges stand in the order in which pooled money reaches them, so what the pool
+    gives to each follows from running totals.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    earmarks = [f"_{k}_c" for k in POOL_PRIORITY]
+    stored = [f"_m_{PAID_COLUMNS[k]}" for k in POOL_PRIORITY]
+
+    def run(batches):
+        last: tuple | None = None  # tenant, month and id of the last payment seen
+        state = None  # what the last month had been paid, its penalty and its water bill
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = list(zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("tenant_id", "period", "id")), strict=True))
+            before = [last, *keys[:-1]]
+            fresh = np.array([k[2] is None or k != p for k, p in zip(keys, before, strict=True)])
+            starts = np.array([p is None or k[:2] != p[:2] for k, p in zip(keys, before, strict=True)])
+            last = keys[-1]
+
+            def numbers(name, missing=0, batch=batch):
+                return batch.column(batch.schema.get_field_index(name)).fill_null(missing).to_numpy(zero_copy_only=False)
+
+            # One row of state per month in the batch; a month begun in the last batch goes on from there.
+            month = np.cumsum(starts) - (1 if starts[0] else 0)
+            opening = np.flatnonzero(starts)
+            paid = np.stack([numbers(c) for c in stored], axis=1)[opening]
+            penalties, water = numbers("_m_penalties")[opening], numbers("_m_water_bill")[opening]
+            if not starts[0]:
+                paid, penalties, water = (np.concatenate([old, now]) for old, now in zip(state, (paid, penalties, water), strict=True))
+            turn = np.cumsum(fresh)
+            firsts = np.zeros(len(paid), dtype=np.int64)
+            firsts[month[opening]] = turn[opening] - fresh[opening]
+            turn = turn - firsts[month] - 1
+
+            rent, own_garbage, new_water = numbers("_terms_rent"), numbers("_terms_garbage"), numbers("_water_bill_c")
+            garbage = np.where(own_garbage == 0, DEFAULT_GARBAGE_FEE * 100, own_garbage) if not flat else np.full(len(rent), DEFAULT_GARBAGE_FEE * 100)
+            earmarked = np.stack([numbers(c) for c in earmarks], axis=1)
+            known = numbers("_known", False).astype(bool)
+            rate, entry = numbers("_rate_e4"), numbers("_entry_us", -(1 << 62))
+            times = [numbers(c) for c in ("_m0_us", "_m1_us", "_mend_us", "_now_us")]
+            given = np.zeros_like(earmarked)
+            balance, advance, bill, penalty = (np.zeros(len(rent), dtype=np.int64) for _ in range(4))
+            order = np.flatnonzero(fresh & known)
+            order = order[np.argsort(turn[order], kind="stable")]
+            for rows in np.split(order, np.flatnonzero(np.diff(turn[order])) + 1) if len(order) else []:
+                at = month[rows]
+                water[at] = np.where(new_water[rows] > 0, new_water[rows], water[at])
+                if not flat:
+                    late = late_penalty_cents(rent[rows], paid[at, POOL_PRIORITY.index("rent")], rate[rows], entry[rows], *(t[rows] for t in times))
+                    penalty[rows] = np.where(penalties[at] > 0, penalties[at], late)
+                charges = np.stack([{"rent": rent[rows], "water": water[at], "garbage": garbage[rows], "penalty": penalty[rows]}[k]
+                                    for k in POOL_PRIORITY], axis=1)
+                unpaid = charges - paid[at] if flat else np.maximum(charges - paid[at], 0)
+                direct = np.minimum(earmarked[rows], unpaid)
+                pool = (earmarked[rows] - direct).sum(axis=1)
+                reached = np.minimum(np.cumsum(np.maximum(unpaid - direct, 0), axis=1), pool[:, None])
+                given[rows] = direct + np.diff(reached, axis=1, prepend=0)
+                paid[at] += given[rows]
+                penalties[at] = np.maximum(penalties[at], penalty[rows])
+                balance[rows] = np.maximum(charges.sum(axis=1) - paid[at].sum(axis=1), 0)
+                advance[rows], bill[rows] = pool - reached[:, -1], water[at]
+            state = (paid[-1:], penalties[-1:], water[-1:])
+
+            columns = {f"{k}_alloc": given[:, POOL_PRIORITY.index(k)] for k in POOL_PRIORITY}
+            columns |= {"balance_due": balance, "advance": advance, "water_bill": bill, "penalty_charge": penalty}
+            columns = {k: pa.array(v, mask=~known) for k, v in columns.items()}
+            columns["deposit"] = pa.array(numbers("_deposit_c"))
+            columns["error_code"] = pa.array(np.full(len(known), "UNKNOWN_TENANT", dtype=object), pa.string(), mask=known)
+            out = [columns[c] if c in columns else batch.column(batch.schema.get_field_index(c)) for c in _ALLOCATED]
+            yield pa.RecordBatch.from_arrays(out, names=_ALLOCATED).filter(pa.array(fresh))
+
+    return run
 
 
 def allocate_rent_payments(payments: DataFrame, tenants: DataFrame, monthly: DataFrame,
@@ -327,17 +264,29 @@ def allocate_rent_payments(payments: DataFrame, tenants: DataFrame, monthly: Dat
     ``flat=True`` applies the older policy: garbage fixed at 150, no penalty, remaining
     charges not clamped at zero and no advance kept.
 
-    Redelivered payments (equal rows with the same id) sort next to each other and the
-    fold skips the copies, so the payments are shuffled once, by tenant.
+    Only months with payments take part: each payment gets its tenant's terms and its
+    month's stored figures by join, and the payments of a month then meet in ``seq``
+    order. Redelivered payments sort next to each other and count once.
     """
-    stream = _waterfall_stream(payments, tenants, monthly, None if flat else buildings)
-    folded = ordered_fold(stream, ["tenant_id"], ["_major", "period", "_kind", "seq", "id"],
-                          lambda: _waterfall_folder(flat), _FOLD_OUT, _FOLD_COLS,
-                          copies_on=["tenant_id", "_kind", "period", "id"])
-    return folded.select("id", "tenant_id", "period", *[_money(c).alias(c) for c in _MONEY_OUT[:4]],
-                         _money("balance_due").alias("balance_due"), _money("advance").alias("advance"),
-                         _money("water_bill").alias("water_bill"), _money("penalty_charge").alias("penalty_charge"),
-                         _money("deposit").alias("deposit"), "seq", "error_code", "processed_at")
+    t = tenants.dropDuplicates(["id"])
+    t = (t.withColumn("rate", F.lit(None).cast("decimal(9,4)")) if flat
+         else t.join(building_rates(buildings), "building_name", "left"))
+    terms = t.select(F.col("id").alias("tenant_id"), F.lit(True).alias("_known"), _cents("monthly_rent").alias("_terms_rent"),
+                     _cents("garbage_bill").alias("_terms_garbage"), _wall_us(F.col("entry_date")).alias("_entry_us"),
+                     (F.col("rate") * 10_000).cast("bigint").alias("_rate_e4"))
+    figures = monthly.dropDuplicates(["tenant_id", "period"]).select(
+        "tenant_id", "period", *[_cents(c).alias(f"_m_{c}") for c in (*PAID_COLUMNS.values(), "penalties", "water_bill")])
+    rows = payments.select(
+        "id", "tenant_id", "period", "seq", "processed_at", _wall_us(local_wall_clock("processed_at")).alias("_now_us"),
+        _wall_us(F.col("period").cast("timestamp_ntz")).alias("_m0_us"),
+        _wall_us(F.add_months(F.col("period"), 1).cast("timestamp_ntz")).alias("_m1_us"),
+        _wall_us(F.last_day(F.col("period")).cast("timestamp_ntz")).alias("_mend_us"),
+        _cents("deposit").alias("_deposit_c"), _cents("water_bill").alias("_water_bill_c"),
+        *[_cents(k).alias(f"_{k}_c") for k in POOL_PRIORITY])
+    ordered = (rows.join(terms, "tenant_id", "left").join(figures, ["tenant_id", "period"], "left")
+               .repartition("tenant_id", "period").sortWithinPartitions("tenant_id", "period", "seq", "id"))
+    allocated = ordered.mapInArrow(_allocate_columns(flat), _ALLOCATED_SCHEMA)
+    return allocated.select("id", "tenant_id", "period", *[_money(c).alias(c) for c in _MONEY_OUT], "seq", "error_code", "processed_at")
 
 
 def payment_transactions(payments: DataFrame, allocations: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_key, day_text_range, local_wall_clock, parse_date
 from tillbook.functions.money import MONEY, SUM_MONEY, open_balance, sum_money
 from tillbook.functions.text import utrim
-from tillbook.operators.fold import none_if_nan, ordered_fold
+from tillbook.operators.fold import ordered_fold
 from tillbook.operators.ranking import global_rank
 
 # Order of statuses in the debt worklist; any other value comes last.
@@ -224,8 +224,6 @@ def edit_debts(debts: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
 
 _SETTLE_OUT = ("debt_id string, seq bigint, kind string, outcome string, status_after string, "
                "settled_after_c bigint, posted_c bigint, actor_id string, processed_at timestamp")
-_SETTLE_COLS = ["debt_id", "seq", "kind", "outcome", "status_after", "settled_after_c",
-                "posted_c", "actor_id", "processed_at"]
 
 
 def _cents(c: str) -> Column:
@@ -250,12 +248,12 @@ def _settle_folder():
     def step(row: dict) -> list[dict]:
         key = row["debt_id"]
         if row["_is_state"]:
-            state.update(key=key, known=True, amount=_int(row["_amount_c"]),
-                         settled=_int(row["_settled_c"]) or 0, status=row["_status"], last_seq=None)
+            state.update(key=key, known=True, amount=row["_amount_c"],
+                         settled=row["_settled_c"] or 0, status=row["_status"], last_seq=None)
             return []
         if state["key"] != key:
             state.update(key=key, known=False, amount=None, settled=0, status=None, last_seq=None)
-        seq = _int(row["seq"])
+        seq = row["seq"]
         if seq is not None and seq == state["last_seq"]:
             return []
         state["last_seq"] = seq
@@ -273,7 +271,7 @@ def _settle_folder():
             elif status == "defaulted":
                 code = "DEFAULTED"
             elif kind == "settle":
-                a = _int(row["_ev_amount_c"])
+                a = row["_ev_amount_c"]
                 if a is None or a <= 0:
                     code = "INVALID_AMOUNT"
                 elif amount is not None and a > amount - settled:
@@ -303,11 +301,6 @@ def _settle_folder():
     return step
 
 
-def _int(v) -> int | None:
-    v = none_if_nan(v)
-    return None if v is None else int(v)
-
-
 def settle_debts(debts: DataFrame, events: DataFrame) -> DataFrame:
     """Apply payment and default-toggle events per debt in ``seq`` order.
 
@@ -331,7 +324,7 @@ def settle_debts(debts: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(True).alias("_is_state"), _cents("amount").alias("_amount_c"),
         _cents("amount_settled").alias("_settled_c"), F.col("status").alias("_status"))
     stream = ev.unionByName(st).withColumn("_ord", F.when(F.col("_is_state"), F.lit(0)).otherwise(1))
-    folded = ordered_fold(stream, ["debt_id"], ["_ord", "seq"], _settle_folder, _SETTLE_OUT, _SETTLE_COLS,
+    folded = ordered_fold(stream, ["debt_id"], ["_ord", "seq"], _settle_folder, _SETTLE_OUT,
                           copies_on=["debt_id", "_is_state", "seq"])
     return folded.select(
         "debt_id", "seq", "kind", "outcome", "status_after",

@@ -18,12 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  make_folder: Callable[[], Callable[[dict], list[dict]]],
-                 out_schema: str, out_columns: Sequence[str],
+                 out_schema: str,
                  copies_on: Sequence[str] | None = None) -> DataFrame:
     """Fold rows of each key in ``order``; ``make_folder()`` returns a per-partition step.
 
@@ -34,35 +35,26 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the step function runs, so even a very large run of copies costs little (the step
     still skips a copy that straddles two batches).
     """
-    out_columns = list(out_columns)
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    schema = to_arrow_schema(StructType.fromDDL(out_schema))
     copy_cols = list(copies_on) if copies_on else None
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make_folder()
-        for pdf in batches:
+        for batch in batches:
             if copy_cols:
-                pdf = pdf.drop_duplicates(subset=copy_cols, keep="first")
+                # Arrow types keep large integers exact.
+                repeated = batch.select(copy_cols).to_pandas(types_mapper=pd.ArrowDtype).duplicated()
+                batch = batch.filter(pa.array(~repeated.to_numpy()))
+            names = batch.schema.names
             out: list[dict] = []
-            names = list(pdf.columns)
-            # Column-wise conversion to Python values is much cheaper than a per-row
-            # DataFrame to dict conversion.
-            for values in zip(*(pdf[c].tolist() for c in names)):
-                out.extend(step(dict(zip(names, values))))
+            for values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                out.extend(step(dict(zip(names, values, strict=True))))
             if out:
-                yield pd.DataFrame.from_records(out, columns=out_columns)
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return (df.repartition(*keys)
             .sortWithinPartitions(*keys, *order)
-            .mapInPandas(run, out_schema))
-
-
-def none_if_nan(v):
-    """pandas turns nulls of numeric columns into NaN; map them back to None."""
-    if v is None:
-        return None
-    try:
-        if v != v:
-            return None
-    except TypeError:
-        return v
-    return v
+            .mapInArrow(run, out_schema))

@@ -44,7 +44,7 @@ def scale_conf(input_bytes: int, executor_cores_total: int, target_partition_byt
     partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(min(partitions, 200_000)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 4),
