@@ -337,6 +337,40 @@ def upsert_monthly_payments(monthly: DataFrame, allocations: DataFrame) -> DataF
         .cast(MONEY).alias("water_bill"))
 
 
+def complete_rollup(monthly: DataFrame, merged: DataFrame, changed_at: str | dt.datetime) -> DataFrame:
+    """Merged months with the ``id`` and ``last_updated`` of the stored table.
+
+    A new month gets an id derived from tenant and period, and ``changed_at``; so does
+    the time of a month whose figures changed.
+    """
+    now = to_instant_lit(changed_at)
+    old = monthly.dropDuplicates(["tenant_id", "period"]).select(
+        "id", "tenant_id", "period", F.struct(*_ROLLUP_MONEY).alias("_old"), "last_updated")
+    j = merged.join(old, ["tenant_id", "period"], "left")
+    same = F.lit(True)
+    for c in _ROLLUP_MONEY:
+        same = same & (F.col(c) == F.coalesce(F.col(f"_old.{c}"), F.lit(0)))
+    return j.select(
+        F.coalesce("id", F.sha2(F.concat_ws("|", "tenant_id", F.col("period").cast("string")), 256)).alias("id"),
+        "tenant_id", "period", *_ROLLUP_MONEY,
+        F.when(F.col("id").isNotNull() & same, F.col("last_updated")).otherwise(now).alias("last_updated"))
+
+
+def open_month(tenants: DataFrame, monthly: DataFrame, period: str | dt.date, opened_at: str | dt.datetime) -> DataFrame:
+    """The rollup with a row for every active tenant in ``period``; a new row owes the month's charges."""
+    p = F.lit(parse_date(period))
+    stored = monthly.where(F.col("period") == p).select(F.col("tenant_id").alias("id"))
+    z = F.lit(0).cast(MONEY)
+    water = F.coalesce("water_bill", F.lit(0))
+    garbage = F.when(F.coalesce("garbage_bill", F.lit(0)) == 0, F.lit(DEFAULT_GARBAGE_FEE)).otherwise(F.col("garbage_bill"))
+    values = {c: z for c in _ROLLUP_MONEY} | {
+        "balance_due": (F.coalesce("monthly_rent", F.lit(0)) + water + garbage).cast(MONEY), "water_bill": water.cast(MONEY)}
+    new = (tenants.where(F.col("status") == "active").dropDuplicates(["id"]).join(stored, "id", "left_anti").select(
+        F.sha2(F.concat_ws("|", "id", p.cast("string")), 256).alias("id"), F.col("id").alias("tenant_id"), p.alias("period"),
+        *[v.alias(c) for c, v in values.items()], to_instant_lit(opened_at).alias("last_updated")))
+    return monthly.select(new.columns).unionByName(new)
+
+
 def accumulate_credit(tenants: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each tenant's credit plus the positive advances of its applied payments."""
     added = (allocations.where(F.col("error_code").isNull() & (F.col("advance") > 0))
@@ -372,8 +406,10 @@ def settle_from_credit(requests: DataFrame, tenants: DataFrame, monthly: DataFra
     owed = F.col("_or") + F.col("_og") + F.col("_ow")
     w = Window.partitionBy("tenant_id").orderBy("seq", "period").rowsBetween(Window.unboundedPreceding, 0)
     j = j.withColumn("_owed", owed).withColumn("_cum", F.sum("_owed").over(w))
-    used_to_here = F.least(F.col("_c"), F.col("_cum"))
-    used_before = F.least(F.col("_c"), F.col("_cum") - F.col("_owed"))
+    # A negative credit stays as it is: nothing of it can be spent.
+    spendable = F.greatest(F.col("_c"), F.lit(0))
+    used_to_here = F.least(spendable, F.col("_cum"))
+    used_before = F.least(spendable, F.col("_cum") - F.col("_owed"))
     credit_before = F.col("_c") - used_before
     err = (F.when(credit_before <= 0, F.lit("NO_CREDIT")).when(F.col("_owed") <= 0, F.lit("NOTHING_OWED")))
     s = F.when(err.isNull(), used_to_here - used_before).otherwise(F.lit(0))
@@ -480,7 +516,7 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
     """The tables a credit settlement writes.
 
     * ``monthly_payments``: paid columns raised by the applied amounts and the balance
-      lowered by them; a missing month is created with zeros and water bill 0.
+      lowered by them; a missing month is created with water bill 0 and what is still owed.
     * ``tenants``: credit lowered to what is left.
     * ``transactions``: one ``credit_settlement`` row per accepted request, with an id
       derived from the tenant and period so a replay writes the same row.
@@ -489,7 +525,8 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
     spent = F.col("rent_applied") + F.col("garbage_applied") + F.col("water_applied")
     now = to_instant_lit(processed_at)
     per = ok.groupBy("tenant_id", "period").agg(
-        F.sum("rent_applied").alias("_r"), F.sum("garbage_applied").alias("_g"), F.sum("water_applied").alias("_w"))
+        F.sum("rent_applied").alias("_r"), F.sum("garbage_applied").alias("_g"), F.sum("water_applied").alias("_w"),
+        F.min("balance_after").alias("_left"))
     j = monthly.join(per, ["tenant_id", "period"], "full")
     new_row = F.col("id").isNull()
     z = F.lit(0)
@@ -506,7 +543,8 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
         F.coalesce(F.col("deposit_paid"), z).cast(MONEY).alias("deposit_paid"),
         F.coalesce(F.col("penalties_paid"), z).cast(MONEY).alias("penalties_paid"),
         F.coalesce(F.col("penalties"), z).cast(MONEY).alias("penalties"),
-        F.greatest(F.coalesce(F.col("balance_due"), z) - applied, z).cast(MONEY).alias("balance_due"),
+        F.when(new_row, F.col("_left")).otherwise(F.greatest(F.coalesce(F.col("balance_due"), z) - applied, z))
+        .cast(MONEY).alias("balance_due"),
         F.coalesce(F.col("advance_balance"), z).cast(MONEY).alias("advance_balance"),
         F.when(new_row, z).otherwise(F.col("water_bill")).cast(MONEY).alias("water_bill"),
         F.when(F.col("_r").isNotNull(), now).otherwise(F.col("last_updated")).alias("last_updated"))

@@ -108,11 +108,11 @@ def _daily_sides(entries: DataFrame, kinds: Sequence[tuple[str, str]]) -> DataFr
 
 def daily_cashflow(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
                    days: int = 30) -> DataFrame:
-    """Income and expenses per active day over the ``days`` days ending at ``as_of``."""
+    """Income and expenses per active day over the ``days`` days ending at ``as_of``, oldest first."""
     end = parse_date(as_of)
     start = end - dt.timedelta(days=days - 1)
     entries = ledger_entries(income=income, expenses=expenses, start=start, end=end).where(_in_range(start, end))
-    return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
+    return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")]).orderBy("date_key")
 
 
 def daily_open_debt(debts: DataFrame, as_of: str | dt.date, days: int = 30) -> DataFrame:
@@ -143,10 +143,10 @@ def cashflow_with_debt(income: DataFrame, expenses: DataFrame, debts: DataFrame,
 
 def recent_trend(income: DataFrame, expenses: DataFrame, as_of: str | dt.date,
                  days_back: int = 6) -> DataFrame:
-    """Daily income and expenses from ``as_of - days_back`` onward, future days included."""
+    """Daily income and expenses from ``as_of - days_back`` onward, future days included, newest first."""
     start = parse_date(as_of) - dt.timedelta(days=days_back)
     entries = ledger_entries(income=income, expenses=expenses, start=start).where(F.col("date_key") >= F.lit(start))
-    return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")])
+    return _daily_sides(entries, [("income", "income"), ("expenses", "expenses")]).orderBy(F.desc("date_key"))
 
 
 # --------------------------------------------------------------------------- per period

@@ -30,8 +30,8 @@ def nested_record(parts: dict[str, DataFrame]) -> DataFrame:
     """One row with one array column per section, built by a single global aggregate.
 
     Sections are tagged into one union, each carrying only its own column, so the record
-    is assembled without joining one-row tables. Sections must be bounded (top-k lists,
-    per-period figures, per-category totals).
+    is assembled without joining one-row tables. Each array is sorted by its entries' fields
+    from the first on. The record must fit in one row.
     """
     structs = {name: F.struct(*df.columns) for name, df in parts.items()}
     typed = {name: parts[name].select(structs[name].alias("s")).schema["s"].dataType for name in parts}
@@ -42,7 +42,7 @@ def nested_record(parts: dict[str, DataFrame]) -> DataFrame:
             cols.append((structs[name] if other == name else F.lit(None).cast(typed[other])).alias(other))
         t = df.select(*cols)
         tagged = t if tagged is None else tagged.unionByName(t)
-    return tagged.agg(*[F.collect_list(F.col(name)).alias(name) for name in parts])
+    return tagged.agg(*[F.sort_array(F.collect_list(F.col(name))).alias(name) for name in parts])
 
 
 # --------------------------------------------------------------------------- bundles
@@ -85,15 +85,13 @@ def financial_report(income: DataFrame, expenses: DataFrame, debt_table: DataFra
 
 
 def business_context(income: DataFrame, expenses: DataFrame, contributions: DataFrame, debt_table: DataFrame,
-                     booking_table: DataFrame, items: DataFrame, rentals: DataFrame, as_of: str | dt.date,
-                     list_size: int = 25) -> DataFrame:
+                     booking_table: DataFrame, items: DataFrame, rentals: DataFrame, as_of: str | dt.date) -> DataFrame:
     """One nested snapshot record of the business at ``as_of`` for an assistant.
 
-    Price lists carry their first ``list_size`` entries: the record is a bounded context,
-    not a catalogue export.
+    Price lists are complete and in rank order, so the record grows with the catalogue.
     """
-    games = catalogue.game_price_list(items, k=list_size)
-    services = catalogue.service_price_list(items, k=list_size)
+    games = catalogue.game_price_list(items)
+    services = catalogue.service_price_list(items)
     contrib = contributions.groupBy("type", "status").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n"))
     return nested_record({
@@ -106,16 +104,16 @@ def business_context(income: DataFrame, expenses: DataFrame, contributions: Data
         "contributions": contrib,
         "debt_portfolio": debts.debt_portfolio(debt_table),
         "inventory": catalogue.inventory_counts(rentals),
-        "games": games,
-        "services": services,
+        "games": games.select("rank", *[c for c in games.columns if c != "rank"]),
+        "services": services.select("rank", *[c for c in services.columns if c != "rank"]),
     }).withColumn("as_of", F.lit(parse_date(as_of)))
 
 
 def _kes(c) -> F.Column:
     """Signed currency text: ``KES 1,234.50`` or ``-KES 1,234.50``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.concat(F.when(col < 0, F.lit("-")).otherwise(F.lit("")), F.lit("KES "),
-                    F.format_number(F.abs(col), 2))
+    return F.coalesce(F.concat(F.when(col < 0, F.lit("-")).otherwise(F.lit("")), F.lit("KES "),
+                               F.format_number(F.abs(col), 2)), F.lit("no amount"))
 
 
 def _list_or(arr: F.Column, fn, empty: str) -> F.Column:
@@ -137,13 +135,13 @@ def business_briefing(context: DataFrame) -> DataFrame:
     trend = _list_or(F.col("trend"), lambda r: F.concat(F.date_format(r["date_key"], "d MMM"), F.lit(" in "),
                                                         _kes(r["income"]), F.lit(" out "), _kes(r["expenses"])),
                      "no data")
-    upcoming = _list_or(F.col("upcoming_bookings"), lambda r: F.concat(r["title"], F.lit(" for "),
-                                                                      r["customer_name"], F.lit(" on "),
+    upcoming = _list_or(F.col("upcoming_bookings"), lambda r: F.concat(F.coalesce(r["title"], F.lit("?")), F.lit(" for "),
+                                                                      F.coalesce(r["customer_name"], F.lit("?")), F.lit(" on "),
                                                                       F.coalesce(r["pick_date"].cast("string"),
                                                                                  F.lit("no date"))), "none")
-    games = _list_or(F.col("games"), lambda r: F.concat(r["name"], F.lit(" "), _kes(r["price_per_hour"]),
+    games = _list_or(F.col("games"), lambda r: F.concat(F.coalesce(r["name"], F.lit("?")), F.lit(" "), _kes(r["price_per_hour"]),
                                                         F.lit("/h")), "none")
-    services = _list_or(F.col("services"), lambda r: F.concat(r["name"], F.lit(" "), _kes(r["price"])), "none")
+    services = _list_or(F.col("services"), lambda r: F.concat(F.coalesce(r["name"], F.lit("?")), F.lit(" "), _kes(r["price"])), "none")
     contrib = _list_or(F.col("contributions"), lambda r: F.concat(F.coalesce(r["type"], F.lit("?")), F.lit("/"),
                                                                  F.coalesce(r["status"], F.lit("?")), F.lit(" "),
                                                                  _kes(r["total"])), "none")
@@ -180,13 +178,18 @@ def month_end_close(tenants: DataFrame, payments: DataFrame, monthly: DataFrame,
                     as_of: str | dt.datetime) -> dict[str, DataFrame]:
     """Month-end run: accrue penalties, rebuild the rent roll, count arrears, queue receipts.
 
-    The accrual's new rollup feeds the rent roll, the arrears count and the receipts, so
+    Payments of tenants whose month has no stored row yet are merged first, and every
+    other active tenant without a row gets one that owes the month's charges, so nobody
+    is taken for paid up. The accrual's new rollup feeds the rent roll, the arrears count and the receipts, so
     all outputs describe the same state.
     """
     t = parse_datetime(as_of)
     period = t.date().replace(day=1)
-    accrual = billing.accrue_penalties(tenants, monthly, buildings, t)
-    new_monthly = billing.apply_accrual(monthly, accrual, t)
+    due = payments.where(F.col("period") == F.lit(period)).join(monthly.select("tenant_id", "period"), ["tenant_id", "period"], "left_anti")
+    merged = billing.upsert_monthly_payments(monthly, billing.allocate_rent_payments(due, tenants, monthly, buildings))
+    merged = billing.open_month(tenants, billing.complete_rollup(monthly, merged, t), period, t)
+    accrual = billing.accrue_penalties(tenants, merged, buildings, t)
+    new_monthly = billing.apply_accrual(merged, accrual, t)
     return {
         "accrual": accrual,
         "accrual_counts": billing.accrual_counts(accrual),

@@ -15,13 +15,19 @@ from tillbook.operators import billing, changes, debts, ledger, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.records import ingest_records
-from tillbook.sources.tables import read_current, write_version
+from tillbook.sources.tables import materialize, read_current, write_version
 
 
 def _t(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
+def _current(spark, root, out_root, *names):
+    """Published versions of the tables, or the stored ones where nothing was published yet."""
+    published = [read_current(spark, out_root, n) for n in names]
+    return [read_table(spark, root, n) if df is None else df for n, df in zip(names, published, strict=True)]
+
+
 def append_new(df: DataFrame, out_root: str, name: str, key: list[str] | None = None) -> int:
     """Append the rows of ``df`` whose key is not yet in table ``name``; return how many."""
     key = key or ["id"]
@@ -64,40 +70,41 @@ def run_settlement(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
                                         "debt_event_rejects", ["debt_id", "seq"])}
 
 
-def run_allocation(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
-    """Allocate rent payments and write transactions, rollup, credit and quarantine.
+def run_allocation(spark: SparkSession, tables_dir: str, out_root: str, processed_at: str | None = None) -> dict:
+    """Allocate rent payments and write transactions, rollup, tenants' credit and quarantine.
 
-    The rollup merges only allocations whose payment id is not yet recorded as merged,
-    so a replay adds nothing twice.
+    Starts from the published rollup and tenants and takes only payments that are not
+    recorded as merged yet, so a replay adds nothing twice. ``processed_at`` stamps the
+    changed months; by default it is the latest payment's processing time.
     """
-    p, t, m, b = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments", "buildings")
-    alloc = billing.allocate_rent_payments(p, t, m, b)
-    merged_path = f"{out_root.rstrip('/')}/merged_payments"
-    base = read_current(spark, out_root, "monthly_payments")
-    base = m if base is None else base
+    p, b = _t(spark, tables_dir, "rent_payments", "buildings")
+    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
     try:
-        done = spark.read.parquet(merged_path).select("id")
-        fresh = alloc.join(done, "id", "left_anti")
+        done = spark.read.parquet(f"{out_root.rstrip('/')}/merged_payments").select("id")
+        p = p.join(done, "id", "left_anti")
     except Exception as exc:  # nothing merged yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        fresh = alloc
-    rollup = billing.upsert_monthly_payments(base, fresh)
-    out = {
+    stamp = processed_at or p.agg(F.date_format(F.max("processed_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0] or "1970-01-01T00:00:00"
+    alloc = materialize(billing.allocate_rent_payments(p, t, m, b), "allocations")
+    rollup = billing.complete_rollup(m, billing.upsert_monthly_payments(m, alloc), stamp)
+    credit = billing.accumulate_credit(t, alloc).where(F.col("added") > 0).select(F.col("tenant_id").alias("id"), "credit_after")
+    credited = t.join(credit.dropDuplicates(["id"]), "id", "left").withColumn(
+        "tenant_credit", F.coalesce("credit_after", "tenant_credit")).select(t.columns)
+    return {
         "transactions_added": append_new(billing.payment_transactions(p, alloc), out_root, "transactions"),
         "quarantined": append_new(alloc.where(F.col("error_code").isNotNull()).select(*billing.ALLOCATION_COLUMNS),
                                   out_root, "payment_rejects"),
         "monthly_payments": write_version(rollup, out_root, "monthly_payments"),
-        "credit": write_version(billing.accumulate_credit(t, alloc), out_root, "tenant_credit"),
+        "credit": write_version(credited, out_root, "tenants"),
+        "merged_added": append_new(alloc.where(F.col("error_code").isNull()).select("id"), out_root, "merged_payments"),
     }
-    out["merged_added"] = append_new(fresh.where(F.col("error_code").isNull()).select("id"), out_root,
-                                     "merged_payments")
-    return out
 
 
 def run_accrual(spark: SparkSession, tables_dir: str, out_root: str, as_of: str) -> dict:
     """Daily accrual: raise stored penalties, insert missing months, report the counts."""
-    t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
+    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
+    (b,) = _t(spark, tables_dir, "buildings")
     acc = billing.accrue_penalties(t, m, b, as_of)
     counts = billing.accrual_counts(acc).first()
     return {"monthly_payments": write_version(billing.apply_accrual(m, acc, as_of), out_root, "monthly_payments"),
@@ -107,7 +114,7 @@ def run_accrual(spark: SparkSession, tables_dir: str, out_root: str, as_of: str)
 def run_credit_settlement(spark: SparkSession, tables_dir: str, out_root: str, requests: DataFrame,
                           processed_at: str) -> dict:
     """Spend tenant credit on a billing month and write rollup, tenants and transactions."""
-    t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
+    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
     res = billing.settle_from_credit(requests, t, m)
     outs = billing.credit_settlement_outputs(res, t, m, processed_at)
     return {"monthly_payments": write_version(outs["monthly_payments"], out_root, "monthly_payments"),
