@@ -167,15 +167,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     no removal; rows with the same id never affect each other. Other columns of the
     input are not read; an empty input gives an empty result.
     """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(F.col(id_column).cast("long"), text_column).alias("key"),
-                       F.col(text_column).alias("text"), *([F.struct("*").alias("row")] if keep_row else []))
+                       F.col(text_column).alias("text"), *([F.struct(*others).alias("others")] if keep_row else []))
     same = Window.partitionBy("hash")
+    # Both passes below join the same columns of ``rows``, so their texts are shuffled once.
     anchors = rows.where("id is not null").mapInArrow(_anchors(length), SPANS)
     shared = anchors.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where(
         "known or least < most")
-    marked = rows.join(_by_row(shared), "key").select("id", "key", "text", "lows", "highs")
+    marked = rows.join(_by_row(shared), "key").select("id", "key", "text", "lows", "highs", *rows.columns[3:])
     windows = marked.mapInArrow(_windows(length), SPANS)
     earlier = windows.withColumn("least", F.min("id").over(same)).where("known or id > least")
-    cut = rows.join(_by_row(earlier), "key", "left").select("id", "text", "lows", "highs", *rows.columns[3:])
+    whole = F.struct(*[F.col("text").alias(c) if c == text_column else F.col(f"others.`{c}`") for c in docs.columns]).alias("row")
+    cut = rows.join(_by_row(earlier), "key", "left").select("id", "text", "lows", "highs", *([whole] if keep_row else []))
     schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string")
     return cut.mapInArrow(_cutter(length), StructType(schema.fields + cut.schema.fields[4:]))
