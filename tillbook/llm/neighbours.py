@@ -24,7 +24,7 @@ from tillbook.llm.vectors import usable
 TABLES = 2
 FUNCTIONS = 6  # directions of a table
 SLOT = 2.5  # slot width, for vectors scaled to length 1
-COVERAGE = 0.75  # chance per table that the visited buckets hold a neighbour
+COVERAGE = 0.85  # chance per table that the visited buckets hold a neighbour
 SAMPLE = 1000  # vectors that tell how near neighbours are expected to be
 BLOCK = 4096  # vectors of a bucket ranked in one task at once
 
