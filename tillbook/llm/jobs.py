@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import chat_format, jaccard, languages, main_text, mixing, near_vectors, neighbours, packing, repeats
+from tillbook.llm import chat_format, jaccard, languages, main_text, mixing, near_vectors, neighbours, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of at most 16 MB of text."""
+    return sharding.shard_documents(_table(spark, tables_dir, "documents"), 16 << 20).withColumnRenamed("id", "doc_id")
