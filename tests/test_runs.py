@@ -81,3 +81,33 @@ def test_credit_settlement_writes(spark):
     new_t = {r.id: r.tenant_credit for r in read_current(spark, out, "tenants").collect()}
     for r in ok.collect():
         assert new_t[r.tenant_id] == r.credit_after
+
+
+def test_published_debts_take_only_new_events(spark):
+    """A second run over the published debts, with one more event, pays only that event."""
+    root, out = tempfile.mkdtemp(prefix="tillbook-debts-"), _out()
+    spark.sql("SELECT 'd' AS id, 'Ann' AS customer_name, '1' AS customer_phone, 100.00BD AS amount, 0.00BD AS amount_settled, 'PS Gaming' AS income_category, "
+              "'' AS description, 'Cash' AS payment_method, 'pending' AS status, 'u' AS recorded_by, '2025-01-01' AS date, CAST(NULL AS string) AS settled_at, "
+              "timestamp'2025-01-01' AS created_at").selectExpr("* EXCEPT (amount, amount_settled)", "cast(amount AS decimal(18,2)) AS amount",
+                                                                "cast(amount_settled AS decimal(18,2)) AS amount_settled").write.parquet(f"{root}/debts.parquet")
+
+    def arrive(seq, amount):
+        spark.sql(f"SELECT 'd' AS debt_id, {seq}L AS seq, 'settle' AS kind, cast({amount} AS decimal(18,2)) AS amount, 'u' AS actor_id, "
+                  "timestamp'2025-01-02' AS processed_at").write.mode("append").parquet(f"{root}/debt_events.parquet")
+
+    arrive(2**53 + 1, 30)
+    runs.run_settlement(spark, root, out)
+    arrive(2**53 + 2, 20)
+    for added in (1, 0):
+        assert runs.run_settlement(spark, root, out)["income_added"] == added
+        assert read_current(spark, out, "debts").first().amount_settled == 50
+
+
+def test_daily_books_book_every_entry_once(spark):
+    out = _out()
+    first = runs.run_daily_books(spark, sf_dir(), out)
+    again = runs.run_daily_books(spark, sf_dir(), out)
+    names = [n for n in first if n != "daily_books"]
+    assert sum(first[n] for n in names) == sum(read_table(spark, sf_dir(), n).count() for n in ("income", "expenses", "contributions"))
+    assert all(again[n] == 0 for n in names)
+    assert rows_of(spark.read.parquet(again["daily_books"])) == rows_of(spark.read.parquet(first["daily_books"]))

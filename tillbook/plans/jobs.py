@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
+from tillbook.operators import accounts, billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
+from tillbook.sources.tables import materialize
 
 AS_OF = "2025-06-18"
 AS_OF_TIME = "2025-06-18T12:00:00"
@@ -303,6 +304,44 @@ def tenant_arrears_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.tenant_arrears_counts(t, m)
 
 
+def tenant_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running statement of every tenant after merging all payments."""
+    p, t, m, b = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments", "buildings")
+    # Stored once: the rollup and the credit both read the allocations.
+    allocated = materialize(billing.allocate_rent_payments(p, t, m, b), "allocations")
+    return accounts.tenant_ledger(t, billing.upsert_monthly_payments(m, allocated), allocated)
+
+
+def building_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent collection per building and month after merging all payments."""
+    (t,) = _t(spark, tables_dir, "tenants")
+    return accounts.building_collections(t, tenant_ledger(spark, tables_dir))
+
+
+def rent_card_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rent cards against the rents that tenants pay."""
+    return accounts.rent_card_report(*_t(spark, tables_dir, "buildings", "building_unit_types", "units", "tenancies", "tenants"))
+
+
+# --------------------------------------------------------------------------- customers, staff and daily books
+
+
+def customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One account per customer over debts and bookings."""
+    return accounts.customer_accounts(*_t(spark, tables_dir, "debts", "movie_bookings"))
+
+
+def staff_cash_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each staff member should have in hand per day and payment method."""
+    return accounts.staff_cash_up(*_t(spark, tables_dir, "income", "expenses", "contributions", "app_users"))
+
+
+def daily_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked money per day, with double submissions and rejected entries counted apart."""
+    return accounts.daily_books({n: accounts.sort_entries(read_table(spark, tables_dir, n), n)
+                                 for n in ("income", "expenses", "contributions")})
+
+
 # --------------------------------------------------------------------------- portfolio
 
 

@@ -8,14 +8,14 @@ leaves every table as it was after the first run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import billing, changes, debts, ledger, validation
+from tillbook.operators import accounts, billing, changes, debts, ledger, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.records import ingest_records
-from tillbook.sources.tables import materialize, read_current, write_version
+from tillbook.sources.tables import applied_keys, materialize, read_current, write_version
 
 
 def _t(spark, root, *names):
@@ -39,12 +39,9 @@ def append_new(df: DataFrame, out_root: str, name: str, key: list[str] | None =
     except Exception as exc:  # first run: the table is not there yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    df = df.persist()
-    n = df.count()
-    if n:
-        df.write.mode("append").parquet(path)
-    df.unpersist()
-    return n
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return seen.get["n"]
 
 
 def publish_daily_earnings(spark: SparkSession, tables_dir: str, out_root: str) -> str:
@@ -59,48 +56,75 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_root: str, table: str)
     return ingest_records(validated, out_root, table)
 
 
+def _not_applied(events: DataFrame, out_root: str, table: str, key: list[str]) -> DataFrame:
+    """The events that the published version of ``table`` does not contain yet."""
+    done = applied_keys(events.sparkSession, out_root, table)
+    return events if done is None else events.join(done, key, "left_anti")
+
+
 def run_settlement(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
-    """Settle debt events: new debts version, income postings and rejects appended."""
-    d, ev = _t(spark, tables_dir, "debts", "debt_events")
-    outcomes = debts.settle_debts(d, ev)
+    """Settle debt events: new debts version, income postings and rejects appended.
+
+    Starts from the published debts and takes only events that they do not contain, so
+    neither a replay nor a run after a crash pays twice. Postings and rejects are appended
+    first, under ids derived from the event; the debts follow together with the event keys.
+    """
+    (d,) = _current(spark, tables_dir, out_root, "debts")
+    (ev,) = _t(spark, tables_dir, "debt_events")
+    key = ["debt_id", "seq"]
+    outcomes = materialize(debts.settle_debts(d, _not_applied(ev, out_root, "debts", key)), "settlement")
     outs = debts.settlement_outputs(d, outcomes)
-    return {"debts": write_version(outs["debts"], out_root, "debts"),
-            "income_added": append_new(outs["income"].drop("debt_id"), out_root, "income"),
-            "rejects_added": append_new(outs["rejects"].select(*debts.SETTLEMENT_COLUMNS), out_root,
-                                        "debt_event_rejects", ["debt_id", "seq"])}
+    added = {"income_added": append_new(outs["income"].drop("debt_id"), out_root, "income"),
+             "rejects_added": append_new(outs["rejects"].select(*debts.SETTLEMENT_COLUMNS), out_root, "debt_event_rejects", key)}
+    return {"debts": write_version(outs["debts"], out_root, "debts", applied=outcomes.select(*key)), **added}
 
 
 def run_allocation(spark: SparkSession, tables_dir: str, out_root: str, processed_at: str | None = None) -> dict:
     """Allocate rent payments and write transactions, rollup, tenants' credit and quarantine.
 
-    Starts from the published rollup and tenants and takes only payments that are not
-    recorded as merged yet, so a replay adds nothing twice. ``processed_at`` stamps the
-    changed months; by default it is the latest payment's processing time.
+    Starts from the published rollup and tenants and takes only payments that the rollup
+    does not contain, so a replay adds nothing twice. Each table is published together with
+    the ids of its payments; credit goes first, so that a run cut off before the rollup
+    allocates the same payments again and credits only those that are missing.
+    ``processed_at`` stamps the changed months; by default it is the latest payment's
+    processing time.
     """
     p, b = _t(spark, tables_dir, "rent_payments", "buildings")
     t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
-    try:
-        done = spark.read.parquet(f"{out_root.rstrip('/')}/merged_payments").select("id")
-        p = p.join(done, "id", "left_anti")
-    except Exception as exc:  # nothing merged yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    p = _not_applied(p, out_root, "monthly_payments", ["id"])
     stamp = processed_at or p.agg(F.date_format(F.max("processed_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0] or "1970-01-01T00:00:00"
     alloc = materialize(billing.allocate_rent_payments(p, t, m, b), "allocations")
+    merged = alloc.where(F.col("error_code").isNull()).select("id").distinct()
     rollup = billing.complete_rollup(m, billing.upsert_monthly_payments(m, alloc), stamp)
-    credit = billing.accumulate_credit(t, alloc).where(F.col("added") > 0).select(F.col("tenant_id").alias("id"), "credit_after")
+    to_credit = _not_applied(alloc, out_root, "tenants", ["id"])
+    credit = billing.accumulate_credit(t, to_credit).where(F.col("added") > 0).select(F.col("tenant_id").alias("id"), "credit_after")
     credited = t.join(credit.dropDuplicates(["id"]), "id", "left").withColumn(
         "tenant_credit", F.coalesce("credit_after", "tenant_credit")).select(t.columns)
     return {
         "transactions_added": append_new(billing.payment_transactions(p, alloc), out_root, "transactions"),
         "quarantined": append_new(alloc.where(F.col("error_code").isNotNull()).select(*billing.ALLOCATION_COLUMNS),
                                   out_root, "payment_rejects"),
-        "monthly_payments": write_version(rollup, out_root, "monthly_payments"),
-        "credit": write_version(credited, out_root, "tenants"),
-        "merged_added": append_new(alloc.where(F.col("error_code").isNull()).select("id"), out_root, "merged_payments"),
+        "merged_added": merged.count(),
+        "credit": write_version(credited, out_root, "tenants", applied=_not_applied(merged, out_root, "tenants", ["id"])),
+        "monthly_payments": write_version(rollup, out_root, "monthly_payments", applied=merged),
     }
 
 
+def run_daily_books(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
+    """Nightly booking: append booked, rejected and repeated entries, publish the daily result.
+
+    Per ledger, booked entries go to ``<ledger>_booked``, rejected ones with their code to
+    ``<ledger>_rejected`` and double submissions to ``<ledger>_repeats`` for review.
+    """
+    entries = {n: accounts.sort_entries(read_table(spark, tables_dir, n), n) for n in validation.LEDGER_RULES}
+    written = {}
+    for ledger, rows in entries.items():
+        for outcome, suffix in (("booked", "booked"), ("rejected", "rejected"), ("repeat", "repeats")):
+            name = f"{ledger}_{suffix}"
+            written[name] = append_new(rows.where(F.col("outcome") == outcome).drop("outcome"), out_root, name)
+    return {**written, "daily_books": write_version(accounts.daily_books(entries), out_root, "daily_books")}
+
+
 def run_accrual(spark: SparkSession, tables_dir: str, out_root: str, as_of: str) -> dict:
     """Daily accrual: raise stored penalties, insert missing months, report the counts."""
     t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")

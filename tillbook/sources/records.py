@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.sources.schemas import COLUMN_DEFAULTS
@@ -64,7 +64,7 @@ def ingest_records(validated: DataFrame, table_root: str, table: str) -> dict[st
     path = f"{table_root.rstrip('/')}/{table}"
     qpath = f"{path}__quarantine"
     accepted = validated.where(F.col("error_code").isNull()).dropDuplicates(["id"])
-    rejected = validated.where(F.col("error_code").isNotNull())
+    rejected = validated.where(F.col("error_code").isNotNull()).dropDuplicates(["id"])
     try:
         stored_ids = spark.read.parquet(path).select("id")
         accepted = accepted.join(stored_ids, "id", "left_anti")
@@ -77,15 +77,11 @@ def ingest_records(validated: DataFrame, table_root: str, table: str) -> dict[st
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    accepted = accepted.persist()
-    n_ok = accepted.count()
-    accepted.drop("error_code").write.mode("append").partitionBy("month_key").parquet(path)
-    accepted.unpersist()
-    rejected = rejected.persist()
-    n_bad = rejected.count()
-    rejected.write.mode("append").parquet(qpath)
-    rejected.unpersist()
-    return {"appended": n_ok, "quarantined": n_bad, "path": path}
+    n_ok, n_bad = Observation(), Observation()
+    count = F.count(F.lit(1)).alias("n")
+    accepted.drop("error_code").observe(n_ok, count).write.mode("append").partitionBy("month_key").parquet(path)
+    rejected.observe(n_bad, count).write.mode("append").parquet(qpath)
+    return {"appended": n_ok.get["n"], "quarantined": n_bad.get["n"], "path": path}
 
 
 def export_report(parts: dict[str, DataFrame], root: str, name: str, as_of: str | dt.date | None = None) -> str:

@@ -46,6 +46,11 @@ SCHEMAS: dict[str, str] = {
         "icon string, created_at timestamp, penalty_percentage decimal(9,4)"
     ),
     "units": _schema("id string, building_id string, unit_type string, is_occupied boolean"),
+    "building_unit_types": _schema(
+        "id string, building_id string, unit_type string, monthly_rent decimal(18,2), max_units int, "
+        "created_at timestamp"
+    ),
+    "tenancies": _schema("id string, tenant_id string, unit_id string"),
     "tenants": _schema(
         "id string, name string, mobile string, house_number string, building_name string, "
         "monthly_rent decimal(18,2), water_bill decimal(18,2), garbage_bill decimal(18,2), "
