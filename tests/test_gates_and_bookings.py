@@ -40,7 +40,7 @@ def test_booking_golden_cases(spark):
     assert {r.id: r.status for r in new.collect()} == {"p": "pending", "a": "active", "f": "delivered",
                                                        "n": "pending"}
     assert {(r.id, r.seq): r.outcome for r in out.collect()} == {
-        ("f", 1): "applied", ("f", 2): "applied", ("x", 1): "NOT_FOUND", ("n", 1): "INVALID_STATUS"}
+        ("f", 1): "SUPERSEDED", ("f", 2): "applied", ("x", 1): "NOT_FOUND", ("n", 1): "INVALID_STATUS"}
 
 
 def test_users_taken_against_stored(spark):

@@ -34,14 +34,15 @@ def test_attach_reassign_remove(spark):
     buildings, types, card = _setup(spark)
     req = spark.createDataFrame([("b1", " studio ", D("1"), None, 1), ("b2", "studio", D("0"), 3, 2),
                                  ("b2", "studio", D("7"), 3, 3), ("b2", "loft", D("8"), 1, 4),
-                                 ("b2", "", D("8"), 1, 5), ("b2", "hall", None, 1, 6)],
+                                 ("b2", "", D("8"), 1, 5), ("b2", "hall", None, 1, 6),
+                                 ("b1", "attic", None, 1, 7), ("b1", "attic", D("3"), 1, 8)],
                                 "building_id string, type_name string, monthly_rent decimal(18,2), max_units int, seq bigint")
-    out = portfolio.attach_unit_types(card, types, req)
+    out = portfolio.attach_unit_types(card, types, req, "2025-06-18T12:00:00")
     codes = {r.seq: r.error_code for r in out["outcomes"].collect()}
     assert codes == {1: "DUPLICATE_ENTRY", 2: None, 3: "DUPLICATE_ENTRY", 4: None, 5: "MISSING_FIELDS",
-                     6: "MISSING_FIELDS"}
-    assert sorted(r.name for r in out["unit_types"].collect()) == ["hall", "loft", "shop", "studio"]
-    assert out["rent_card"].count() == 5
+                     6: "MISSING_FIELDS", 7: "MISSING_FIELDS", 8: None}
+    assert sorted(r.name for r in out["unit_types"].collect()) == ["attic", "loft", "shop", "studio"]
+    assert out["rent_card"].count() == 6
     patches = spark.createDataFrame([("e2", "t1", D("9500")), ("e1", "t3", D("5100")), ("nope", "t1", D("1"))],
                                     "id string, unit_type_id string, monthly_rent decimal(18,2)")
     r = portfolio.reassign_unit_types(card, patches)
@@ -57,6 +58,29 @@ def test_attach_reassign_remove(spark):
     assert sorted(x.id for x in rm["rent_card"].collect()) == ["e1", "e3"]
 
 
+def test_only_one_entry_takes_a_type(spark):
+    card = spark.createDataFrame([("e1", "b", "t1", D("1"), 1, None), ("e2", "b", "t2", D("1"), 1, None), ("e3", "c", "t1", D("1"), 1, None)],
+                                 "id string, building_id string, unit_type_id string, monthly_rent decimal(18,2), max_units int, created_at timestamp")
+    asked = spark.createDataFrame([("e2", "t9", D("5")), ("e1", "t9", D("5")), ("e3", "t9", D("5"))], "id string, unit_type_id string, monthly_rent decimal(18,2)")
+    out = portfolio.reassign_unit_types(card, asked)
+    assert {r.id: r.error_code for r in out["outcomes"].collect()} == {"e1": None, "e2": "TYPE_TAKEN", "e3": None}
+    assert {r.id: r.unit_type_id for r in out["rent_card"].collect()} == {"e1": "t9", "e2": "t2", "e3": "t9"}
+
+
+def test_property_context_has_card_and_totals(spark):
+    from tests.conftest import sf_dir
+    from tillbook.plans import jobs
+
+    rows = jobs.property_context(spark, sf_dir()).collect()
+    (total,) = [r for r in rows if r.building_id is None]
+    buildings = [r for r in rows if r.building_id is not None]
+    assert (total.buildings, total.total_units) == (len(buildings), sum(r.total_units for r in buildings))
+    assert total.arrears == sum(r.arrears for r in buildings)
+    known = {r.building_id for r in buildings}
+    stored = [r for r in jobs._t(spark, sf_dir(), "building_unit_types")[0].collect() if r.building_id in known]
+    assert sum(len(r.rent_card) for r in buildings) == len(stored)
+
+
 def test_rollup_upsert_against_plain_sums(spark):
     from tests.conftest import sf_dir
     from tillbook.plans import jobs

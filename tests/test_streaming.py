@@ -112,7 +112,7 @@ def test_conversation_stream_keeps_bounded_recent_history(spark):
     _drop(folder, "conversations", parts[1:], start=1)
     root = conversations.run_stream_conversations(
         spark, stamped(common.table_stream(spark, folder, "conversations")), run=run, max_pairs=2)
-    got = rows_of(conversations.held_history(spark, root).select("conv_id", "turn", "role", "text"))
+    got = rows_of(conversations.held_history(spark, root, max_pairs=2).select("conv_id", "turn", "role", "text"))
 
     msgs = stamped(read_table(spark, src, "conversations")).toPandas()
     clock = msgs["ts"].max()
@@ -125,3 +125,17 @@ def test_conversation_stream_keeps_bounded_recent_history(spark):
     from collections import Counter
 
     assert got == Counter(want)
+
+
+def test_late_messages_join_the_history(spark):
+    """A later batch brings older messages of a live conversation; all of them count."""
+    from tillbook.streaming.common import table_stream
+
+    run, folder = uuid.uuid4().hex, tempfile.mkdtemp(prefix="stream-late-")
+    for number, turns in enumerate(([5, 6], [1, 2])):
+        # Made-up chat turns.
+        table = pa.table({"conv_id": pa.array([1] * 2, pa.int64()), "turn": pa.array(turns, pa.int64()), "role": ["user"] * 2, "text": [f"turn {t}" for t in turns]})
+        pq.write_table(table, f"{folder}/conversations-{number}.parquet")
+        timed = table_stream(spark, folder, "conversations").selectExpr("*", "timestamp'2024-01-01' + make_dt_interval(0, 0, turn) AS ts")
+        root = conversations.run_stream_conversations(spark, timed, run=run)
+    assert sorted(r.turn for r in conversations.held_history(spark, root).collect()) == [1, 2, 5, 6]

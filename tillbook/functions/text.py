@@ -48,3 +48,8 @@ def normalize_phone(c: Column | str) -> Column:
         .when(compact.startswith("+"), compact)
         .otherwise(F.concat(F.lit("+"), compact))
     )
+
+
+def json_kind(parsed: Column, key: str) -> Column:
+    """Type of a key's value in a parsed JSON object, e.g. ``STRING`` or ``DECIMAL(3,1)``; null when absent."""
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant"))

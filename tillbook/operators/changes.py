@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import json_kind
 from tillbook.operators.validation import (
     CONTRIBUTION_TYPES,
     EXPENSE_CATEGORIES,
@@ -29,6 +30,12 @@ STATUS_RULES = {
 }
 
 
+def with_rows(outcomes: DataFrame, table: DataFrame) -> DataFrame:
+    """Every outcome with ``row_after``: its row of the changed ``table`` as JSON, null for an unknown id."""
+    rows = table.select("id", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_after"))
+    return outcomes.join(rows, "id", "left")
+
+
 def append_records(table: DataFrame, accepted: DataFrame) -> DataFrame:
     """Rows of ``accepted`` whose id is not yet in ``table`` (so a replay appends nothing)."""
     return accepted.join(table.select("id"), "id", "left_anti")
@@ -78,7 +85,8 @@ def apply_patches(table_name: str, table: DataFrame, patches: DataFrame) -> tupl
     Only the keys present in a body change; a key set to JSON ``null`` clears the field,
     which an absent key does not. One bad field rejects the whole patch
     (``INVALID_FIELD``); an empty body is ``NO_FIELDS``; an unknown id is ``NOT_FOUND``.
-    For each field the latest accepted patch wins. Staff-user patches ignore empty values,
+    Amounts and prices must be JSON numbers, not text. For each field the latest accepted
+    patch wins. Staff-user patches ignore empty values,
     as their form leaves unchanged fields blank; game patches are not validated; a rental
     item's season count of 0 is stored as null. Tables: ``income``, ``expenses``,
     ``contributions``, ``movie_bookings``, ``app_users``, ``ps_games``, ``cyber_services``,
@@ -90,12 +98,16 @@ def apply_patches(table_name: str, table: DataFrame, patches: DataFrame) -> tupl
     fields = list(rules)
     body = F.from_json(F.col("body"), "map<string,string>")
     keys = F.coalesce(F.map_keys(body), F.array().cast("array<string>"))
-    p = patches.select("id", "seq", body.alias("_b"), keys.alias("_k"))
+    numbers = [f for f in fields if f in ("amount", "price")]
+    as_text = [(json_kind(F.try_parse_json("body"), f) == "STRING").alias(f"_text_{f}") for f in numbers]
+    p = patches.select("id", "seq", body.alias("_b"), keys.alias("_k"), *as_text)
     present = {f: F.array_contains(F.col("_k"), F.lit(f)) for f in fields}
     value = {f: F.col("_b").getItem(f) for f in fields}
     if table_name == "app_users":
         present = {f: present[f] & value[f].isNotNull() & (value[f] != "") for f in fields}
     bad = F.lit(False)
+    for f in numbers:
+        bad = bad | F.coalesce(F.col(f"_text_{f}"), F.lit(False))
     for f in fields:
         bad = bad | (present[f] & value[f].isNotNull() & ~F.coalesce(rules[f](value[f]), F.lit(False)))
         if table_name != "app_users":
@@ -135,17 +147,19 @@ def set_status(table: DataFrame, changes: DataFrame, allowed: tuple[str, ...],
     """Set statuses from ``changes`` (``key, seq, status``); the latest valid change wins.
 
     Changes to a status outside ``allowed`` are ``INVALID_STATUS``; unknown keys are
-    ``NOT_FOUND``. ``max_by`` aggregates partially before the shuffle.
+    ``NOT_FOUND``, and valid changes that a later one replaced are ``SUPERSEDED``.
     """
     exists = table.select(F.col(key).alias("_k")).distinct()
     checked = changes.join(exists, F.col(key) == F.col("_k"), "left")
     err = (F.when(F.col("_k").isNull(), F.lit("NOT_FOUND"))
            .when(~F.col("status").isin(*allowed), F.lit("INVALID_STATUS")))
     checked = checked.withColumn("error_code", err)
-    outcomes = checked.select(key, "seq", "status", F.coalesce(F.col("error_code"), F.lit("applied")).alias("outcome"))
     latest = (checked.where(F.col("error_code").isNull()).groupBy(key)
-              .agg(F.max_by("status", "seq").alias("_new")))
-    new = table.join(latest, key, "left").withColumn("status", F.coalesce(F.col("_new"), F.col("status"))).drop("_new")
+              .agg(F.max_by("status", "seq").alias("_new"), F.max("seq").alias("_last")))
+    replaced = F.when(F.col("seq") < F.col("_last"), F.lit("SUPERSEDED"))
+    outcomes = checked.join(latest, key, "left").select(
+        key, "seq", "status", F.coalesce("error_code", replaced, F.lit("applied")).alias("outcome"))
+    new = table.join(latest, key, "left").withColumn("status", F.coalesce(F.col("_new"), F.col("status")))
     return new.select(*table.columns), outcomes
 
 
@@ -153,15 +167,19 @@ def mark_contributions_paid(contributions: DataFrame, marks: DataFrame) -> tuple
     """Mark contributions paid (``marks``: ``id, new_date``), rejecting repeats.
 
     A contribution already paid gives ``ALREADY_PAID``; otherwise it becomes paid and its
-    date is replaced when a new date is supplied, which moves it to another period.
-    Only the first mark per id counts.
+    date is replaced when a new date is supplied, which moves it to another period. Of
+    several marks for one id a mark with a date counts first and the others are
+    ``ALREADY_PAID``; an unknown id is ``NOT_FOUND``.
     """
-    first = marks.dropDuplicates(["id"])
-    j = contributions.join(first.withColumnRenamed("id", "_mid"), F.col("id") == F.col("_mid"), "inner")
-    outcome = F.when(F.col("status") == "paid", F.lit("ALREADY_PAID")).otherwise(F.lit("MARKED"))
-    outcomes = j.select("id", outcome.alias("outcome"), F.lit("paid").alias("status_after"),
-                        F.when(F.col("status") == "paid", F.col("date"))
-                        .otherwise(F.coalesce(F.col("new_date"), F.col("date"))).alias("date_after"))
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_last("new_date")))
+    stored = contributions.select("id", "status", "date", F.lit(True).alias("_known"))
+    j = marks.select("id", "new_date", turn.alias("_turn")).join(stored, "id", "left")
+    marked = F.col("_known") & ~F.col("status").eqNullSafe(F.lit("paid"))
+    outcome = (F.when(F.col("_known").isNull(), F.lit("NOT_FOUND"))
+               .when(marked & (F.col("_turn") == 1), F.lit("MARKED")).otherwise(F.lit("ALREADY_PAID")))
+    first_date = F.first("new_date").over(Window.partitionBy("id").orderBy("_turn"))
+    outcomes = j.select("id", outcome.alias("outcome"), F.when(F.col("_known"), F.lit("paid")).alias("status_after"),
+                        F.when(marked, F.coalesce(first_date, F.col("date"))).otherwise(F.col("date")).alias("date_after"))
     changed = outcomes.where(F.col("outcome") == "MARKED").select(F.col("id").alias("_cid"),
                                                                   F.col("date_after").alias("_d"))
     new = (contributions.join(changed, F.col("id") == F.col("_cid"), "left")

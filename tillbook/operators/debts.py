@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_key, day_text_range, local_wall_clock, parse_date
@@ -183,41 +183,41 @@ def validate_debts(debts: DataFrame) -> DataFrame:
         F.coalesce(F.col("payment_method"), F.lit("Cash")).alias("payment_method"))
 
 
-def edit_debts(debts: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply field edits to debts. Returns (outcomes, edited debts).
+# What an edit may change on a debt; text is trimmed.
+EDITABLE_TEXT = ("customer_name", "customer_phone", "income_category", "description", "payment_method", "date")
+
 
-    ``edits`` has ``id, seq`` and optional new ``customer_name, customer_phone, amount,
-    income_category, description`` (null = not supplied). The latest edit per debt wins.
-    Defaulted debts are locked (``DEBT_LOCKED``); an amount may change only while the
-    debt is pending and must be positive (``AMOUNT_LOCKED``, ``INVALID_AMOUNT``); the
-    category must be a debt category (``INVALID_CATEGORY``); text is trimmed.
+def edit_debts(debts: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply field edits to debts. Returns (outcomes, debts after the edits).
+
+    ``edits`` has ``id, seq`` and any of ``amount`` and the ``EDITABLE_TEXT`` columns (null =
+    not supplied). Every edit has an outcome; of each field the latest accepted value counts.
+    Unknown ids are ``NOT_FOUND`` and defaulted debts ``DEBT_LOCKED``. An amount may change
+    only while the debt is pending and must be positive (``AMOUNT_LOCKED``,
+    ``INVALID_AMOUNT``). The debt must have a debt category after the edit
+    (``INVALID_CATEGORY``).
     """
-    latest = (edits.groupBy("id").agg(F.max_by(F.struct(*[c for c in edits.columns if c != "id"]),
-                                                F.col("seq")).alias("e"))
-              .select("id", "e.*"))
-    cur = debts.alias("d")
-    j = cur.join(latest.alias("e"), F.col("d.id") == F.col("e.id"), "inner")
-    error = (F.when(F.col("d.status") == "defaulted", F.lit("DEBT_LOCKED"))
-             .when(F.col("e.amount").isNotNull() & (F.col("d.status") != "pending"), F.lit("AMOUNT_LOCKED"))
-             .when(F.col("e.amount").isNotNull() & (F.col("e.amount") <= 0), F.lit("INVALID_AMOUNT"))
-             .when(F.col("e.income_category").isNotNull()
-                   & ~utrim(F.col("e.income_category")).isin(*DEBT_CATEGORIES), F.lit("INVALID_CATEGORY")))
-    outcomes = j.select(F.col("d.id").alias("id"), F.col("e.seq").alias("seq"),
-                        F.coalesce(error, F.lit("applied")).alias("outcome"))
-    ok = error.isNull()
-
-    def pick(c: str, trim: bool) -> Column:
-        new = utrim(F.col(f"e.{c}")) if trim else F.col(f"e.{c}")
-        return F.when(ok & F.col(f"e.{c}").isNotNull(), new).otherwise(F.col(f"d.{c}")).alias(c)
-
-    changed = j.select(
-        F.col("d.id").alias("id"), pick("customer_name", True), pick("customer_phone", True),
-        pick("amount", False), pick("income_category", True), pick("description", True))
-    updated = (debts.join(changed.select(*[F.col(c).alias(f"_n_{c}") for c in changed.columns]),
-                          F.col("id") == F.col("_n_id"), "left")
-               .select(*[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) if c in changed.columns
-                         and c != "id" else F.col(c) for c in debts.columns]))
-    return outcomes, updated
+    fields = [c for c in ("amount", *EDITABLE_TEXT) if c in edits.columns and c in debts.columns]
+    stored = debts.select("id", F.col("status").alias("_status"), F.col("income_category").alias("_category"), F.lit(True).alias("_known"))
+    amount = F.col("amount") if "amount" in fields else F.lit(None)
+    category = utrim("income_category") if "income_category" in fields else F.lit(None).cast("string")
+    locked = (F.when(F.col("_known").isNull(), F.lit("NOT_FOUND"))
+              .when(F.col("_status") == "defaulted", F.lit("DEBT_LOCKED"))
+              .when(amount.isNotNull() & ~F.col("_status").eqNullSafe(F.lit("pending")), F.lit("AMOUNT_LOCKED"))
+              .when(amount <= 0, F.lit("INVALID_AMOUNT")))
+    # An edit without a category is judged by the one that the edits before it left.
+    earlier = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    set_category = F.last(F.when(F.col("_locked").isNull() & category.isin(*DEBT_CATEGORIES), category), ignorenulls=True).over(earlier)
+    checked = edits.join(stored, "id", "left").withColumn("_locked", locked).withColumn("_set", set_category)
+    valid = F.coalesce(category, F.col("_set"), F.col("_category")).isin(*DEBT_CATEGORIES)
+    error = F.coalesce(F.col("_locked"), F.when(~F.coalesce(valid, F.lit(False)), F.lit("INVALID_CATEGORY")))
+    checked = checked.withColumn("outcome", F.coalesce(error, F.lit("applied")))
+    latest = checked.where(F.col("outcome") == "applied").groupBy("id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}") for c in fields])
+    new = {c: F.col(f"_new_{c}") if c == "amount" else utrim(f"_new_{c}") for c in fields}
+    edited = debts.join(latest, "id", "left").select(
+        *[F.coalesce(new[c], F.col(c)).cast(debts.schema[c].dataType).alias(c) if c in new else F.col(c) for c in debts.columns])
+    return checked.select("id", "seq", "outcome"), edited
 
 
 # --------------------------------------------------------------------------- settlement

@@ -7,9 +7,12 @@ created_at``. The unit-type registry is ``id, name, created_at``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import to_instant_lit
 from tillbook.functions.money import MONEY
 from tillbook.functions.text import utrim
 from tillbook.operators.ranking import global_rank
@@ -108,62 +111,62 @@ def building_detail(buildings: DataFrame, rent_card: DataFrame, unit_types: Data
     return j.select(F.col("id").alias("building_id"), "name", F.coalesce(F.col("entries"), empty).alias("entries"))
 
 
-def attach_unit_types(rent_card: DataFrame, unit_types: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+def attach_unit_types(rent_card: DataFrame, unit_types: DataFrame, requests: DataFrame,
+                      created_at: str | dt.datetime) -> dict[str, DataFrame]:
     """Attach unit types to buildings by type name, creating missing types.
 
-    ``requests``: ``building_id, type_name, monthly_rent, max_units, seq``. A request for a
-    (building, type) pair that already has an entry, or that repeats an earlier request of
-    the batch, is rejected as ``DUPLICATE_ENTRY``; a missing rent (0 is allowed) is
-    ``MISSING_FIELDS``. Returns the new registry, the new rent card and the outcomes.
+    ``requests``: ``building_id, type_name, monthly_rent, max_units, seq``. A missing name or
+    rent (0 is allowed) is ``MISSING_FIELDS``; such a request creates no type. A request for
+    a (building, type) pair that has an entry, or that a complete earlier request of the
+    batch asks for, is a ``DUPLICATE_ENTRY``. New entries are stamped ``created_at``.
+    Returns the new registry, the new rent card and the outcomes.
     """
-    req = requests.withColumn("type_name", utrim("type_name"))
-    new_types = (req.where(F.col("type_name").isNotNull() & (F.col("type_name") != ""))
-                 .select(F.col("type_name").alias("name")).distinct()
+    complete = F.coalesce(F.col("type_name") != "", F.lit(False)) & F.col("monthly_rent").isNotNull()
+    req = requests.withColumn("type_name", utrim("type_name")).withColumn("_complete", complete)
+    new_types = (req.where("_complete").select(F.col("type_name").alias("name")).distinct()
                  .join(unit_types.select("name"), "name", "left_anti"))
     registry = unit_types.select("id", "name").unionByName(registry_from_names(new_types))
     typed = req.join(registry.select(F.col("id").alias("unit_type_id"), F.col("name").alias("type_name")),
                      "type_name", "left")
     existing = rent_card.select("building_id", "unit_type_id").distinct().withColumn("_exists", F.lit(True))
-    w = Window.partitionBy("building_id", "unit_type_id").orderBy("seq")
+    w = Window.partitionBy("building_id", "unit_type_id", "_complete").orderBy("seq")
     checked = (typed.join(existing, ["building_id", "unit_type_id"], "left")
                .withColumn("_n", F.row_number().over(w)))
-    err = (F.when(F.col("type_name").isNull() | (F.col("type_name") == "") | F.col("monthly_rent").isNull(),
-                  F.lit("MISSING_FIELDS"))
+    err = (F.when(~F.col("_complete"), F.lit("MISSING_FIELDS"))
            .when(F.col("_exists") | (F.col("_n") > 1), F.lit("DUPLICATE_ENTRY")))
     outcomes = checked.select("building_id", "type_name", "unit_type_id", "seq", err.alias("error_code"),
                               "monthly_rent", "max_units")
     added = outcomes.where(F.col("error_code").isNull()).select(
         F.sha2(F.concat_ws("|", F.col("building_id"), F.col("unit_type_id")), 256).alias("id"),
         "building_id", "unit_type_id", F.col("monthly_rent").cast(MONEY), F.col("max_units").cast("int"),
-        F.current_timestamp().alias("created_at"))
+        to_instant_lit(created_at).alias("created_at"))
     card = rent_card.select("id", "building_id", "unit_type_id", F.col("monthly_rent").cast(MONEY),
                             F.col("max_units").cast("int"), "created_at").unionByName(added)
     return {"unit_types": registry, "rent_card": card, "outcomes": outcomes}
 
 
 def reassign_unit_types(rent_card: DataFrame, patches: DataFrame) -> dict[str, DataFrame]:
-    """Change entries' type and rent (``patches``: ``id, unit_type_id, monthly_rent``).
+    """Change entries' type and rent (``patches``: ``id, unit_type_id, monthly_rent``, one per entry).
 
-    A patch is rejected as ``TYPE_TAKEN`` when another entry of the same building already
-    has the new type, and as ``NOT_FOUND`` for an unknown entry.
+    A patch is rejected as ``TYPE_TAKEN`` when another entry of the building has the new type
+    before the batch, or when several patches ask for it and another has the smaller id. An
+    unknown entry is ``NOT_FOUND``.
     """
-    p = patches.select(F.col("id").alias("_pid"), F.col("unit_type_id").alias("_new_type"),
-                       F.col("monthly_rent").alias("_new_rent"))
-    j = rent_card.join(p, rent_card["id"] == p["_pid"], "right")
-    others = rent_card.select(F.col("id").alias("_oid"), F.col("building_id").alias("_ob"),
-                              F.col("unit_type_id").alias("_ot"))
-    clash = (j.join(others, (F.col("building_id") == F.col("_ob")) & (F.col("_new_type") == F.col("_ot"))
-                    & (F.col("id") != F.col("_oid")), "left_semi").select("_pid").withColumn("_clash", F.lit(True)))
-    checked = j.join(clash, "_pid", "left")
-    err = (F.when(F.col("id").isNull(), F.lit("NOT_FOUND")).when(F.col("_clash"), F.lit("TYPE_TAKEN")))
-    outcomes = checked.select(F.col("_pid").alias("id"), err.alias("error_code"))
-    ok = checked.where(err.isNull()).select("_pid", "_new_type", "_new_rent")
-    card = (rent_card.join(ok, rent_card["id"] == ok["_pid"], "left")
-            .select("id", "building_id",
-                    F.coalesce(F.col("_new_type"), F.col("unit_type_id")).alias("unit_type_id"),
-                    F.coalesce(F.col("_new_rent"), F.col("monthly_rent")).cast(MONEY).alias("monthly_rent"),
-                    "max_units", "created_at"))
-    return {"rent_card": card, "outcomes": outcomes}
+    wanted = patches.select("id", F.col("unit_type_id").alias("_new_type"), F.col("monthly_rent").alias("_new_rent"))
+    j = wanted.join(rent_card.select("id", "building_id", "unit_type_id"), "id", "left")
+    holders = rent_card.groupBy("building_id", F.col("unit_type_id").alias("_new_type")).agg(
+        F.min("id").alias("_first"), F.max("id").alias("_last"))
+    held = F.coalesce((F.col("_first") != F.col("id")) | (F.col("_last") != F.col("id")), F.lit(False))
+    checked = j.join(holders, ["building_id", "_new_type"], "left").withColumn("_held", held)
+    turn = F.row_number().over(Window.partitionBy("building_id", "_new_type", "_held").orderBy("id"))
+    taken = F.col("_new_type").isNotNull() & (F.col("_held") | (F.col("_turn") > 1))
+    err = F.when(F.col("building_id").isNull(), F.lit("NOT_FOUND")).when(taken, F.lit("TYPE_TAKEN"))
+    checked = checked.withColumn("_turn", turn).withColumn("error_code", err)
+    ok = checked.where(F.col("error_code").isNull()).select("id", "_new_type", "_new_rent")
+    card = (rent_card.join(ok, "id", "left")
+            .select("id", "building_id", F.coalesce("_new_type", "unit_type_id").alias("unit_type_id"),
+                    F.coalesce("_new_rent", "monthly_rent").cast(MONEY).alias("monthly_rent"), "max_units", "created_at"))
+    return {"rent_card": card, "outcomes": checked.select("id", "error_code")}
 
 
 def remove_unit_types(rent_card: DataFrame, unit_types: DataFrame, units: DataFrame,
@@ -189,9 +192,11 @@ def remove_unit_types(rent_card: DataFrame, unit_types: DataFrame, units: DataFr
 
 
 def property_context(buildings: DataFrame, units: DataFrame, tenants: DataFrame, monthly: DataFrame,
-                     rent_card: DataFrame | None = None, unit_types: DataFrame | None = None) -> DataFrame:
+                     rent_card: DataFrame) -> DataFrame:
     """One nested profile per building: occupancy, vacancies by type, rent card and arrears.
 
+    ``rent_card`` has ``building_id, unit_type, monthly_rent, max_units``.
+
     Each child is aggregated to one row per building before it is joined, so the joins
     are one-to-one on the building id.
     """
@@ -210,24 +215,26 @@ def property_context(buildings: DataFrame, units: DataFrame, tenants: DataFrame,
                 F.min("monthly_rent").alias("min_rent"), F.max("monthly_rent").alias("max_rent")))
     out = (occ.join(vac, "building_id", "left").join(tmap, "building_id", "left")
            .join(act, "building_name", "left"))
-    cols = [
+    card = rent_card.groupBy("building_id").agg(
+        F.sort_array(F.collect_list(F.struct("unit_type", "monthly_rent", "max_units"))).alias("rent_card"))
+    empty_card = F.array().cast(card.schema["rent_card"].dataType)
+    return out.join(card, "building_id", "left").select(
         "building_id", "name", "total_units", "occupied_units", "vacancy_pct", "wifi_installed", "penalty_rate",
         F.coalesce(F.col("vacancies"), F.array().cast("array<struct<unit_type:string,vacant_units:bigint>>"))
         .alias("vacancies"),
         F.coalesce(F.col("active_tenants"), F.lit(0)).alias("active_tenants"),
         F.coalesce(F.col("tenants_in_arrears"), F.lit(0)).alias("tenants_in_arrears"),
         F.coalesce(F.col("arrears"), F.lit(0)).cast("decimal(28,2)").alias("arrears"), "min_rent", "max_rent",
-    ]
-    if rent_card is not None and unit_types is not None:
-        card = buildings_with_unit_types(buildings, rent_card, unit_types).select("building_id", "unit_types")
-        out = out.join(card, "building_id", "left")
-        cols.append("unit_types")
-    return out.select(*cols)
-
-
-def portfolio_counts(profiles: DataFrame) -> DataFrame:
-    """Portfolio totals over the building profiles."""
-    return profiles.agg(F.count(F.lit(1)).alias("buildings"), F.sum("total_units").alias("units"),
-                        F.sum("occupied_units").alias("occupied_units"),
-                        F.sum("active_tenants").alias("active_tenants"),
-                        F.sum("tenants_in_arrears").alias("tenants_in_arrears"))
+        F.coalesce("rent_card", empty_card).alias("rent_card"))
+
+
+def with_portfolio_counts(profiles: DataFrame) -> DataFrame:
+    """The building profiles and one more row, without a building, that holds the portfolio's totals."""
+    total, vacant = F.sum("total_units"), F.sum("total_units") - F.sum("occupied_units")
+    totals = profiles.agg(
+        F.lit("portfolio").alias("name"), F.count(F.lit(1)).alias("buildings"),
+        F.round(F.when(total > 0, vacant * 100 / total).otherwise(0), 1).cast(profiles.schema["vacancy_pct"].dataType).alias("vacancy_pct"),
+        *[F.sum(c).cast(profiles.schema[c].dataType).alias(c)
+          for c in ("total_units", "occupied_units", "active_tenants", "tenants_in_arrears", "arrears")],
+        F.min("min_rent").alias("min_rent"), F.max("max_rent").alias("max_rent"))
+    return profiles.withColumn("buildings", F.lit(1).cast("bigint")).unionByName(totals, allowMissingColumns=True)

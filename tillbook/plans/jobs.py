@@ -362,13 +362,17 @@ def register_unit_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing
 
 
+def _building_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.property_context(*_t(spark, tables_dir, "buildings", "units", "tenants", "monthly_payments", "building_unit_types"))
+
+
 def property_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b, u, t, m = _t(spark, tables_dir, "buildings", "units", "tenants", "monthly_payments")
-    return reports.property_context(b, u, t, m)
+    """A profile per building and the portfolio's totals."""
+    return portfolio.with_portfolio_counts(_building_profiles(spark, tables_dir))
 
 
 def property_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.property_briefing(property_context(spark, tables_dir))
+    return reports.property_briefing(_building_profiles(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- contacts and receipts

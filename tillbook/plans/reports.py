@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, parse_datetime
-from tillbook.operators import billing, bookings, catalogue, debts, ledger, portfolio, receipts
+from tillbook.operators import billing, bookings, catalogue, debts, ledger, receipts
 
 
 def long_bundle(parts: dict[str, DataFrame]) -> DataFrame:
@@ -198,9 +198,3 @@ def month_end_close(tenants: DataFrame, payments: DataFrame, monthly: DataFrame,
         "arrears": billing.tenant_arrears_counts(tenants, new_monthly),
         "sms_outbox": receipts.sms_receipts(payments, tenants, new_monthly, period),
     }
-
-
-def property_context(buildings: DataFrame, units: DataFrame, tenants: DataFrame, monthly: DataFrame,
-                     rent_card: DataFrame | None = None, unit_types: DataFrame | None = None) -> DataFrame:
-    """Per-building profiles; see ``portfolio.property_context``."""
-    return portfolio.property_context(buildings, units, tenants, monthly, rent_card, unit_types)

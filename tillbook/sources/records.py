@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import json_kind
 from tillbook.sources.schemas import COLUMN_DEFAULTS
 
 
@@ -16,7 +17,8 @@ def ingest_json(lines: DataFrame, fields: dict[str, str], text_col: str = "value
 
     For each field in ``fields`` (name -> Spark type) the result has the typed value, and
     ``<field>__state``: ``absent`` when the key is missing, ``null`` when it is JSON null,
-    ``invalid`` when the value cannot be read as the type, else ``ok``. Records that are
+    ``invalid`` when the value is of another JSON type (a number sent as text, say) or cannot
+    be read, else ``ok``. An invalid value is null. Records that are
     not JSON objects get ``_record_error = 'NOT_AN_OBJECT'``.
     """
     v = F.try_parse_json(F.col(text_col))
@@ -25,7 +27,10 @@ def ingest_json(lines: DataFrame, fields: dict[str, str], text_col: str = "value
             F.when(v.isNull() | ~F.coalesce(is_obj, F.lit(False)), F.lit("NOT_AN_OBJECT")).alias("_record_error")]
     keys = F.json_object_keys(F.col(text_col))
     for name, typ in fields.items():
-        typed = F.try_variant_get(v, f"$.{name}", typ)
+        # Dates and times have no JSON type of their own and arrive as text.
+        is_text = json_kind(v, name) == "STRING"
+        wants_text = typ.split("(")[0] in ("string", "date", "timestamp", "timestamp_ntz")
+        typed = F.when(is_text if wants_text else ~is_text, F.try_variant_get(v, f"$.{name}", typ))
         present = F.array_contains(F.coalesce(keys, F.array().cast("array<string>")), F.lit(name))
         is_null = present & F.is_variant_null(F.try_variant_get(v, f"$.{name}", "variant"))
         state = (F.when(~present, F.lit("absent")).when(is_null, F.lit("null"))

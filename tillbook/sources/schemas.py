@@ -88,4 +88,7 @@ SCHEMAS: dict[str, str] = {
 # Columns that the application adds to older snapshots, with their defaults.
 COLUMN_DEFAULTS: dict[str, dict[str, tuple[str, object]]] = {
     "movie_bookings": {"pick_date": ("date", None)},
+    "computer_sessions": {"customer_name": ("string", ""), "game_name": ("string", ""), "num_games": ("int", 1),
+                          "session_type": ("string", "ps"), "computer_number": ("int", None), "minutes": ("int", 0)},
+    "ps_games": {"minutes_per_game": ("int", 15)},
 }

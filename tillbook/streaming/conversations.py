@@ -1,102 +1,61 @@
 """Bounded chat history kept per conversation as messages arrive.
 
-Each conversation's state holds at most ``2 * max_pairs`` messages (the highest turns)
-and the time of its latest message, so state never grows with the conversation. An
-event-time timeout one hour after the latest message drops the conversation once the
-watermark passes it; late messages are still accepted until then. The sink table is
-replaced per conversation on every update and loses the conversation on expiry.
+Every batch adds its own file set: the ``2 * max_pairs`` highest turns of each conversation
+it touches, with the time of the conversation's latest message in the batch. What a batch
+writes depends on the batch alone, and no message is too late to count. Reading merges the
+batches, keeps the highest turns and leaves out conversations that were idle for an hour at
+the newest message time seen.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.operators.chat import IDLE_LIMIT
-from tillbook.streaming.common import base_for_batch, checkpoint_path, current, publish, sink_root, start_with_partitions
+from tillbook.streaming.common import batch_version, checkpoint_path, sink_root
 
-SINK = "history"
-_OUT = "conv_id bigint, op string, turn bigint, role string, text string, last_ts timestamp"
-_STATE = "held string, last_ts_ms bigint"
 HISTORY_SCHEMA = "conv_id bigint, turn bigint, role string, text string, last_ts timestamp"
 
 
-def _history_step(max_pairs: int):
-    keep = 2 * max_pairs
-    idle_ms = int(IDLE_LIMIT.total_seconds() * 1000)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        conv_id = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({"conv_id": pd.Series([conv_id], dtype="int64"),
-                                "op": pd.Series(["drop"], dtype=object),
-                                "turn": pd.Series([0], dtype="int64"),
-                                "role": pd.Series([""], dtype=object), "text": pd.Series([""], dtype=object),
-                                "last_ts": pd.Series([pd.Timestamp(0)], dtype="datetime64[ns]")})
-            return
-        held, last_ms = [], None
-        if state.exists:
-            held_json, last_ms = state.get
-            held = json.loads(held_json)
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                held.append([None if pd.isna(r.turn) else int(r.turn), r.role, r.text])
-                ts_ms = int(pd.Timestamp(r.ts).value // 1_000_000)
-                last_ms = ts_ms if last_ms is None else max(last_ms, ts_ms)
-        held.sort(key=lambda m: (m[0] is not None, m[0] if m[0] is not None else 0, m[2] or ""), reverse=True)
-        held = held[:keep]
-        state.update((json.dumps(held), last_ms))
-        state.setTimeoutTimestamp(last_ms + idle_ms)
-        last = pd.Timestamp(last_ms, unit="ms")
-        yield pd.DataFrame({"conv_id": [conv_id] * len(held), "op": ["set"] * len(held),
-                            "turn": [m[0] for m in held], "role": [m[1] for m in held],
-                            "text": [m[2] for m in held], "last_ts": [last] * len(held)})
+def _latest_turns(messages: DataFrame, max_pairs: int) -> DataFrame:
+    """The highest turns of each conversation; ``last_ts`` becomes the conversation's latest time."""
+    conversation = Window.partitionBy("conv_id")
+    newest_first = conversation.orderBy(F.desc_nulls_last("turn"), F.desc_nulls_last("text"))
+    last = messages.groupBy("conv_id").agg(F.max("last_ts").alias("last_ts"))
+    # The rank alone in its projection lets Spark drop surplus rows before the shuffle.
+    kept = messages.drop("last_ts").withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") <= 2 * max_pairs)
+    return kept.join(last.withColumnRenamed("conv_id", "_conv"), F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
+        "conv_id", "turn", "role", "text", "last_ts")
 
-    return step
 
+def run_stream_conversations(spark: SparkSession, messages: DataFrame, run: str = "default", max_pairs: int = 10) -> str:
+    """Add the arrived messages (``conv_id, turn, role, text, ts``) to the history of ``run``.
 
-def run_stream_conversations(spark: SparkSession, messages: DataFrame, run: str = "default",
-                             max_pairs: int = 10, state_partitions: int | None = None) -> str:
-    """Keep bounded history for a stream of messages (``conv_id, turn, role, text, ts``)."""
+    Progress is kept in a checkpoint. A batch that is run again after a failure replaces
+    what its first attempt wrote, so no message is lost or counted twice.
+    """
     root = sink_root(spark, "conversations", run)
-    events = messages.withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", "0 seconds")
-    updates = events.groupBy("conv_id").applyInPandasWithState(
-        _history_step(max_pairs), _OUT, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    arrived = messages.select("conv_id", "turn", "role", "text", F.col("ts").cast("timestamp").alias("last_ts"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        touched = batch.select("conv_id").distinct()
-        rows = batch.where(F.col("op") == "set").select("conv_id", "turn", "role", "text", "last_ts")
-        old = base_for_batch(s, root, SINK, batch_id)
-        new = rows if old is None else (old.join(touched, "conv_id", "left_anti").select(*rows.columns)
-                                        .unionByName(rows))
-        publish(new, root, SINK, batch_id)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _latest_turns(batch, max_pairs).write.mode("overwrite").parquet(f"{root}/history/{batch_version(batch_id)}")
 
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path(spark, "conversations", run))
-              .foreachBatch(merge).trigger(availableNow=True))
-    q = start_with_partitions(writer, spark, state_partitions)
-    q.awaitTermination()
+    query = (arrived.writeStream.option("checkpointLocation", checkpoint_path(spark, "conversations", run))
+             .foreachBatch(keep).trigger(availableNow=True).start())
+    query.awaitTermination()
     return root
 
 
-def held_history(spark: SparkSession, root: str) -> DataFrame:
-    """The history held at the latest event time seen: idle conversations are gone.
-
-    Expiry fires when the watermark passes a conversation's timeout, which the stream
-    reaches only with a later batch; the clock rule is applied here as well so that the
-    table read after the last batch already reflects it.
-    """
-    hist = current(spark, root, SINK)
-    if hist is None:
+def held_history(spark: SparkSession, root: str, max_pairs: int = 10) -> DataFrame:
+    """The messages held at the newest message time seen; ``max_pairs`` may not exceed the stream's."""
+    try:
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history/batch-*")
+    except AnalysisException as error:  # no batch has arrived yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    clock = hist.agg(F.max("last_ts")).first()[0]
-    if clock is None:
-        return hist
-    return hist.where(F.col("last_ts") >= F.lit(clock - IDLE_LIMIT))
+    clock = stored.agg(F.max("last_ts")).first()[0]
+    history = _latest_turns(stored, max_pairs)
+    return history if clock is None else history.where(F.col("last_ts") >= F.lit(clock - IDLE_LIMIT))
