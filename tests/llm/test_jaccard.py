@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tillbook.llm.components import components
-from tillbook.llm.jaccard import similar_groups
+from tillbook.llm.jaccard import signatures, similar_groups
 
 
 def shingles(text):
@@ -72,6 +73,20 @@ def test_groups_match_all_pairs(spark, seed):
     assert groups_of(spark, rows) == expected_groups(rows)
 
 
+@pytest.mark.parametrize("union", [5, 10, 15, 20, 25, 30])
+def test_every_pair_at_the_threshold_shares_a_signature(union):
+    rng = np.random.default_rng(union)
+    pairs, differing = 6000, union // 5
+    sets = []
+    for i in range(pairs):
+        values = rng.integers(1, 2**64, union, dtype=np.uint64)
+        own = i % (differing + 1)  # shingles that only the first set has
+        sets += [np.sort(values[differing - own:]), np.sort(np.delete(values, np.s_[differing - own:differing]))]
+    rows, found = signatures(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]), 80)
+    of_set = np.split(found, np.searchsorted(rows, np.arange(1, 2 * pairs)))
+    assert [i for i in range(pairs) if not np.intersect1d(of_set[2 * i], of_set[2 * i + 1]).size] == []
+
+
 def test_large_group_of_near_copies(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(120)]

@@ -42,7 +42,9 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     """Signatures of sets of sorted shingle hashes: (set number, signature).
 
     A band whose sets differ in at most k shingles has ceil((k + 1) / 2) groups of three
-    parts, so one group has a single differing part at most and two equal ones. All
+    parts, so one group has a single differing part at most and two equal ones. Where the
+    two are empty they say nothing about a set, so they are signed once with each of the
+    set's first shingles by hash: similar sets have one of these in common. All
     groups are enumerated up to GROUPS. Beyond that (sets of about 200 shingles and more)
     a pair exactly at the threshold is missed with a chance below 1e-7, and a closer pair
     with a far smaller one. A set is also signed for the next band when a similar set can
@@ -69,12 +71,19 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         group = np.arange(GROUPS, dtype=np.uint64)[None, :]
         for left, right in combinations(range(3), 2):
             a, b = parts[:, :, left], parts[:, :, right]
-            # two empty parts say nothing about a set
-            valid = used[:, None] & (group < groups[:, None].astype(np.uint64)) & ((a != 0) | (b != 0))
+            signed = used[:, None] & (group < groups[:, None].astype(np.uint64))
+            valid = signed & ((a != 0) | (b != 0))
             tag = (band.astype(np.uint64)[:, None] * np.uint64(GROUPS) + group) * np.uint64(9) + np.uint64(3 * left + right)
             value = mix(mix(a + tag) * np.uint64(3) + b)
             found_rows.append(np.nonzero(valid)[0])
             found.append(value[valid])
+            # not needed for equal sets, which share a part that is not empty, nor where chance decides anyway
+            bare, at = np.nonzero(signed & ~valid & ((differing > 0) & (groups <= GROUPS))[:, None])
+            counts = sizes[bare] * (100 - percent) // 100 + 1
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            shingles = hashes[np.repeat(first[bare], counts) + nth]
+            found_rows.append(np.repeat(bare, counts))
+            found.append(mix(mix(shingles + np.repeat(tag[bare, at], counts)) * np.uint64(3) + np.uint64(1)))
     found_rows, found = np.concatenate(found_rows), np.concatenate(found)
     order = np.argsort(found_rows, kind="stable")
     return found_rows[order], found[order]
