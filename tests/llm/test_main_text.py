@@ -39,6 +39,19 @@ def test_parts_of_a_page(model):
     assert model.extract(PAGE).split("\n\n") == ["Fish & chips—a story", "First line second bold text.", "Unclosed &lt; one.", "a", "b", "End."]
 
 
+@pytest.mark.parametrize("silent", [
+    '<svg class="icon"/>', '<svg class="icon"><path d="M0 0"/>', "<button>Share", '<video src="a.mp4">', "<select><option>One<option>Two",
+    "<p><button>Share</p>", "<div><span><video></span></div>", "<button><div>Share</div></button>", "<noscript><p>No scripts</p></noscript>"])
+def test_text_after_a_silent_element_stays(model, silent):
+    page = f"<html><body><article><h1>Title of it</h1><p>First words.</p>{silent}<p>Second words.</p><p>Third words.</p></article></body></html>"
+    assert model.extract(page).split("\n\n") == ["Title of it", "First words.", "Second words.", "Third words."]
+
+
+@pytest.mark.parametrize("head", ["<head><title>T</title><meta charset=utf-8>", "<head><title>T</title></head>", "<head><script>var a;</script><body>"])
+def test_head_ends_without_its_end_tag(model, head):
+    assert model.extract(f"<!DOCTYPE html><html>{head}<article><h1>Title of it</h1><p>First words.</p></article>") == "Title of it\n\nFirst words."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "plain words"), (4, "u", "<<< </p></div> &bad; <p"), (4, "u", "<div>" * 3000 + "deep"),
             (5, "u", "<article><p>" + "long text " * 100000 + "</p></article>")]

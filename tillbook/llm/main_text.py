@@ -26,7 +26,12 @@ TRAINING_PAGES = 1500  # made-up pages that the default model learns from
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 # Elements whose text is never shown as text of the page.
-SILENT = frozenset("script style noscript template head title svg math iframe object select textarea button canvas audio video".split())
+SILENT = frozenset("script style noscript noframes template title svg math iframe object select textarea button canvas audio video".split())
+# Elements that can stand in a page's head; any other one ends it.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Blocks that end a silent element without an end tag of its own.
+FLOW = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                 "header hr li main nav ol p pre section table tbody td th tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that end an open element of these kinds before they start.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,38 +55,95 @@ class Page(HTMLParser):
         self.texts: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("#page", 0)]  # tag and number of each open block
         self.links = 0
-        self.silent: list[str] = []
         self.new_run = True
+        self.in_head = False
+        self.silent: list[str] | None = None  # inline elements opened since a silent element without an end tag
+        self.parts: list[tuple[str, str, list]] = []  # kind, tag or text, attributes
         self.feed(html)
         self.close()
+        ends, i = self._silent_ends(), 0
+        while i < len(self.parts):
+            kind, value, attrs = self.parts[i]
+            if i in ends:
+                self.in_head &= value in HEAD
+                i = ends[i]
+            elif kind == "start":
+                self._start(value, attrs)
+            elif kind == "end":
+                self._close(value)
+            else:
+                self._text(value)
+            i += 1
+        del self.parts
         for element in reversed(self.elements[1:]):
             above = self.elements[element.parent]
             above.chars += element.chars
             above.linked += element.linked
 
-    def _end(self, tags: set[str], scopes: frozenset[str]) -> None:
-        """Close the innermost open block of these tags, unless a scope lies between."""
+    def handle_starttag(self, tag, attrs):
+        self.parts.append(("start", tag, attrs))
+
+    def handle_startendtag(self, tag, attrs):
+        if tag not in ("svg", "math"):  # only there does the slash mean an empty element
+            self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        self.parts.append(("end", tag, []))
+
+    def handle_data(self, data):
+        self.parts.append(("text", data, []))
+
+    def _silent_ends(self) -> dict[int, int]:
+        """Where each silent element ends that has its end tag before an enclosing block ends."""
+        ends: dict[int, int] = {}
+        opened: list[tuple[str, int]] = []
+        count: Counter[str] = Counter()
+        for i, (kind, tag, _) in enumerate(self.parts):
+            if kind == "text" or tag in INLINE or tag in VOID:
+                continue
+            if kind == "start":
+                opened.append((tag, i))
+                count[tag] += 1
+            elif count[tag]:
+                last = ""
+                while last != tag:
+                    last, start = opened.pop()
+                    count[last] -= 1
+                if tag in SILENT:
+                    ends[start] = i
+        return ends
+
+    def _end(self, tags: set[str], scopes: frozenset[str]) -> bool:
+        """Close the innermost open block of these tags, unless a scope lies between; tells whether there was one."""
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in tags:
                 del self.open[k:]
                 self.new_run = True
-                return
+                return True
             if self.open[k][0] in scopes:
-                return
+                break
+        return False
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attrs: list) -> None:
+        if tag == "head":
+            self.in_head = True
+            return
+        self.in_head &= tag in HEAD
         if tag in SILENT:
-            if tag not in VOID:
-                self.silent.append(tag)
+            self.silent = []
             return
-        if self.silent:
-            if self.silent[-1] != "head" or tag != "body":
+        if self.silent is not None:
+            if tag not in FLOW:
+                if tag in INLINE and tag not in VOID:
+                    self.silent.append(tag)
                 return
-            self.silent.clear()
+            self.silent = None
+        if self.in_head:
+            return
         if tag == "a":
             self.links = 1
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         if tag in INLINE and not (tag == "ins" and attrs):
             return
         self._end({"p"}, SCOPES)
@@ -98,21 +160,21 @@ class Page(HTMLParser):
         if tag not in VOID:
             self.open.append((tag, len(self.elements) - 1))
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if self.silent:
-            if tag in self.silent:
-                del self.silent[self.silent.index(tag):]
+    def _close(self, tag: str) -> None:
+        if tag == "head":
+            self.in_head, self.silent = False, None
+        if self.silent and tag in self.silent:
+            self.silent.remove(tag)
             return
         if tag == "a":
             self.links = 0
-        elif tag not in INLINE or tag == "ins":
-            self._end({tag}, frozenset())
+        if tag in INLINE and tag != "ins" or self._end({tag}, frozenset()):
+            self.silent = None
 
-    def handle_data(self, data):
-        if self.silent:
+    def _text(self, data: str) -> None:
+        if self.in_head and self.silent is None and data.strip():
+            self.in_head = False
+        if self.in_head or self.silent is not None:
             return
         number = self.open[-1][1]
         if self.new_run or not self.texts or self.texts[-1][0] != number:
