@@ -35,6 +35,15 @@ def test_two_languages_in_one_text(spark, documents, model):
     assert 0.5 < out[1].score < 0.85
 
 
+def test_four_languages_in_one_text(spark, documents, model):
+    parts = [" ".join(r.text for r in documents.where(held_out() & (F.col("lang") == lang)).orderBy("doc_id").limit(12).collect())[:1500]
+             for lang in ("de", "en", "es", "fr")]
+    assert {len(part) for part in parts} == {1500}
+    [row] = identify_languages(spark.createDataFrame([(0, " ".join(parts))], "doc_id long, text string"), model).collect()
+    assert {s.lang for s in row.languages} == {"de", "en", "es", "fr"}
+    assert all(0.18 < s.share < 0.32 for s in row.languages)
+
+
 def test_proportions_are_found():
     rng = np.random.default_rng(0)
     chances = rng.dirichlet(np.full(BINS, 0.1), size=3).astype(np.float32)

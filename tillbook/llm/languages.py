@@ -21,7 +21,6 @@ from tillbook.llm.words import slices, text_bytes
 BINS = 4096  # hashed trigrams
 AT_ONCE = 256  # texts solved together
 STEPS = 20
-MOST_LANGUAGES = 3  # in one text
 OVERLAP = 3  # a letter is part of three trigrams, so their likelihood counts a third
 
 UNKNOWN = "und"
@@ -61,7 +60,11 @@ def mixture(counts: np.ndarray, chances: np.ndarray, allowed: np.ndarray) -> tup
 
 def languages_of(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Proportions of the accepted languages in each text, all others 0."""
-    everything, _ = mixture(counts, chances, np.ones((len(counts), len(chances)), dtype=np.float32))
+    everything, likelihood = mixture(counts, chances, np.ones((len(counts), len(chances)), dtype=np.float32))
+    # No mixture is likelier than this: a further step can't raise the likelihood by more than its largest factor.
+    total = np.maximum(counts.sum(axis=1), 1)
+    factor = ((counts / (everything @ chances + 1e-30)) @ chances.T).max(axis=1) / total
+    most = (likelihood + total * np.log(np.maximum(factor, 1))) / OVERLAP
     order = np.argsort(-everything, axis=1, kind="stable")
     rank = np.argsort(order, axis=1, kind="stable")
     penalty = np.log(np.maximum(counts.sum(axis=1), 2)) / 2
@@ -69,11 +72,14 @@ def languages_of(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     single = counts @ np.log(chances).T
     best = np.eye(len(chances), dtype=np.float32)[single.argmax(axis=1)]
     value = single.max(axis=1) / OVERLAP
-    for number in range(2, min(MOST_LANGUAGES, len(chances)) + 1):
-        shares, likelihood = mixture(counts, chances, (rank < number).astype(np.float32))
-        score = likelihood / OVERLAP - penalty * 2 * (number - 1)
-        better = score > value
-        best[better], value[better] = shares[better], score[better]
+    for number in range(2, len(chances) + 1):
+        able = np.flatnonzero(most - penalty * 2 * (number - 1) > value)
+        if not len(able):
+            break
+        shares, likelihood = mixture(counts[able], chances, (rank[able] < number).astype(np.float32))
+        score = likelihood / OVERLAP - penalty[able] * 2 * (number - 1)
+        better = score > value[able]
+        best[able[better]], value[able[better]] = shares[better], score[better]
     return best
 
 
