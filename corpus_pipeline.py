@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing left goes."""
-    cut = repeats.without_repeats(docs, keep_row=True).where("n_removed = 0 or n_removed < n_words")
+    cut = repeats.without_repeats(docs, keep_row=True, layout=True).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select([changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns])

@@ -3,6 +3,15 @@
 import corpus_pipeline
 
 
+def test_the_rest_of_a_text_keeps_its_layout(spark):
+    shared = "\n".join(f"common{i}" for i in range(60))
+    rows = [(1, shared), (2, f"# Title\n\nfirst\tcell\n\n{shared}\n    indented  line\n\nlast line\n"), (3, f"  start {shared} goes on\n\nend"),
+            (4, f"{shared}\n\n  next\n"), (5, f"a\n\nb\n{shared}\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "cast(length(text) as long) n_chars")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert cut == {1: shared, 2: "# Title\n\nfirst\tcell\n\n    indented  line\n\nlast line\n", 3: "  start goes on\n\nend", 4: "  next\n", 5: "a\n\nb\n"}
+
+
 def test_each_stage_acts_on_what_is_left(spark):
     shared = " ".join(f"common{i}" for i in range(60))
     article = " ".join(f"word{i}" for i in range(200))

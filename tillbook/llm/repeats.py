@@ -9,6 +9,7 @@ Around anchors that several documents have, a second pass compares whole windows
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,22 +129,51 @@ def _windows(length: int):
     return windows
 
 
-def _cutter(length: int):
+def _joint(before: bytes, after: bytes) -> bytes:
+    """White space in place of a passage: the more line breaks of both sides, then the next word's indentation."""
+    if b"\n" not in after:
+        return before
+    breaks = max(before, after, key=lambda blank: blank.count(b"\n")) if before else before
+    return breaks[:breaks.rfind(b"\n") + 1] + after[after.rfind(b"\n") + 1:]
+
+
+def _without(text: bytes, stays: np.ndarray) -> bytes:
+    """The text without the words that don't stay, all else as it was."""
+    if stays.all():
+        return text
+    blanks = re.split(rb"[^\t-\r ]+", text)  # before, between and after the words
+    words = text.split()
+    out, before = [], blanks[0]
+    for i, word in enumerate(words):
+        if stays[i]:
+            out += before, word
+            before = blanks[i + 1]
+        elif i + 1 == len(words):
+            before = blanks[-1]
+        elif stays[i + 1]:
+            before = _joint(before, blanks[i + 1])
+    return b"".join(out) + before if out else b""
+
+
+def _cutter(length: int, layout: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts without the words that the spans of window starts cover."""
         for batch in batches:
             total, removed, texts = [], [], []
             for text, lows, highs in zip(*batch.columns[1:4], strict=True):
-                words = (text.as_py() or "").encode().split()
+                whole = (text.as_py() or "").encode()
+                words = whole.split()
                 kept = words
+                stays = np.ones(len(words), dtype=bool)
                 if lows.is_valid:
                     depth = np.zeros(len(words) + 1, dtype=np.int32)
                     np.add.at(depth, lows.values.to_numpy(), 1)
                     np.add.at(depth, highs.values.to_numpy() + length, -1)
-                    kept = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+                    stays = np.cumsum(depth[:-1]) == 0
+                    kept = [words[i] for i in np.flatnonzero(stays)]
                 total.append(len(words))
                 removed.append(len(words) - len(kept))
-                texts.append(b" ".join(kept).decode())
+                texts.append((_without(whole, stays) if layout else b" ".join(kept)).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()), *batch.columns[4:]],
                 names=["id", "n_words", "n_removed", "kept", *batch.schema.names[4:]])
@@ -157,11 +187,12 @@ def _by_row(spans: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50,
-                    keep_row: bool = False) -> DataFrame:
+                    keep_row: bool = False, layout: bool = False) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts in a row with a smaller id.
 
     Returns one row per input row: ``id``, ``n_words``, ``n_removed`` and ``kept``, the
-    remaining words joined by one space; with ``keep_row`` also ``row``, the input row as a struct. Words are runs of characters other than space
+    remaining words joined by one space, or with ``layout`` the text with its white space
+    as it was around them; with ``keep_row`` also ``row``, the input row as a struct. Words are runs of characters other than space
     and the controls 9 to 13, compared as they are. Windows are judged on the input, not
     on what is left. A null text has no words. Rows with a null id lose nothing and cause
     no removal; rows with the same id never affect each other. Other columns of the
@@ -181,4 +212,4 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole = F.struct(*[F.col("text").alias(c) if c == text_column else F.col(f"others.`{c}`") for c in docs.columns]).alias("row")
     cut = rows.join(_by_row(earlier), "key", "left").select("id", "text", "lows", "highs", *([whole] if keep_row else []))
     schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string")
-    return cut.mapInArrow(_cutter(length), StructType(schema.fields + cut.schema.fields[4:]))
+    return cut.mapInArrow(_cutter(length, layout), StructType(schema.fields + cut.schema.fields[4:]))
