@@ -90,6 +90,24 @@ def test_golden_buckets_and_profitability(spark):
     assert (p.income, p.expenses, p.net_profit, p.savings_rate) == (100, 103, -2, D("-2.5"))
 
 
+def test_price_lists_of_the_business_context_are_rows(spark):
+    from tillbook.plans import reports
+
+    i, e, c, d, b = (jobs._t(spark, sf_dir("sf0.001"), n)[0] for n in ("income", "expenses", "contributions", "debts", "movie_bookings"))
+    items = spark.range(1, 301).selectExpr("id item_id", "concat('item ', id) name", "cast(id as decimal(18,2)) price", "10 minutes", "true available")
+    rentals = items.selectExpr("item_id", "name title", "'drama' genre", "'movie' type", "1 seasons", "timestamp'2025-01-01' date_added")
+    context = reports.business_context(i, e, c, d, b, items, rentals, "2025-06-18")
+    rows = context.collect()
+    assert sorted(r["rank"] for r in rows if r.section == "services") == list(range(1, 301))
+    assert {r["rank"]: r.service.item_id for r in rows if r.section == "services"}[1] == 300
+    assert sum(r.section == "games" for r in rows) == 300
+    [summary] = [r for r in rows if r.section == "summary"]
+    assert {p.section: p.n for p in summary.price_lists} == {"games": 300, "services": 300} and summary.kpis
+    texts = {(r.section, r["rank"]): r.briefing for r in reports.business_briefing(context).collect()}
+    assert len(texts) == 601 and texts["services", 1] == "item 300 KES 300.00" and texts["games", 1] == "item 1 KES 1.00/h"
+    assert texts["summary", None].endswith("Price list entries: games 300; services 300")
+
+
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_bundles_from_rollups_equal_the_single_reports(spark, where):
     from tests.conftest import rows_of

@@ -86,15 +86,19 @@ def financial_report(income: DataFrame, expenses: DataFrame, debt_table: DataFra
 
 def business_context(income: DataFrame, expenses: DataFrame, contributions: DataFrame, debt_table: DataFrame,
                      booking_table: DataFrame, items: DataFrame, rentals: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """One nested snapshot record of the business at ``as_of`` for an assistant.
+    """Snapshot of the business at ``as_of`` for an assistant: a nested summary and the complete price lists.
 
-    Price lists are complete and in rank order, so the record grows with the catalogue.
+    The row of ``section`` ``summary`` holds the small sections and the length of each
+    price list. Every entry of the lists is a row of its own with its ``rank``, in
+    ``game`` (section ``games``) or ``service`` (section ``services``).
     """
     games = catalogue.game_price_list(items)
     services = catalogue.service_price_list(items)
     contrib = contributions.groupBy("type", "status").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total"), F.count(F.lit(1)).alias("n"))
-    return nested_record({
+    lengths = games.agg(F.count(F.lit(1)).alias("n")).select(F.lit("games").alias("section"), "n").unionByName(
+        services.agg(F.count(F.lit(1)).alias("n")).select(F.lit("services").alias("section"), "n"))
+    summary = nested_record({
         "kpis": ledger.calendar_kpis(income, expenses, as_of),
         "categories": ledger.category_totals(income, expenses),
         "recent_entries": ledger.recent_entries(income, expenses, 5),
@@ -104,9 +108,13 @@ def business_context(income: DataFrame, expenses: DataFrame, contributions: Data
         "contributions": contrib,
         "debt_portfolio": debts.debt_portfolio(debt_table),
         "inventory": catalogue.inventory_counts(rentals),
-        "games": games.select("rank", *[c for c in games.columns if c != "rank"]),
-        "services": services.select("rank", *[c for c in services.columns if c != "rank"]),
-    }).withColumn("as_of", F.lit(parse_date(as_of)))
+        "price_lists": lengths,
+    }).select(F.lit("summary").alias("section"), F.lit(None).cast("bigint").alias("rank"), "*")
+    for section, entry, prices in (("games", "game", games), ("services", "service", services)):
+        rows = prices.select(F.lit(section).alias("section"), F.col("rank").cast("bigint").alias("rank"),
+                             F.struct(*[c for c in prices.columns if c != "rank"]).alias(entry))
+        summary = summary.unionByName(rows, allowMissingColumns=True)
+    return summary.withColumn("as_of", F.lit(parse_date(as_of)))
 
 
 def _kes(c) -> F.Column:
@@ -121,7 +129,7 @@ def _list_or(arr: F.Column, fn, empty: str) -> F.Column:
 
 
 def business_briefing(context: DataFrame) -> DataFrame:
-    """Text digest of the business snapshot, one line per section."""
+    """Text digest of the business snapshot: the summary with one line per section, and a line per price list entry."""
     kpis = _list_or(F.col("kpis"), lambda r: F.concat(r["period"], F.lit(": income "), _kes(r["income"]),
                                                       F.lit(", expenses "), _kes(r["expenses"]),
                                                       F.lit(", profit "), _kes(r["profit"])), "no data")
@@ -139,9 +147,9 @@ def business_briefing(context: DataFrame) -> DataFrame:
                                                                       F.coalesce(r["customer_name"], F.lit("?")), F.lit(" on "),
                                                                       F.coalesce(r["pick_date"].cast("string"),
                                                                                  F.lit("no date"))), "none")
-    games = _list_or(F.col("games"), lambda r: F.concat(F.coalesce(r["name"], F.lit("?")), F.lit(" "), _kes(r["price_per_hour"]),
-                                                        F.lit("/h")), "none")
-    services = _list_or(F.col("services"), lambda r: F.concat(F.coalesce(r["name"], F.lit("?")), F.lit(" "), _kes(r["price"])), "none")
+    game = F.concat(F.coalesce(F.col("game.name"), F.lit("?")), F.lit(" "), _kes("game.price_per_hour"), F.lit("/h"))
+    service = F.concat(F.coalesce(F.col("service.name"), F.lit("?")), F.lit(" "), _kes("service.price"))
+    lengths = _list_or(F.col("price_lists"), lambda r: F.concat(r["section"], F.lit(" "), r["n"].cast("string")), "none")
     contrib = _list_or(F.col("contributions"), lambda r: F.concat(F.coalesce(r["type"], F.lit("?")), F.lit("/"),
                                                                  F.coalesce(r["status"], F.lit("?")), F.lit(" "),
                                                                  _kes(r["total"])), "none")
@@ -150,8 +158,9 @@ def business_briefing(context: DataFrame) -> DataFrame:
         F.concat(F.lit("Figures: "), kpis), F.concat(F.lit("Categories: "), cats),
         F.concat(F.lit("Recent entries: "), recent), F.concat(F.lit("Last days: "), trend),
         F.concat(F.lit("Upcoming bookings: "), upcoming), F.concat(F.lit("Contributions: "), contrib),
-        F.concat(F.lit("Games: "), games), F.concat(F.lit("Services: "), services))
-    return context.select("as_of", F.array_join(lines, "\n").alias("briefing"))
+        F.concat(F.lit("Price list entries: "), lengths))
+    text = F.when(F.col("section") == "games", game).when(F.col("section") == "services", service).otherwise(F.array_join(lines, "\n"))
+    return context.select("as_of", "section", "rank", text.alias("briefing"))
 
 
 def property_briefing(profiles: DataFrame) -> DataFrame:
