@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import chat_format, jaccard, languages, main_text, mixing, near_vectors, neighbours, packing, repeats, sharding
+from tillbook.llm import (
+    chat_format,
+    jaccard,
+    languages,
+    main_text,
+    mixing,
+    near_vectors,
+    neighbours,
+    packing,
+    periodic,
+    repeats,
+    sharding,
+    spellings,
+    subwords,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +90,26 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard of at most 16 MB of text."""
     return sharding.shard_documents(_table(spark, tables_dir, "documents"), 16 << 20).withColumnRenamed("id", "doc_id")
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the strongest one, and digests of all runs and of the text without them."""
+    found = periodic.collapse_runs(documents).withColumn("best", periodic.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def spelling_forms(documents: DataFrame) -> DataFrame:
+    """Frequent words of the documents and the more frequent spelling that each is a variant of."""
+    return spellings.spelling_variants(documents)
+
+
+def subword_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text read back from them."""
+    read_back = subwords.decode_ids(subwords.encode_texts(_table(spark, tables_dir, "documents")))
+    return read_back.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                            F.sha2("text", 256).alias("decoded_sha256"))
