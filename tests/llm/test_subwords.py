@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillbook.llm.subwords import MODEL, Vocabulary, decode_ids, encode_texts
+from tillbook.llm.subwords import MODEL, decode_ids, encode_texts, read_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +19,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
-        return Vocabulary(file.read())
+    return read_vocabulary()
 
 
 ODD = ["", " ", "   ", " " * 17 + "a" + " " * 40, "▁▁ x▁y", "漢字①②  \x00a", "a" * 500, "<s></s><0x0A><unk>", "🙂‍🙂", "　x\n\n\n   y",
@@ -35,6 +34,7 @@ def test_ids_and_texts_match_the_library(spark, library):
     for row in decode_ids(encode_texts(rows)).collect():
         assert row.ids == library.encode(texts[row.id]), texts[row.id]
         assert row.text == library.decode(row.ids)
+    assert {tuple(map(str, r)) for r in encode_texts(rows, decoded=True).collect()} == {tuple(map(str, r)) for r in decode_ids(encode_texts(rows)).collect()}
 
 
 @pytest.mark.parametrize("text", [" " * 300_000, "a" * 300_000, "\n" * 100_000, "the end. " * 50_000,

@@ -109,7 +109,7 @@ def spelling_forms(documents: DataFrame) -> DataFrame:
 
 def subword_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's subword ids and of the text read back from them."""
-    read_back = subwords.decode_ids(subwords.encode_texts(_table(spark, tables_dir, "documents")))
+    read_back = subwords.encode_texts(_table(spark, tables_dir, "documents"), decoded=True)
     return read_back.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                             F.sha2("text", 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ from tillbook.llm.words import slices, text_bytes
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-SLICE = 8 << 20  # bytes of text encoded together
+SLICE = 4 << 20  # bytes of text encoded together
 LONG = 4096  # symbols; longer words are merged pair by pair, as every round passes over all of a word
 NONE = np.iinfo(np.int32).max
 NORMAL, BYTE = 1, 6  # types of pieces in the model file
@@ -59,10 +59,8 @@ class Vocabulary:
         for char in sorted({c for piece in normal for c in piece} - set(normal)):
             symbols[char] = len(texts) + len(symbols) - len(normal)
         self.width = len(texts) + len(symbols) - len(normal)
-        self.chars = np.full(0x110000, -1, dtype=np.int32)
-        for symbol, i in symbols.items():
-            if len(symbol) == 1:
-                self.chars[ord(symbol)] = i
+        chars = sorted((ord(symbol), i) for symbol, i in symbols.items() if len(symbol) == 1)
+        self.chars, self.char_symbols = (np.array(c, dtype=np.int64) for c in zip(*chars, strict=True))
         order = {score: n for n, score in enumerate(sorted({model.pieces[i].score for i in normal.values()}, reverse=True))}
         pairs = sorted((symbols[piece[:cut]] * self.width + symbols[piece[cut:]], i, order[model.pieces[i].score])
                        for piece, i in normal.items() for cut in range(1, len(piece))
@@ -187,7 +185,9 @@ class Vocabulary:
         beside = chars[:-1] << 21 | chars[1:]
         near = np.minimum(np.searchsorted(self.neighbours, beside), len(self.neighbours) - 1)
         cut[1:-1] |= self.neighbours[near] != beside
-        places, ids = self.merge(self.chars[chars], np.flatnonzero(cut[:-1]))
+        known = np.minimum(np.searchsorted(self.chars, chars), len(self.chars) - 1)
+        symbols = np.where(self.chars[known] == chars, self.char_symbols[known], -1).astype(np.int32)
+        places, ids = self.merge(symbols, np.flatnonzero(cut[:-1]))
         # Characters that are no piece are written as their bytes.
         other = (ids < 0) | (ids >= self.pieces)
         spelled = np.frombuffer("".join(map(chr, chars[places[other]].tolist())).encode(), dtype=np.uint8)
@@ -229,38 +229,40 @@ class Vocabulary:
         return pa.array([data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(bounds, bounds[1:], strict=False)], pa.string())
 
 
-def _encoder(content: bytes):
+def _encoder(vocabulary: Vocabulary, decoded: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content)
         for batch in batches:
             for start, texts in slices(batch.column(1), SLICE):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), vocabulary.encode(texts)], names=["id", "ids"])
+                ids = vocabulary.encode(texts)
+                columns = [batch.column(0).slice(start, len(texts)), ids, *([vocabulary.decode(ids)] if decoded else [])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "text"][:len(columns)])
     return encode
 
 
-def _decoder(content: bytes):
+def _decoder(vocabulary: Vocabulary):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column(1))], names=["id", "ids", "text"])
     return decode
 
 
-def _model(tokenizer_dir: str | None) -> bytes:
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in a folder, by default the one in TOKENIZER_DIR; tasks get it ready to use."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
-        return file.read()
+        return Vocabulary(file.read())
 
 
-def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_dir: str | None = None,
+                 decoded: bool = False) -> DataFrame:
     """The subword ids of every text, without begin and end ids: ``id`` and ``ids``, one row per input row.
 
-    The vocabulary is the model file in ``tokenizer_dir`` (by default the folder in
+    With ``decoded`` also ``text``, read back from the ids as ``decode_ids`` does. The vocabulary is the model file in ``tokenizer_dir`` (by default the folder in
     TOKENIZER_DIR). A null or empty text has no ids. Texts of any length are encoded
     whole; characters that the vocabulary lacks become their UTF-8 bytes' ids. Null and
     repeated ids are kept. Other columns are not read; an empty input gives an empty result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(_encoder(_model(tokenizer_dir)), "id long, ids array<int>")
+    return rows.mapInArrow(_encoder(read_vocabulary(tokenizer_dir), decoded), "id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(rows: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -270,4 +272,4 @@ def decode_ids(rows: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     UTF-8 become replacement characters.
     """
     return rows.select("id", F.col("ids").cast("array<int>").alias("ids")).mapInArrow(
-        _decoder(_model(tokenizer_dir)), "id long, ids array<int>, text string")
+        _decoder(read_vocabulary(tokenizer_dir)), "id long, ids array<int>, text string")
