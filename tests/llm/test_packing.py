@@ -70,5 +70,14 @@ def test_tokens_match_the_reference_tokenizer(spark, monkeypatch):
         assert at <= 2048 and at & (at - 1) == 0
 
 
+def test_very_long_blanks_lines_and_letters(spark):
+    texts = ["a" + " " * 700_000 + "b", "\n" * 400_000 + "x", "y" * 400_000, "<|endoftext|>" + "\t" * 400_000]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []

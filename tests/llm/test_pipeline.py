@@ -35,3 +35,29 @@ def test_each_stage_acts_on_what_is_left(spark):
     packed = stages["packing"](spark, mixed, "")
     assert sum(r.start == 0 for r in packed.collect()) == mixed.count()
 
+
+
+def made_up_documents(spark, folder, rows, columns="doc_id long, text string, lang string, source string, _copies int, row string, copies int, `a.b` int"):
+    """A table with columns that stages might use themselves, and without a length column."""
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_the_whole_run_packs_what_the_stages_keep(spark, tmp_path):
+    article = " ".join(f"word{i}" for i in range(200))
+    other = " ".join(f"other{i}" for i in range(120))
+    more = (7, "r", 1, 3)
+    rows = [(1, article, "en", "a", *more), (2, article + " more", "en", "a", *more), (3, None, "en", "a", *more), (4, "12 34", None, None, *more),
+            (5, other, "en", "b", *more), (5, other, "en", "b", *more), (None, "a text without an id", "en", None, *more), (6, " " * 400_000 + "blank", "en", "b", *more)]
+    pieces = corpus_pipeline.run(spark, made_up_documents(spark, tmp_path, rows)).collect()
+    assert {r.doc_id for r in pieces} <= {1, 5, 6, None} and {r.doc_id for r in pieces} >= {1}
+    for piece in pieces:
+        assert len(piece.ids) == 4 * piece.length
+    by_sequence = {}
+    for piece in pieces:
+        by_sequence.setdefault(piece.sequence_id, []).append(piece)
+    assert all(sum(p.length for p in held) <= 2048 for held in by_sequence.values())
+
+
+def test_an_empty_table(spark, tmp_path):
+    assert corpus_pipeline.run(spark, made_up_documents(spark, tmp_path, [])).collect() == []

@@ -28,3 +28,23 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Ta
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def group_numbers(*keys: np.ndarray) -> np.ndarray:
+    """Number of each row's group, from 0; a group's rows stand together."""
+    new = np.zeros(max(len(keys[0]) - 1, 0), dtype=bool)
+    for key in keys:
+        new |= key[1:] != key[:-1]
+    return np.cumsum(np.append(0, new))[:len(keys[0])]
+
+
+def group_slices(group: np.ndarray, weight: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into slices of whole groups that weigh ``most`` or less; a heavier group comes alone."""
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    total = np.append(0, np.cumsum(weight, dtype=np.int64))
+    start = 0
+    while start < len(group):
+        fits = int(np.searchsorted(total[ends], total[start] + most, side="right"))
+        end = int(ends[max(fits - 1, np.searchsorted(ends, start, side="right"))])
+        yield start, end
+        start = end

@@ -14,17 +14,21 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import components
+from tillbook.llm.groups import group_numbers, group_slices, whole_groups
 from tillbook.llm.storage import checkpointed, stored
 from tillbook.llm.words import mix, shingle_sets, slices
 
 BAND_RATIO = 1.5  # size bands [1.5^b, 1.5^(b+1))
-GROUPS = 24  # groups of parts enumerated at most; see signatures()
+GROUPS = 24  # groups of parts enumerated at most unless asked for more; see signatures()
 SKETCH = 256  # cells of the fingerprint that bounds the difference of two sets
 BLOCK = 2048  # members of a signature compared in one task at once
+TILE_SHINGLES = 1 << 20  # shingles of the texts compared in one task at once
+SLICE = 4 << 20  # bytes of text compared together; a tile with more is held whole
 
 PROFILE = "id long, key long, size long, signatures array<long>, sketch binary"
 
@@ -38,14 +42,14 @@ def _cell_sums(values: np.ndarray, cells: np.ndarray, total: int) -> np.ndarray:
     return out
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, most_groups: int = GROUPS) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sets of sorted shingle hashes: (set number, signature).
 
     A band whose sets differ in at most k shingles has ceil((k + 1) / 2) groups of three
     parts, so one group has a single differing part at most and two equal ones. Where the
     two are empty they say nothing about a set, so they are signed once with each of the
     set's first shingles by hash: similar sets have one of these in common. All
-    groups are enumerated up to GROUPS. Beyond that (sets of about 200 shingles and more)
+    groups are enumerated up to ``most_groups``. Beyond that (sets of about 200 shingles and more)
     a pair exactly at the threshold is missed with a chance below 1e-7, and a closer pair
     with a far smaller one. A set is also signed for the next band when a similar set can
     lie there.
@@ -65,20 +69,20 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         differing = np.floor(2 * largest * (100 - percent) / (100 + percent))
         groups = np.maximum(np.ceil((differing + 1) / 2), 1).astype(np.int64)
         cell = (position * (3 * groups)[rows]).astype(np.int64)
-        kept = (cell < 3 * GROUPS) & used[rows]
-        sums = _cell_sums(scattered[kept], rows[kept] * (3 * GROUPS) + cell[kept], len(sizes) * 3 * GROUPS)
-        parts = sums.reshape(len(sizes), GROUPS, 3)
-        group = np.arange(GROUPS, dtype=np.uint64)[None, :]
+        kept = (cell < 3 * most_groups) & used[rows]
+        sums = _cell_sums(scattered[kept], rows[kept] * (3 * most_groups) + cell[kept], len(sizes) * 3 * most_groups)
+        parts = sums.reshape(len(sizes), most_groups, 3)
+        group = np.arange(most_groups, dtype=np.uint64)[None, :]
         for left, right in combinations(range(3), 2):
             a, b = parts[:, :, left], parts[:, :, right]
             signed = used[:, None] & (group < groups[:, None].astype(np.uint64))
             valid = signed & ((a != 0) | (b != 0))
-            tag = (band.astype(np.uint64)[:, None] * np.uint64(GROUPS) + group) * np.uint64(9) + np.uint64(3 * left + right)
+            tag = (band.astype(np.uint64)[:, None] * np.uint64(most_groups) + group) * np.uint64(9) + np.uint64(3 * left + right)
             value = mix(mix(a + tag) * np.uint64(3) + b)
             found_rows.append(np.nonzero(valid)[0])
             found.append(value[valid])
             # not needed for equal sets, which share a part that is not empty, nor where chance decides anyway
-            bare, at = np.nonzero(signed & ~valid & ((differing > 0) & (groups <= GROUPS))[:, None])
+            bare, at = np.nonzero(signed & ~valid & ((differing > 0) & (groups <= most_groups))[:, None])
             counts = sizes[bare] * (100 - percent) // 100 + 1
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             shingles = hashes[np.repeat(first[bare], counts) + nth]
@@ -97,7 +101,7 @@ def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums.astype(np.uint8).reshape(-1, SKETCH)
 
 
-def _profiler(shingle: int, percent: int):
+def _profiler(shingle: int, percent: int, most_groups: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()  # copies in a batch are profiled once
@@ -105,7 +109,7 @@ def _profiler(shingle: int, percent: int):
                 hashes, first = shingle_sets(texts, shingle)
                 keys = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
                 fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()]) & (np.diff(first) > 0)
-                rows, values = signatures(hashes, first, percent)
+                rows, values = signatures(hashes, first, percent, most_groups)
                 kept = fresh[rows]
                 counts = np.bincount(rows[kept], minlength=len(texts))
                 lists = pa.ListArray.from_arrays(
@@ -119,79 +123,121 @@ def _profiler(shingle: int, percent: int):
     return profile
 
 
-def _verifier(shingle: int, percent: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, left in slices(batch.column(2), 1 << 20):
-                part = batch.slice(start, len(left))
-                a, a_first = shingle_sets(left, shingle)
-                b, b_first = shingle_sets(part.column(3).cast(pa.large_string()), shingle)
-                linked = []
-                for i in range(len(left)):
-                    x, y = a[a_first[i]:a_first[i + 1]], b[b_first[i]:b_first[i + 1]]
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
-                yield part.select([0, 1]).filter(pa.array(linked))
-    return verify
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables that end where a group ends; the rows come sorted by the first ``keys`` columns."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        same = np.ones(batch.num_rows, dtype=bool)
-        for k in range(keys):
-            column = batch.column(k).to_numpy(zero_copy_only=False)
-            same &= column == column[-1]
-        cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        elif held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in range(keys)):
-            yield pa.Table.from_batches(held)
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _comparer(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of different roots in one tile whose sketches leave room for a link."""
-        for table in _whole_groups(batches, 3):
+        """Roots that may be linked, as their members' sketches leave room for it; enough pairs to connect them."""
+        for table in whole_groups(batches, 3):
             table = table.combine_chunks()
-            signature, i, j, side, key, root, size = (table.column(k).to_numpy() for k in range(7))
-            marks = np.frombuffer(b"".join(table.column(7).to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
-            at, lag = np.arange(len(key)), 0
+            signature, i, j, side, root, size = (table.column(k).to_numpy() for k in range(6))
+            marks = np.frombuffer(b"".join(table.column(6).to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+            names, label = np.unique(root, return_inverse=True)
+            joined = np.arange(len(names))  # label of the roots found to hang together
+            found = []
+            at, lag = np.arange(len(root)), 0
             while True:
                 lag += 1
-                at = at[at + lag < len(key)]
+                at = at[at + lag < len(root)]
                 to = at + lag
                 same = (signature[at] == signature[to]) & (i[at] == i[to]) & (j[at] == j[to])
                 at = at[same]
                 if not len(at):
                     break
                 to = at + lag
-                open_ = (root[at] != root[to]) & ((i[at] == j[at]) | (side[at] != side[to]))
+                open_ = (joined[label[at]] != joined[label[to]]) & ((i[at] == j[at]) | (side[at] != side[to]))
                 x, y = at[open_], to[open_]
                 allowed = (size[x] + size[y]) * (100 - percent) // (100 + percent)
                 close = np.abs(size[x] - size[y]) <= allowed
                 x, y, allowed = x[close], y[close], allowed[close]
                 close = (marks[x] != marks[y]).sum(axis=1) <= allowed
-                x, y = key[x[close]], key[y[close]]
-                if len(x):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+                for a, b in np.unique(np.stack([label[x[close]], label[y[close]]]), axis=1).T.tolist():
+                    if joined[a] != joined[b]:
+                        found.append((a, b))
+                        joined[joined == joined[b]] = joined[a]
+            if found:
+                a, b = names[np.array(found).T]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
     return compare
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs of text keys whose texts reach the threshold."""
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    whole = pairs.distinct().join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return whole.mapInArrow(_verifier(shingle, percent), "a long, b long")
+def _verifier(shingle: int, percent: int):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between roots of one tile, proved on whole texts; enough to connect all that are linked."""
+        for table in whole_groups(batches, 3):
+            table = table.combine_chunks()
+            group = group_numbers(*(table.column(k).to_numpy() for k in range(3)))
+            texts = table.column("text").combine_chunks().cast(pa.large_string())
+            for begin, end in group_slices(group, pc.binary_length(texts).to_numpy(), SLICE):
+                hashes, first = shingle_sets(texts.slice(begin, end - begin), shingle)
+                marks, size = sketches(hashes, first), np.diff(first)
+                root = table.column("root").to_numpy()[begin:end].copy()
+                asks, answers = (table.column(c).to_numpy()[begin:end] for c in ("asks", "answers"))
+                bounds = np.flatnonzero(np.append(True, np.diff(group[begin:end]) != 0)).tolist() + [end - begin]
+                found = []
+                for a, b in zip(bounds, bounds[1:], strict=False):
+                    for x in (a + np.flatnonzero(asks[a:b])).tolist():
+                        y = a + np.flatnonzero(answers[a:b] & (root[a:b] != root[x]))
+                        apart = (marks[y] != marks[x]).sum(axis=1)
+                        near = apart <= (size[x] + size[y]) * (100 - percent) // (100 + percent)
+                        own = hashes[first[x]:first[x + 1]]
+                        for k in y[near][np.argsort(apart[near], kind="stable")].tolist():
+                            if root[k] == root[x]:
+                                continue
+                            common = len(np.intersect1d(own, hashes[first[k]:first[k + 1]], assume_unique=True))
+                            if common and 100 * common >= percent * (size[x] + size[k] - common):
+                                found.append((root[x], root[k]))
+                                root[a:b][root[a:b] == root[k]] = root[x]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(found, dtype=np.int64).T], names=["a", "b"])
+    return verify
+
+
+def _links(tiles: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links proved in tiles: every text that ``asks`` is compared with those of its tile that ``answers``, unless their roots are equal."""
+    whole = tiles.join(texts, "key").select("tile", "i", "j", "root", "asks", "answers", "text")
+    return (whole.repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
+            .mapInArrow(_verifier(shingle, percent), "a long, b long"))
+
+
+def _blocks(size):
+    """Number of blocks for sets of ``size`` shingles in all."""
+    return F.ceil(size / TILE_SHINGLES).cast("int")
+
+
+def _with_leaders(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Tiles that hold one member of a signature and all texts that share one with it."""
+    leader = members.groupBy("signature").agg(F.min_by("key", F.xxhash64("key")).alias("tile"))
+    pairs = members.join(leader, "signature").where("key <> tile").select("tile", "key").distinct()
+    sized = checkpointed(pairs.join(sizes, "key"))
+    blocks = sized.groupBy("tile").agg(_blocks(F.sum("size")).alias("blocks"))
+    block = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")
+    others = sized.join(blocks, "tile").select("tile", block.alias("i"), "key", F.lit(False).alias("asks"))
+    leaders = blocks.select("tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), F.col("tile").alias("key"), F.lit(True).alias("asks"))
+    return leaders.unionByName(others).select("tile", "i", F.lit(0).alias("j"), "key", F.col("key").alias("root"), "asks", (~F.col("asks")).alias("answers"))
+
+
+def _across_roots(clusters: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Tiles that compare texts of different roots in a cluster.
+
+    The texts of a cluster's largest root only answer, so a cluster with few others costs
+    little more than one pass over its texts.
+    """
+    tiles = clusters.select(F.col("node").alias("root"), F.col("root").alias("tile"))
+    tiles = tiles.unionByName(tiles.select(F.col("tile").alias("root"), "tile").distinct())
+    held = checkpointed(roots.join(tiles, "root").join(sizes, "key"))
+    by_root = held.groupBy("tile", "root").agg(F.sum("size").alias("size"))
+    totals = by_root.groupBy("tile").agg(F.max_by("root", F.struct("size", "root")).alias("main"), _blocks(F.sum("size")).alias("answer_blocks"),
+                                         F.greatest(_blocks(F.sum("size") - F.max("size")), F.lit(1)).alias("ask_blocks"))
+    placed = held.join(totals, "tile").withColumn("hash", F.xxhash64("key", F.lit(1)))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    asks = placed.where("root <> main").select("tile", F.pmod("hash", "ask_blocks").cast("int").alias("i"), every("answer_blocks").alias("j"),
+                                               "key", "root", F.lit(True).alias("asks"), F.lit(False).alias("answers"))
+    answers = placed.select("tile", every("ask_blocks").alias("i"), F.pmod("hash", "answer_blocks").cast("int").alias("j"),
+                            "key", "root", F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    # A text that asks and answers in the same tile comes once.
+    return asks.unionByName(answers).groupBy("tile", "i", "j", "key", "root").agg(F.max("asks").alias("asks"), F.max("answers").alias("answers"))
 
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -211,7 +257,7 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
-                   percent: int = 80) -> DataFrame:
+                   percent: int = 80, most_groups: int = GROUPS) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: ``id``, ``text_key`` (64-bit hash of the text),
@@ -222,25 +268,29 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id as group. Equal texts are always in one group. Null ids are ignored in the choice
     of the smallest id, so a group of null ids only has group null. Other columns of the
     input are not read; an empty input gives an empty result.
+
+    With the default ``most_groups`` a pair of large sets exactly at the threshold is missed
+    with a chance below 1e-7 (see ``signatures``). With a quarter of the largest set's
+    shingles or more no pair is missed, for signatures that grow with the texts.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("key"),
                        F.col(text_column).alias("text"))
-    profiles = stored(rows.mapInArrow(_profiler(shingle, percent), PROFILE))
+    profiles = stored(rows.mapInArrow(_profiler(shingle, percent, most_groups), PROFILE))
     sets = profiles.where("sketch is not null")
     signed = sets.select(F.explode("signatures").alias("signature"), "key")
     shared = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     members = checkpointed(signed.join(shared.select("signature"), "signature").distinct())
-    texts = stored(rows.select("key", "text").join(members.select("key").distinct(), "key", "left_semi")
-                   .dropDuplicates(["key"]))
-
-    # First join each set with one member of each of its signatures, then compare what is still apart.
-    leader = members.groupBy("signature").agg(F.min_by("key", F.xxhash64("key")).alias("leader"))
-    pairs = members.join(leader, "signature").where("key <> leader").select(
-        F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-    links = checkpointed(_linked(pairs, texts, shingle, percent))
+    marks = sets.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+        F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    marks = checkpointed(marks)
+    texts = stored(rows.select("key", "text").join(marks.select("key"), "key", "left_semi").dropDuplicates(["key"]))
+
+    # First compare each text with one other of each of its signatures.
+    sizes = marks.select("key", "size")
+    links = checkpointed(_links(_with_leaders(members, sizes), texts, shingle, percent))
     roots = components(links)
-    placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "root", F.coalesce("root", "key"))
+    # Roots that still share a signature and whose sketches leave room for a link form clusters.
+    placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     apart = placed.groupBy("signature").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high").select(
         "signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
@@ -249,11 +299,13 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      F.when(F.col("block") <= F.col("other"), 0).otherwise(1).alias("side"), "key", "root"))
-    marks = sets.groupBy("key").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    tiles = tiles.join(marks, "key").select("signature", "i", "j", "side", "key", "root", "size", "sketch")
-    rest = (tiles.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+    tiles = tiles.join(marks, "key").select("signature", "i", "j", "side", "root", "size", "sketch")
+    near = (tiles.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
             .mapInArrow(_comparer(percent), "a long, b long"))
-    more = checkpointed(_linked(rest, texts, shingle, percent))
+    clusters = components(near)
+    # Within a cluster whole texts are compared across roots.
+    placed = sizes.select("key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    more = checkpointed(_links(_across_roots(clusters, placed, sizes), texts, shingle, percent))
     roots = components(links.unionByName(more))
 
     rows = profiles.select("id", F.col("key").alias("text_key"), "size")

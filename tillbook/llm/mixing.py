@@ -126,15 +126,15 @@ def mix_sources(rows: DataFrame, weights: DataFrame, share: float, most: float =
 
 def take_copies(docs: DataFrame, mix: DataFrame, id_column: str, source_column: str, size) -> DataFrame:
     """Every row of ``docs`` as often as ``mix`` says; ``size`` is the expression it was sized by."""
-    columns = docs.columns
-    plan = mix.where("copies > 0").select(F.col("id").alias("_id"), F.col("source").alias("_source"),
-                                          F.col("size").alias("_size"), F.col("copies").alias("_copies"))
-    same = (F.col("_own_id").eqNullSafe(F.col("_id")) & F.col("_own_source").eqNullSafe(F.col("_source"))
-            & (F.col("_own_size") == F.col("_size")))
-    sized = docs.select("*", F.col(id_column).cast("long").alias("_own_id"), F.col(source_column).cast("string").alias("_own_source"),
-                        F.coalesce(size.cast("long"), F.lit(0)).alias("_own_size"))
-    return sized.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        [F.col(f"`{c}`") for c in columns])
+    plan = mix.where("copies > 0").select(F.struct("id", "source", "size").alias("planned"), "copies")
+    key = F.struct(F.col(id_column).cast("long").alias("id"), F.col(source_column).cast("string").alias("source"),
+                   F.coalesce(size.cast("long"), F.lit(0)).alias("size"))
+    sized = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    same = F.lit(True)
+    for part in ("id", "source", "size"):
+        same &= F.col(f"key.{part}").eqNullSafe(F.col(f"planned.{part}"))
+    taken = sized.join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("row.*")
 
 
 def word_count(text_column: str = "text"):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 GROUP_TOKENS = 1 << 22  # tokens packed together; bounds a task's memory
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ANY_TEXT_VOCABULARY = "byte_bpe_50k.json"  # the same one for the library that takes any text
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
@@ -120,7 +121,28 @@ def encoder(vocabulary: bytes):
     return ENCODINGS[name]
 
 
-def _packer(vocabulary: bytes, capacity: int, end_id: int):
+def _token_ids(vocabulary: bytes, any_text_vocabulary: bytes):
+    """A function from a text to its ids.
+
+    The fast encoder gives up on hundreds of thousands of blanks in a row; such texts go to
+    another library, which gives the same ids.
+    """
+    fast = encoder(vocabulary)
+    slow = []
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not slow:
+                from tokenizers import Tokenizer
+
+                slow.append(Tokenizer.from_str(any_text_vocabulary.decode()))
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return ids
+
+
+def _packer(vocabulary: bytes, any_text_vocabulary: bytes, capacity: int, end_id: int):
     def packed(ids: list[int | None], tokens: list[np.ndarray], first_sequence: int) -> tuple[int, pa.RecordBatch]:
         sequences = pack([len(t) for t in tokens], capacity)
         rows = []
@@ -135,12 +157,12 @@ def _packer(vocabulary: bytes, capacity: int, end_id: int):
         return len(sequences), pa.RecordBatch.from_arrays(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_to_numpy
+        encode = _token_ids(vocabulary, any_text_vocabulary)
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                found = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 ids.append(doc_id)
                 tokens.append(found)
                 held += len(found)
@@ -164,15 +186,18 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` within the sequence. Every token lies in exactly one piece, pieces fill a
     sequence without gaps, and sequences shorter than ``capacity`` have a power of two as
-    length, so nothing is padded. A null or empty text has only ``end_id``. Null and
+    length, so nothing is padded. A null or empty text has only ``end_id``; a text longer
+    than a sequence is cut into several, however long it is. Null and
     repeated ids are kept as they are. Other columns are not read; an empty input
     gives an empty result.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, VOCABULARY), "rb") as file:
-        vocabulary = file.read()
+    contents = []
+    for name in (VOCABULARY, ANY_TEXT_VOCABULARY):
+        with open(os.path.join(folder, name), "rb") as file:
+            contents.append(file.read())
     # The row's place in its input partition keeps copies of a row apart; a task that runs again sees the same order.
     dealt = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                         F.xxhash64(id_column, F.monotonically_increasing_id()).alias("deal"))
     return (dealt.repartition("deal").sortWithinPartitions("deal", "id").select("id", "text")
-            .mapInArrow(_packer(vocabulary, capacity, end_id), PIECES))
+            .mapInArrow(_packer(*contents, capacity, end_id), PIECES))

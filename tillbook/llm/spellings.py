@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.groups import whole_groups
+from tillbook.llm.groups import group_numbers, group_slices, whole_groups
 from tillbook.llm.storage import checkpointed
 from tillbook.llm.words import slices, text_bytes
 
@@ -109,17 +109,6 @@ def one_letter_apart(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
-def _cuts(key: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Runs of whole groups with ``most`` rows or fewer, larger groups alone."""
-    ends = np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(key))
-    start = 0
-    while start < len(key):
-        first = int(np.searchsorted(ends, start, side="right"))
-        last = max(int(np.searchsorted(ends, start + most, side="right")) - 1, first)
-        yield start, int(ends[last])
-        start = int(ends[last])
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every word of a group the number of words near it and the most frequent of them.
 
@@ -128,8 +117,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, 4):
         table = table.combine_chunks()
         short, key, i, j, side, front, n = (table.column(c).to_numpy() for c in ("short", "key", "i", "j", "side", "front", "n"))
-        group = np.cumsum(np.append(0, (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]) | (short[1:] != short[:-1])))
-        for a, b in _cuts(group, TILE):
+        group = group_numbers(short, key, i, j)
+        for a, b in group_slices(group, np.ones(len(group)), TILE):
             words = table.column("word").slice(a, b - a).combine_chunks()
             letters = letter_table(words)
             x, y = one_letter_apart(letters)
