@@ -3,17 +3,27 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, sf_dir
 from tillbook.plans import jobs, runs
 from tillbook.sources import read_current, read_table
+from tillbook.sources.releases import Store
 
 
 def _out():
     return tempfile.mkdtemp(prefix="tillbook-runs-")
 
 
+def published(spark, out, name, root=None):
+    return Store(spark, out, root or sf_dir()).read(name)
+
+
+def total(df, *columns):
+    return df.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in columns).alias("v")).agg(F.sum("v")).first()[0]
+
+
 def test_daily_earnings_versions_do_not_overwrite(spark):
     out = _out()
     first = runs.publish_daily_earnings(spark, sf_dir(), out)
@@ -38,11 +48,11 @@ def test_ingest_is_idempotent(spark):
 def test_settlement_replay_changes_nothing(spark):
     out = _out()
     a = runs.run_settlement(spark, sf_dir(), out)
-    debts_first = rows_of(read_current(spark, out, "debts"))
+    debts_first = rows_of(published(spark, out, "debts"))
     b = runs.run_settlement(spark, sf_dir(), out)
     assert a["income_added"] > 0 and b["income_added"] == 0 and b["rejects_added"] == 0
-    assert rows_of(read_current(spark, out, "debts")) == debts_first
-    posted = spark.read.parquet(f"{out}/income")
+    assert rows_of(published(spark, out, "debts")) == debts_first
+    posted = published(spark, out, "income").join(read_table(spark, sf_dir(), "income"), "id", "left_anti")
     settled = jobs.settle_debts(spark, sf_dir()).where("outcome = 'applied' AND posted_amount IS NOT NULL")
     assert posted.count() == settled.count()
     total_posted = posted.agg(F.sum("amount")).first()[0]
@@ -52,10 +62,10 @@ def test_settlement_replay_changes_nothing(spark):
 def test_allocation_replay_changes_nothing(spark):
     out = _out()
     a = runs.run_allocation(spark, sf_dir(), out)
-    roll_first = rows_of(read_current(spark, out, "monthly_payments"))
+    roll_first = rows_of(published(spark, out, "monthly_payments"))
     b = runs.run_allocation(spark, sf_dir(), out)
     assert a["transactions_added"] > 0 and b["transactions_added"] == 0 and b["merged_added"] == 0
-    assert rows_of(read_current(spark, out, "monthly_payments")) == roll_first
+    assert rows_of(published(spark, out, "monthly_payments")) == roll_first
     assert a["quarantined"] == jobs.allocate_rent_payments(spark, sf_dir()).where("error_code IS NOT NULL").count()
 
 
@@ -78,7 +88,7 @@ def test_credit_settlement_writes(spark):
     assert b["transactions_added"] == 0
     ok = jobs.settle_from_credit_for(spark, sf_dir(), req).where("error_code IS NULL")
     assert a["transactions_added"] == ok.count()
-    new_t = {r.id: r.tenant_credit for r in read_current(spark, out, "tenants").collect()}
+    new_t = {r.id: r.tenant_credit for r in published(spark, out, "tenants").collect()}
     for r in ok.collect():
         assert new_t[r.tenant_id] == r.credit_after
 
@@ -100,7 +110,7 @@ def test_published_debts_take_only_new_events(spark):
     arrive(2**53 + 2, 20)
     for added in (1, 0):
         assert runs.run_settlement(spark, root, out)["income_added"] == added
-        assert read_current(spark, out, "debts").first().amount_settled == 50
+        assert published(spark, out, "debts", root).first().amount_settled == 50
 
 
 def test_daily_books_book_every_entry_once(spark):
@@ -111,3 +121,89 @@ def test_daily_books_book_every_entry_once(spark):
     assert sum(first[n] for n in names) == sum(read_table(spark, sf_dir(), n).count() for n in ("income", "expenses", "contributions"))
     assert all(again[n] == 0 for n in names)
     assert rows_of(spark.read.parquet(again["daily_books"])) == rows_of(spark.read.parquet(first["daily_books"]))
+
+
+PAID = ("rent_paid", "water_paid", "garbage_paid", "deposit_paid", "penalties_paid")
+
+
+def test_nightly_posting_moves_money_without_gain_or_loss(spark):
+    out = _out()
+    first = {r.table_name: r for r in runs.run_nightly_posting(spark, sf_dir(), out, "2025-06-01").collect()}
+    again = {r.table_name: r for r in runs.run_nightly_posting(spark, sf_dir(), out, "2025-06-01").collect()}
+    assert again == first and set(first) == {"debts", "income", "monthly_payments", "tenants", "transactions"}
+    rise = {n: r.total_after - r.total_before for n, r in first.items()}
+    assert rise["debts"] == rise["income"] > 0
+    paid = jobs.allocate_rent_payments(spark, sf_dir()).where("error_code IS NULL").select("id").distinct()
+    given = read_table(spark, sf_dir(), "rent_payments").dropDuplicates(["id"]).join(paid, "id", "left_semi")
+    earmarked = total(given, "rent", "water", "garbage", "penalty", "deposit")
+    assert rise["monthly_payments"] + rise["tenants"] == earmarked
+    spent = total(published(spark, out, "transactions").where("method = 'credit_settlement'"), "total_amount")
+    assert spent > 0 and first["transactions"].total_after == earmarked + spent
+
+
+def test_a_run_cut_off_before_publishing_leaves_no_trace(spark, monkeypatch):
+    cut, whole = _out(), _out()
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "publish", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            runs.run_nightly_posting(spark, sf_dir(), cut, "2025-06-01")
+    assert rows_of(published(spark, cut, "debts")) == rows_of(read_table(spark, sf_dir(), "debts"))
+    repeated = runs.run_nightly_posting(spark, sf_dir(), cut, "2025-06-01").collect()
+    assert repeated == runs.run_nightly_posting(spark, sf_dir(), whole, "2025-06-01").collect()
+
+
+def test_two_runs_at_once_do_not_overwrite_each_other(spark):
+    out = _out()
+    slow, fast = Store(spark, out, sf_dir()), Store(spark, out, sf_dir())
+    for store in (slow, fast):
+        store.replace("tenants", store.read("tenants").limit(1))
+    fast.publish()
+    with pytest.raises(RuntimeError, match="another run"):
+        slow.publish()
+
+
+def test_runs_in_turn_keep_what_earlier_ones_published(spark):
+    """Every writing job once, then all again: no amount, deletion or edit is lost, and nothing counts twice."""
+    out = _out()
+    debts, users, contributions = (read_table(spark, sf_dir(), n) for n in ("debts", "app_users", "contributions"))
+    gone = debts.where("status = 'settled'").orderBy("id").limit(3).select("id")
+    marks = contributions.where("status = 'pending'").orderBy("id").limit(5).select("id", F.lit(None).cast("string").alias("new_date"))
+    names = {r.recorded_by for n in ("income", "expenses", "contributions", "debts") for r in read_table(spark, sf_dir(), n).select("recorded_by").distinct().collect()}
+    unused = [u.id for u in users.collect() if u.id not in names][:2]
+    first_user = users.where(~F.col("id").isin(unused)).orderBy("id").first().id
+    spark_rows = {
+        "statuses": spark.createDataFrame([(first_user, 1, "suspended"), (first_user, 2, None)], "id string, seq bigint, status string"),
+        "patches": spark.createDataFrame([(first_user, 1, '{"username": "renamed"}')], "id string, seq bigint, body string"),
+        "edits": debts.join(read_table(spark, sf_dir(), "debt_events").select(F.col("debt_id").alias("id")), "id", "left_anti").where(
+            "status = 'pending' AND income_category = 'PS Gaming'").orderBy("id").limit(1).select("id", F.lit(1).cast("bigint").alias("seq"), F.lit("Edited Name").alias("customer_name"))}
+    credit = spark.createDataFrame([(r.id, dt.date(2025, m, 1), m) for r in read_table(spark, sf_dir(), "tenants").orderBy("id").limit(40).collect() for m in (5, 6)],
+                                   "tenant_id string, period date, seq bigint")
+    steps = [lambda: runs.run_settlement(spark, sf_dir(), out), lambda: runs.run_allocation(spark, sf_dir(), out),
+             lambda: runs.run_credit_settlement(spark, sf_dir(), out, credit, "2025-06-18T09:00:00"),
+             lambda: runs.run_mark_contributions_paid(spark, sf_dir(), out, marks), lambda: runs.run_delete_debts(spark, sf_dir(), out, gone),
+             lambda: runs.run_delete_users(spark, sf_dir(), out, spark.createDataFrame([(u,) for u in unused], "id string")),
+             lambda: runs.run_status_changes(spark, sf_dir(), out, "app_users", spark_rows["statuses"], "2025-06-18"),
+             lambda: runs.run_patches(spark, sf_dir(), out, "app_users", spark_rows["patches"]),
+             lambda: runs.run_debt_edits(spark, sf_dir(), out, spark_rows["edits"]),
+             lambda: runs.run_month_end_close(spark, sf_dir(), out, "2025-06-30T23:00:00")]
+
+    def figures():
+        d, m, t = (published(spark, out, n) for n in ("debts", "monthly_payments", "tenants"))
+        return (d.count(), total(d, "amount_settled"), total(m, *PAID), total(t, "tenant_credit"), published(spark, out, "transactions").count(),
+                published(spark, out, "sms_outbox").count(), published(spark, out, "app_users").count(),
+                published(spark, out, "contributions").where("status = 'paid'").count())
+
+    for step in steps:
+        step()
+    first = figures()
+    for step in steps:
+        step()
+    assert figures() == first
+    left = published(spark, out, "debts")
+    settled = jobs.settle_debts(spark, sf_dir()).where("outcome = 'applied'").join(gone.withColumnRenamed("id", "debt_id"), "debt_id", "left_anti")
+    assert left.count() == debts.count() - 3 and left.where("customer_name = 'Edited Name'").count() == 1
+    assert total(left, "amount_settled") == total(debts.join(gone, "id", "left_anti"), "amount_settled") + total(settled, "posted_amount")
+    user = published(spark, out, "app_users").where(F.col("id") == first_user).first()
+    assert (user.status, user.username) == ("suspended", "renamed")
+    assert published(spark, out, "statuses_app_users_outcomes").where("outcome = 'INVALID_STATUS'").count() == 1
+    assert published(spark, out, "app_users").count() == users.count() - len(unused)

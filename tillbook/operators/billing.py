@@ -422,7 +422,7 @@ def settle_from_credit(requests: DataFrame, tenants: DataFrame, monthly: DataFra
                     water_applied.cast(MONEY).alias("water_applied"),
                     (F.col("_cb") - F.col("_s")).cast(MONEY).alias("credit_after"),
                     (F.col("_owed") - F.col("_s")).cast(MONEY).alias("balance_after"),
-                    F.col("_err").alias("error_code"))
+                    F.col("_err").alias("error_code"), "seq")
 
 
 # --------------------------------------------------------------------------- statements
@@ -519,7 +519,7 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
       lowered by them; a missing month is created with water bill 0 and what is still owed.
     * ``tenants``: credit lowered to what is left.
     * ``transactions``: one ``credit_settlement`` row per accepted request, with an id
-      derived from the tenant and period so a replay writes the same row.
+      derived from the request, so a replay writes the same row.
     """
     ok = results.where(F.col("error_code").isNull())
     spent = F.col("rent_applied") + F.col("garbage_applied") + F.col("water_applied")
@@ -554,7 +554,7 @@ def credit_settlement_outputs(results: DataFrame, tenants: DataFrame, monthly: D
                    .withColumn("tenant_credit", F.when(F.col("_n") > 0, F.col("_c")).otherwise(F.col("tenant_credit")))
                    .select(*tenants.columns))
     transactions = ok.select(
-        F.sha2(F.concat_ws("|", F.lit("credit"), F.col("tenant_id"), F.col("period").cast("string")), 256).alias("id"),
+        F.sha2(F.concat_ws("|", F.lit("credit"), "tenant_id", F.col("period").cast("string"), F.col("seq").cast("string")), 256).alias("id"),
         "tenant_id", "period", F.col("rent_applied").alias("rent"), F.col("water_applied").alias("water"),
         F.col("garbage_applied").alias("garbage"), F.lit(0).cast(MONEY).alias("penalty"),
         F.lit(0).cast(MONEY).alias("deposit"), spent.cast(MONEY).alias("total_amount"),

@@ -146,13 +146,13 @@ def set_status(table: DataFrame, changes: DataFrame, allowed: tuple[str, ...],
                key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Set statuses from ``changes`` (``key, seq, status``); the latest valid change wins.
 
-    Changes to a status outside ``allowed`` are ``INVALID_STATUS``; unknown keys are
+    Changes to no status or one outside ``allowed`` are ``INVALID_STATUS``; unknown keys are
     ``NOT_FOUND``, and valid changes that a later one replaced are ``SUPERSEDED``.
     """
     exists = table.select(F.col(key).alias("_k")).distinct()
     checked = changes.join(exists, F.col(key) == F.col("_k"), "left")
     err = (F.when(F.col("_k").isNull(), F.lit("NOT_FOUND"))
-           .when(~F.col("status").isin(*allowed), F.lit("INVALID_STATUS")))
+           .when(~F.coalesce(F.col("status").isin(*allowed), F.lit(False)), F.lit("INVALID_STATUS")))
     checked = checked.withColumn("error_code", err)
     latest = (checked.where(F.col("error_code").isNull()).groupBy(key)
               .agg(F.max_by("status", "seq").alias("_new"), F.max("seq").alias("_last")))

@@ -419,6 +419,14 @@ def month_end_close(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-
     return reports.long_bundle({k: v for k, v in out.items() if k != "monthly_payments"})
 
 
+def nightly_posting(spark: SparkSession, tables_dir: str, period: str = "2025-06-01") -> DataFrame:
+    """Post all debt events and rent payments, spend credit on the month's rent, and compare the tables before and after."""
+    from tillbook.plans import runs
+    from tillbook.sources import new_run_folder
+
+    return runs.run_nightly_posting(spark, tables_dir, new_run_folder(spark, "nightly-posting"), period)
+
+
 def export_report(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Write the dashboard bundle as JSON documents to a new folder and read it back."""
     from tillbook.sources import new_run_folder
@@ -494,7 +502,7 @@ ALLOCATION_SCHEMA = ("id string, tenant_id string, period date, rent_alloc decim
 def settle_from_credit_for(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
     """Credit settlement for a table of requests (``tenant_id, period, seq``)."""
     t, m = _t(spark, tables_dir, "tenants", "monthly_payments")
-    return billing.settle_from_credit(requests, t, m)
+    return billing.settle_from_credit(requests, t, m).drop("seq")
 
 
 def debt_aging(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, parse_datetime
 from tillbook.operators import billing, bookings, catalogue, debts, ledger, receipts
+from tillbook.sources.tables import materialize
 
 
 def long_bundle(parts: dict[str, DataFrame]) -> DataFrame:
@@ -183,27 +184,40 @@ def property_briefing(profiles: DataFrame) -> DataFrame:
     return profiles.select("building_id", text.alias("briefing"))
 
 
+def close_month(tenants: DataFrame, monthly: DataFrame, buildings: DataFrame, as_of: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The accrual of the closing month and the rollup with it.
+
+    Every active tenant without a row gets one that owes the month's charges, so nobody is
+    taken for paid up.
+    """
+    t = parse_datetime(as_of)
+    opened = billing.open_month(tenants, monthly, t.date().replace(day=1), t)
+    accrual = billing.accrue_penalties(tenants, opened, buildings, t)
+    return accrual, billing.apply_accrual(opened, accrual, t)
+
+
+def closing_reports(tenants: DataFrame, payments: DataFrame, monthly: DataFrame, period: dt.date) -> dict[str, DataFrame]:
+    """Rent roll, arrears count and receipts of a closed month."""
+    return {
+        "rent_roll": billing.monthly_rent_roll(tenants, payments, monthly, period),
+        "arrears": billing.tenant_arrears_counts(tenants, monthly),
+        "sms_outbox": receipts.sms_receipts(payments, tenants, monthly, period),
+    }
+
+
 def month_end_close(tenants: DataFrame, payments: DataFrame, monthly: DataFrame, buildings: DataFrame,
                     as_of: str | dt.datetime) -> dict[str, DataFrame]:
     """Month-end run: accrue penalties, rebuild the rent roll, count arrears, queue receipts.
 
-    Payments of tenants whose month has no stored row yet are merged first, and every
-    other active tenant without a row gets one that owes the month's charges, so nobody
-    is taken for paid up. The accrual's new rollup feeds the rent roll, the arrears count and the receipts, so
-    all outputs describe the same state.
+    Payments of tenants whose month has no stored row yet are merged first. All outputs
+    read the one rollup that is stored with the accrual, so they describe the same state.
     """
     t = parse_datetime(as_of)
     period = t.date().replace(day=1)
     due = payments.where(F.col("period") == F.lit(period)).join(monthly.select("tenant_id", "period"), ["tenant_id", "period"], "left_anti")
     merged = billing.upsert_monthly_payments(monthly, billing.allocate_rent_payments(due, tenants, monthly, buildings))
-    merged = billing.open_month(tenants, billing.complete_rollup(monthly, merged, t), period, t)
-    accrual = billing.accrue_penalties(tenants, merged, buildings, t)
-    new_monthly = billing.apply_accrual(merged, accrual, t)
-    return {
-        "accrual": accrual,
-        "accrual_counts": billing.accrual_counts(accrual),
-        "monthly_payments": new_monthly,
-        "rent_roll": billing.monthly_rent_roll(tenants, payments, new_monthly, period),
-        "arrears": billing.tenant_arrears_counts(tenants, new_monthly),
-        "sms_outbox": receipts.sms_receipts(payments, tenants, new_monthly, period),
-    }
+    merged = materialize(billing.complete_rollup(monthly, merged, t), "month-end")
+    accrual, closed = close_month(tenants, merged, buildings, t)
+    closed = materialize(closed, "month-end")
+    return {"accrual": accrual, "accrual_counts": billing.accrual_counts(accrual), "monthly_payments": closed,
+            **closing_reports(tenants, payments, closed, period)}

@@ -1,52 +1,33 @@
-"""Jobs that write: each computes its result and publishes the tables it changes.
+"""Jobs that write: each applies what is new and publishes the tables it changes in one step.
 
-Every run reads the stored tables from ``tables_dir`` and writes under ``out_root``:
-snapshots are new versions (``sources.tables.write_version``), appended tables only
-receive rows whose id is not there yet, so running the same job twice on the same input
-leaves every table as it was after the first run.
+Every run starts from the tables that earlier runs published under ``out_root``, or from the
+stored ones in ``tables_dir`` where none did (``sources.releases``). Events, payments,
+requests and edits are applied once: their keys are published together with the tables, so a
+run can be repeated, also after a crash, without gaining or losing anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, billing, changes, debts, ledger, validation
+from tillbook.functions.dates import parse_date, parse_datetime
+from tillbook.operators import accounts, billing, bookings, changes, debts, ledger, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.records import ingest_records
-from tillbook.sources.tables import applied_keys, materialize, read_current, write_version
-
-
-def _t(spark, root, *names):
-    return [read_table(spark, root, n) for n in names]
-
-
-def _current(spark, root, out_root, *names):
-    """Published versions of the tables, or the stored ones where nothing was published yet."""
-    published = [read_current(spark, out_root, n) for n in names]
-    return [read_table(spark, root, n) if df is None else df for n, df in zip(names, published, strict=True)]
-
+from tillbook.sources.releases import Store
+from tillbook.sources.tables import materialize, write_version
 
-def append_new(df: DataFrame, out_root: str, name: str, key: list[str] | None = None) -> int:
-    """Append the rows of ``df`` whose key is not yet in table ``name``; return how many."""
-    key = key or ["id"]
-    spark = df.sparkSession
-    path = f"{out_root.rstrip('/')}/{name}"
-    try:
-        stored = spark.read.parquet(path).select(*key)
-        df = df.join(stored, key, "left_anti")
-    except Exception as exc:  # first run: the table is not there yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
-    return seen.get["n"]
+PAID = ("rent_paid", "water_paid", "garbage_paid", "deposit_paid", "penalties_paid")
 
 
 def publish_daily_earnings(spark: SparkSession, tables_dir: str, out_root: str) -> str:
     """Write the daily earnings report as a new version of ``daily_earnings``."""
-    income, expenses = _t(spark, tables_dir, "income", "expenses")
+    income, expenses = (read_table(spark, tables_dir, n) for n in ("income", "expenses"))
     return write_version(ledger.daily_earnings(income, expenses), out_root, "daily_earnings")
 
 
@@ -56,130 +37,225 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_root: str, table: str)
     return ingest_records(validated, out_root, table)
 
 
-def _not_applied(events: DataFrame, out_root: str, table: str, key: list[str]) -> DataFrame:
-    """The events that the published version of ``table`` does not contain yet."""
-    done = applied_keys(events.sparkSession, out_root, table)
-    return events if done is None else events.join(done, key, "left_anti")
+# --------------------------------------------------------------------------- steps that runs share
 
 
-def run_settlement(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
-    """Settle debt events: new debts version, income postings and rejects appended.
+def post_debt_events(store: Store) -> dict:
+    """Settle new debt events: changed debts, income for accepted payments, rejected events.
 
-    Starts from the published debts and takes only events that they do not contain, so
-    neither a replay nor a run after a crash pays twice. Postings and rejects are appended
-    first, under ids derived from the event; the debts follow together with the event keys.
+    Events of a debt without an amount are set aside, as nobody can say when it is paid.
     """
-    (d,) = _current(spark, tables_dir, out_root, "debts")
-    (ev,) = _t(spark, tables_dir, "debt_events")
     key = ["debt_id", "seq"]
-    outcomes = materialize(debts.settle_debts(d, _not_applied(ev, out_root, "debts", key)), "settlement")
-    outs = debts.settlement_outputs(d, outcomes)
-    added = {"income_added": append_new(outs["income"].drop("debt_id"), out_root, "income"),
-             "rejects_added": append_new(outs["rejects"].select(*debts.SETTLEMENT_COLUMNS), out_root, "debt_event_rejects", key)}
-    return {"debts": write_version(outs["debts"], out_root, "debts", applied=outcomes.select(*key)), **added}
+    stored, events = store.read("debts"), store.pending(read_table(store.spark, store.tables_dir, "debt_events"), "debt_events", ["debt_id", "seq"])
+    unclear = stored.where(F.col("amount").isNull()).select(F.col("id").alias("debt_id"))
+    aside = events.join(unclear, "debt_id", "left_semi").dropDuplicates(key)
+    outcomes = materialize(debts.settle_debts(stored, events.join(unclear, "debt_id", "left_anti")), "settlement")
+    outs = debts.settlement_outputs(stored, outcomes)
+    rejects = outs["rejects"].select(*debts.SETTLEMENT_COLUMNS).unionByName(
+        aside.select(*key, "kind", F.lit("DEBT_WITHOUT_AMOUNT").alias("outcome")), allowMissingColumns=True)
+    written = {"debts": store.replace("debts", outs["debts"]),
+               "income_added": store.append("income", outs["income"].drop("debt_id"), adds_to_stored=True),
+               "rejects_added": store.append("debt_event_rejects", rejects, ("debt_id", "seq"))}
+    store.applied(outcomes.select(*key).unionByName(aside.select(*key)), "debt_events")
+    return written
 
 
-def run_allocation(spark: SparkSession, tables_dir: str, out_root: str, processed_at: str | None = None) -> dict:
-    """Allocate rent payments and write transactions, rollup, tenants' credit and quarantine.
-
-    Starts from the published rollup and tenants and takes only payments that the rollup
-    does not contain, so a replay adds nothing twice. Each table is published together with
-    the ids of its payments; credit goes first, so that a run cut off before the rollup
-    allocates the same payments again and credits only those that are missing.
-    ``processed_at`` stamps the changed months; by default it is the latest payment's
-    processing time.
+def post_rent_payments(store: Store, processed_at: str | None = None) -> dict:
+    """Allocate new rent payments: rollup, tenants' credit, transactions and rejected payments.
+
+    ``processed_at`` stamps the changed months; by default it is the latest payment's time.
     """
-    p, b = _t(spark, tables_dir, "rent_payments", "buildings")
-    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
-    p = _not_applied(p, out_root, "monthly_payments", ["id"])
-    stamp = processed_at or p.agg(F.date_format(F.max("processed_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0] or "1970-01-01T00:00:00"
-    alloc = materialize(billing.allocate_rent_payments(p, t, m, b), "allocations")
-    merged = alloc.where(F.col("error_code").isNull()).select("id").distinct()
-    rollup = billing.complete_rollup(m, billing.upsert_monthly_payments(m, alloc), stamp)
-    to_credit = _not_applied(alloc, out_root, "tenants", ["id"])
-    credit = billing.accumulate_credit(t, to_credit).where(F.col("added") > 0).select(F.col("tenant_id").alias("id"), "credit_after")
-    credited = t.join(credit.dropDuplicates(["id"]), "id", "left").withColumn(
-        "tenant_credit", F.coalesce("credit_after", "tenant_credit")).select(t.columns)
-    return {
-        "transactions_added": append_new(billing.payment_transactions(p, alloc), out_root, "transactions"),
-        "quarantined": append_new(alloc.where(F.col("error_code").isNotNull()).select(*billing.ALLOCATION_COLUMNS),
-                                  out_root, "payment_rejects"),
-        "merged_added": merged.count(),
-        "credit": write_version(credited, out_root, "tenants", applied=_not_applied(merged, out_root, "tenants", ["id"])),
-        "monthly_payments": write_version(rollup, out_root, "monthly_payments", applied=merged),
+    payments, buildings = (read_table(store.spark, store.tables_dir, n) for n in ("rent_payments", "buildings"))
+    tenants, monthly = store.read("tenants"), store.read("monthly_payments")
+    payments = store.pending(payments, "rent_payments", ["id"])
+    stamp = processed_at or payments.agg(F.date_format(F.max("processed_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0] or "1970-01-01T00:00:00"
+    allocated = materialize(billing.allocate_rent_payments(payments, tenants, monthly, buildings), "allocations")
+    credit = billing.accumulate_credit(tenants, allocated).where(F.col("added") > 0).select(F.col("tenant_id").alias("id"), "credit_after")
+    credited = tenants.join(credit.dropDuplicates(["id"]), "id", "left").withColumn(
+        "tenant_credit", F.coalesce("credit_after", "tenant_credit")).select(tenants.columns)
+    rejected = allocated.where(F.col("error_code").isNotNull()).select(*billing.ALLOCATION_COLUMNS)
+    written = {
+        "transactions_added": store.append("transactions", billing.payment_transactions(payments, allocated)),
+        "quarantined": store.append("payment_rejects", rejected),
+        "merged_added": allocated.where(F.col("error_code").isNull()).select("id").distinct().count(),
+        "monthly_payments": store.replace("monthly_payments", billing.complete_rollup(
+            monthly, billing.upsert_monthly_payments(monthly, allocated), stamp)),
+        "credit": store.replace("tenants", credited),
     }
+    store.applied(allocated.select("id"), "rent_payments")
+    return written
+
+
+def spend_credit(store: Store, requests: DataFrame, processed_at: str | dt.datetime) -> dict:
+    """Spend tenants' credit on the months asked for (``tenant_id, period, seq``), each request once."""
+    key = ["tenant_id", "period", "seq"]
+    tenants, monthly = store.read("tenants"), store.read("monthly_payments")
+    results = materialize(billing.settle_from_credit(store.pending(requests, "credit_requests", key), tenants, monthly), "credit")
+    outs = billing.credit_settlement_outputs(results, tenants, monthly, processed_at)
+    written = {"monthly_payments": store.replace("monthly_payments", outs["monthly_payments"]),
+               "tenants": store.replace("tenants", outs["tenants"]),
+               "transactions_added": store.append("transactions", outs["transactions"])}
+    store.applied(results.select(*key), "credit_requests")
+    return written
+
+
+# --------------------------------------------------------------------------- runs
+
+
+def _run(step: Callable[..., dict], spark: SparkSession, tables_dir: str, out_root: str, *args) -> dict:
+    store = Store(spark, out_root, tables_dir)
+    written = step(store, *args)
+    store.publish()
+    return written
+
+
+def run_settlement(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
+    """Settle the debt events that no run has settled yet."""
+    return _run(post_debt_events, spark, tables_dir, out_root)
+
+
+def run_allocation(spark: SparkSession, tables_dir: str, out_root: str, processed_at: str | None = None) -> dict:
+    """Allocate the rent payments that no run has allocated yet."""
+    return _run(post_rent_payments, spark, tables_dir, out_root, processed_at)
+
+
+def run_credit_settlement(spark: SparkSession, tables_dir: str, out_root: str, requests: DataFrame,
+                          processed_at: str) -> dict:
+    """Spend tenant credit on billing months."""
+    return _run(spend_credit, spark, tables_dir, out_root, requests, processed_at)
+
+
+def run_nightly_posting(spark: SparkSession, tables_dir: str, out_root: str, period: str | dt.date,
+                        processed_at: str | dt.datetime | None = None) -> DataFrame:
+    """Post the day's debt events and rent payments, then spend every tenant's credit on the month's rent.
+
+    All tables are published together. Returns rows and total amount of each, as stored in
+    ``tables_dir`` and as published now, so a run with nothing new returns the same figures.
+    """
+    month = parse_date(period)
+    store = Store(spark, out_root, tables_dir)
+    post_debt_events(store)
+    post_rent_payments(store)
+    requests = store.read("tenants").select(F.col("id").alias("tenant_id"), F.lit(month).alias("period"), F.lit(0).cast("bigint").alias("seq"))
+    spend_credit(store, requests, processed_at or dt.datetime.combine(month, dt.time()))
+    store.publish()
+    amounts = {"debts": ("amount_settled",), "income": ("amount",), "monthly_payments": PAID, "tenants": ("tenant_credit",),
+               "transactions": ("total_amount",)}
+    figures = None
+    for name, columns in amounts.items():
+        total = sum((F.coalesce(F.col(c), F.lit(0)) for c in columns), F.lit(0))
+        sums = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total), F.lit(0)).cast("decimal(28,2)").alias("total")]
+        after = store.read(name).agg(*sums)
+        before = after.select(F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("decimal(28,2)").alias("total"))
+        if name != "transactions":
+            before = read_table(spark, tables_dir, name).agg(*sums)
+        row = before.toDF("rows_before", "total_before").crossJoin(after.toDF("rows_after", "total_after")).select(
+            F.lit(name).alias("table_name"), "rows_before", "rows_after", "total_before", "total_after")
+        figures = row if figures is None else figures.unionByName(row)
+    return figures
 
 
 def run_daily_books(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
-    """Nightly booking: append booked, rejected and repeated entries, publish the daily result.
+    """Nightly booking: add booked, rejected and repeated entries, publish the daily result.
 
     Per ledger, booked entries go to ``<ledger>_booked``, rejected ones with their code to
-    ``<ledger>_rejected`` and double submissions to ``<ledger>_repeats`` for review.
+    ``<ledger>_rejected`` and double submissions to ``<ledger>_repeats`` for review. Each
+    ledger is checked once; all outputs read the checked rows.
     """
-    entries = {n: accounts.sort_entries(read_table(spark, tables_dir, n), n) for n in validation.LEDGER_RULES}
+    store = Store(spark, out_root, tables_dir)
+    entries = {n: materialize(accounts.sort_entries(read_table(spark, tables_dir, n), n), "daily-books") for n in validation.LEDGER_RULES}
     written = {}
-    for ledger, rows in entries.items():
+    for name, rows in entries.items():
         for outcome, suffix in (("booked", "booked"), ("rejected", "rejected"), ("repeat", "repeats")):
-            name = f"{ledger}_{suffix}"
-            written[name] = append_new(rows.where(F.col("outcome") == outcome).drop("outcome"), out_root, name)
-    return {**written, "daily_books": write_version(accounts.daily_books(entries), out_root, "daily_books")}
+            written[f"{name}_{suffix}"] = store.append(f"{name}_{suffix}", rows.where(F.col("outcome") == outcome).drop("outcome"))
+    written["daily_books"] = store.replace("daily_books", accounts.daily_books(entries))
+    store.publish()
+    return written
 
 
 def run_accrual(spark: SparkSession, tables_dir: str, out_root: str, as_of: str) -> dict:
     """Daily accrual: raise stored penalties, insert missing months, report the counts."""
-    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
-    (b,) = _t(spark, tables_dir, "buildings")
-    acc = billing.accrue_penalties(t, m, b, as_of)
-    counts = billing.accrual_counts(acc).first()
-    return {"monthly_payments": write_version(billing.apply_accrual(m, acc, as_of), out_root, "monthly_payments"),
-            "processed": counts["processed"], "with_penalty": counts["with_penalty"]}
+    def accrue(store: Store) -> dict:
+        monthly = store.read("monthly_payments")
+        accrual = materialize(billing.accrue_penalties(store.read("tenants"), monthly, read_table(spark, tables_dir, "buildings"), as_of), "accrual")
+        counts = billing.accrual_counts(accrual).first()
+        return {"monthly_payments": store.replace("monthly_payments", billing.apply_accrual(monthly, accrual, as_of)),
+                "processed": counts["processed"], "with_penalty": counts["with_penalty"]}
+    return _run(accrue, spark, tables_dir, out_root)
 
 
-def run_credit_settlement(spark: SparkSession, tables_dir: str, out_root: str, requests: DataFrame,
-                          processed_at: str) -> dict:
-    """Spend tenant credit on a billing month and write rollup, tenants and transactions."""
-    t, m = _current(spark, tables_dir, out_root, "tenants", "monthly_payments")
-    res = billing.settle_from_credit(requests, t, m)
-    outs = billing.credit_settlement_outputs(res, t, m, processed_at)
-    return {"monthly_payments": write_version(outs["monthly_payments"], out_root, "monthly_payments"),
-            "tenants": write_version(outs["tenants"], out_root, "tenants"),
-            "transactions_added": append_new(outs["transactions"], out_root, "transactions")}
+def run_month_end_close(spark: SparkSession, tables_dir: str, out_root: str, as_of: str) -> dict:
+    """Month-end: allocate the payments still open, accrue penalties and write rent roll, arrears and SMS receipts."""
+    def close(store: Store) -> dict:
+        allocated = post_rent_payments(store)
+        tenants, monthly = store.read("tenants"), store.read("monthly_payments")
+        payments, buildings = (read_table(spark, tables_dir, n) for n in ("rent_payments", "buildings"))
+        period = parse_datetime(as_of).date().replace(day=1)
+        _, closed = reports.close_month(tenants, monthly, buildings, as_of)
+        path = store.replace("monthly_payments", closed)
+        out = reports.closing_reports(tenants, payments, store.read("monthly_payments"), period)
+        return {**allocated, "monthly_payments": path, "rent_roll": store.replace("rent_roll", out["rent_roll"]),
+                "arrears": store.replace("arrears", out["arrears"]), "sms_added": store.append("sms_outbox", out["sms_outbox"])}
+    return _run(close, spark, tables_dir, out_root)
+
+
+# --------------------------------------------------------------------------- change batches
 
 
 def run_delete_debts(spark: SparkSession, tables_dir: str, out_root: str, keys: DataFrame) -> dict:
-    """Delete debts by id and write the remaining table as a new version."""
-    (d,) = _t(spark, tables_dir, "debts")
-    outcomes, remaining = debts.delete_records(d, keys)
-    return {"debts": write_version(remaining, out_root, "debts"),
-            "outcomes": write_version(outcomes, out_root, "debt_deletions")}
+    """Delete debts by id; what became of each key is added to ``debt_deletions``."""
+    def delete(store: Store) -> dict:
+        outcomes, remaining = debts.delete_records(store.read("debts"), keys)
+        return {"outcomes": store.append("debt_deletions", outcomes, ("id", "outcome")), "debts": store.replace("debts", remaining)}
+    return _run(delete, spark, tables_dir, out_root)
 
 
 def run_delete_users(spark: SparkSession, tables_dir: str, out_root: str, keys: DataFrame,
                      tokens: DataFrame | None = None) -> dict:
-    """Delete staff users not referenced by a ledger; drop their token records."""
-    users = read_table(spark, tables_dir, "app_users")
-    ledgers = _t(spark, tables_dir, "income", "expenses", "contributions", "debts")
-    out = changes.delete_users(users, keys, ledgers, tokens)
-    written = {"app_users": write_version(out["users"], out_root, "app_users"),
-               "outcomes": write_version(out["outcomes"], out_root, "user_deletions")}
-    if tokens is not None:
-        written["tokens"] = write_version(out["tokens"], out_root, "refresh_tokens")
-    return written
+    """Delete staff users whom no ledger names, with their token records."""
+    def delete(store: Store) -> dict:
+        ledgers = [store.read(n) for n in ("income", "expenses", "contributions", "debts")]
+        out = changes.delete_users(store.read("app_users"), keys, ledgers, tokens)
+        written = {"outcomes": store.append("user_deletions", out["outcomes"], ("id", "outcome")), "app_users": store.replace("app_users", out["users"])}
+        return written if tokens is None else {**written, "tokens": store.replace("refresh_tokens", out["tokens"])}
+    return _run(delete, spark, tables_dir, out_root)
 
 
 def run_mark_contributions_paid(spark: SparkSession, tables_dir: str, out_root: str, marks: DataFrame) -> dict:
-    """Mark contributions paid and write the updated table as a new version."""
-    (c,) = _t(spark, tables_dir, "contributions")
-    new, outcomes = changes.mark_contributions_paid(c, marks)
-    return {"contributions": write_version(new, out_root, "contributions"),
-            "outcomes": write_version(outcomes, out_root, "contribution_marks")}
-
-
-def run_month_end_close(spark: SparkSession, tables_dir: str, out_root: str, as_of: str) -> dict:
-    """Month-end: write the accrued rollup, the rent roll, the arrears counts and the SMS outbox."""
-    t, p, m, b = _t(spark, tables_dir, "tenants", "rent_payments", "monthly_payments", "buildings")
-    out = reports.month_end_close(t, p, m, b, as_of)
-    written = {name: write_version(df, out_root, name)
-               for name, df in out.items() if name in ("monthly_payments", "rent_roll", "arrears")}
-    written["sms_added"] = append_new(out["sms_outbox"], out_root, "sms_outbox")
-    return written
+    """Mark contributions paid; what became of each mark is added to ``contribution_marks``."""
+    def mark(store: Store) -> dict:
+        new, outcomes = changes.mark_contributions_paid(store.read("contributions"), marks)
+        return {"outcomes": store.append("contribution_marks", outcomes, ("id", "outcome")), "contributions": store.replace("contributions", new)}
+    return _run(mark, spark, tables_dir, out_root)
+
+
+def _run_edits(spark: SparkSession, tables_dir: str, out_root: str, table: str, kind: str, edits: DataFrame,
+               apply: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> dict:
+    """Apply edits (``id, seq, ...``) of one kind that no run has applied yet; an old edit never undoes a newer one."""
+    def edit(store: Store) -> dict:
+        log = f"{kind}_{table}"
+        new = store.pending(edits, log, ["id", "seq"])
+        changed, outcomes = apply(store.read(table), new)
+        written = {"outcomes": store.append(f"{log}_outcomes", outcomes, ("id", "seq")), table: store.replace(table, changed)}
+        store.applied(new.select("id", "seq"), log)
+        return written
+    return _run(edit, spark, tables_dir, out_root)
+
+
+def run_patches(spark: SparkSession, tables_dir: str, out_root: str, table: str, patches: DataFrame) -> dict:
+    """Apply partial updates (``id, seq, body``) to a ledger, booking, catalogue or user table."""
+    return _run_edits(spark, tables_dir, out_root, table, "patches", patches, lambda df, new: changes.apply_patches(table, df, new))
+
+
+def run_status_changes(spark: SparkSession, tables_dir: str, out_root: str, table: str, wanted: DataFrame, today: str) -> dict:
+    """Set statuses (``id, seq, status``) of bookings or staff users; bookings overdue by ``today`` are cancelled."""
+    def change(df: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if table == "movie_bookings":
+            return bookings.set_booking_status(df, new, today)
+        return changes.set_status(df, new, changes.STATUS_RULES[table])
+    return _run_edits(spark, tables_dir, out_root, table, "statuses", wanted, change)
+
+
+def run_debt_edits(spark: SparkSession, tables_dir: str, out_root: str, edits: DataFrame) -> dict:
+    """Apply field edits (``id, seq`` and new values) to debts."""
+    return _run_edits(spark, tables_dir, out_root, "debts", "edits", edits, lambda df, new: debts.edit_debts(df, new)[::-1])

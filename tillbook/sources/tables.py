@@ -78,18 +78,14 @@ def _fs_read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-                  version: str | None = None, replace_same_version: bool = False,
-                  applied: DataFrame | None = None) -> str:
+                  version: str | None = None, replace_same_version: bool = False) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root``; return its path.
 
     The data goes to a folder no reader knows yet; the ``_current`` manifest is replaced
     only after the write has committed. With ``replace_same_version`` a retried write of
     the same named version (a stream batch run again after a failure) replaces the
-    partial output of the failed attempt instead of failing.
-
-    ``applied`` holds the keys of the events that this version contains for the first time.
-    The manifest names them beside the data, so both are published in one step and a run
-    that was cut off can be repeated without applying an event twice (see ``applied_keys``).
+    partial output of the failed attempt instead of failing. Runs that change several
+    tables publish them together instead (``sources.releases``).
     """
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
@@ -99,27 +95,15 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
         writer = writer.partitionBy(*partition_by)
     manifest = f"{root.rstrip('/')}/{name}/_current"
     before = _fs_read_text(spark, manifest)
-    previous, logs = None, []
+    previous = None
     if before:
         info = json.loads(before)
         previous = info.get("previous") if info["version"] == version else info["path"]
-        logs = info.get("applied", [])
     writer.parquet(path)
-    if applied is not None:
-        log = f"{root.rstrip('/')}/{name}/applied={version}"
-        applied.write.mode("overwrite" if replace_same_version else "errorifexists").parquet(log)
-        logs = [*[x for x in logs if x != log], log]
-    _fs_write_text(spark, manifest, json.dumps({"version": version, "path": path, "previous": previous, "applied": logs}))
+    _fs_write_text(spark, manifest, json.dumps({"version": version, "path": path, "previous": previous}))
     return path
 
 
-def applied_keys(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Keys of all events that the published version of ``name`` contains, or None."""
-    text = _fs_read_text(spark, f"{root.rstrip('/')}/{name}/_current")
-    logs = json.loads(text).get("applied") if text else None
-    return spark.read.parquet(*logs) if logs else None
-
-
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the published version of ``name``, or None when none was written."""
     text = _fs_read_text(spark, f"{root.rstrip('/')}/{name}/_current")
