@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests.conftest import rows_of, sf_dir
-from tillbook.operators import chat, ledger
+from tillbook.operators import billing, chat, debts, ledger
 from tillbook.plans import jobs
 from tillbook.sources import read_table
 from tillbook.streaming import common, conversations, earnings, keyed_replay
@@ -59,9 +59,10 @@ def test_settlement_stream_matches_batch(spark):
     keyed_replay.run_stream_settle_debts(spark, folder, debts_df, run=run, max_files_per_trigger=1)
     _drop(folder, "debt_events", parts[2:], start=2)
     root = keyed_replay.run_stream_settle_debts(spark, folder, debts_df, run=run, max_files_per_trigger=1)
-    out = keyed_replay.read_outcomes(spark, root, jobs.SETTLEMENT_SCHEMA)
-    assert rows_of(out) == rows_of(jobs.settle_debts(spark, src))
-    posted = common.current(spark, root, "posted_income")
+    tables = keyed_replay.settlement_tables(spark, root)
+    out = tables.read("outcomes")
+    assert rows_of(out.select(debts.SETTLEMENT_COLUMNS)) == rows_of(jobs.settle_debts(spark, src))
+    posted = tables.read("posted_income")
     assert posted.count() == jobs.settle_debts(spark, src).where(
         "outcome = 'applied' AND posted_amount IS NOT NULL").count()
 
@@ -77,16 +78,17 @@ def test_allocation_stream_matches_batch(spark):
     _drop(folder, "rent_payments", parts[2:], start=2)
     root = keyed_replay.run_stream_allocate_payments(spark, folder, t, m, b, run=run,
                                                      max_files_per_trigger=1)
-    out = keyed_replay.read_outcomes(spark, root, jobs.ALLOCATION_SCHEMA)
-    assert rows_of(out) == rows_of(jobs.allocate_rent_payments(spark, src))
+    tables = keyed_replay.allocation_tables(spark, root)
+    out = tables.read("outcomes")
+    assert rows_of(out.select(billing.ALLOCATION_COLUMNS)) == rows_of(jobs.allocate_rent_payments(spark, src))
     # The published rollup and credit of tenants with payments equal the batch jobs.
     cols = ["tenant_id", "period", "rent_paid", "water_paid", "garbage_paid", "deposit_paid", "penalties_paid",
             "penalties", "balance_due", "advance_balance", "water_bill"]
-    stream_roll = common.current(spark, root, "monthly_payments").select(*cols)
+    stream_roll = tables.read("monthly_payments").select(*cols)
     paid = stream_roll.select("tenant_id").distinct()
     batch_roll = jobs.upsert_monthly_payments(spark, src).join(paid, "tenant_id", "left_semi").select(*cols)
     assert rows_of(stream_roll) == rows_of(batch_roll)
-    stream_credit = common.current(spark, root, "credit")
+    stream_credit = tables.read("credit")
     batch_credit = jobs.accumulate_credit(spark, src).join(stream_credit.select("tenant_id"), "tenant_id",
                                                            "left_semi")
     assert rows_of(stream_credit.select(*batch_credit.columns)) == rows_of(batch_credit)

@@ -480,7 +480,8 @@ def stream_settle_debts(spark: SparkSession, tables_dir: str, run: str | None =
 
     (d,) = _t(spark, tables_dir, "debts")
     root = keyed_replay.run_stream_settle_debts(spark, tables_dir, d, run or _run_id())
-    return keyed_replay.read_outcomes(spark, root, SETTLEMENT_SCHEMA)
+    found = keyed_replay.settlement_tables(spark, root).read(keyed_replay.OUTCOMES)
+    return found if found is not None else spark.createDataFrame([], SETTLEMENT_SCHEMA)
 
 
 def stream_allocate_payments(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
@@ -488,7 +489,8 @@ def stream_allocate_payments(spark: SparkSession, tables_dir: str, run: str | No
 
     t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
     root = keyed_replay.run_stream_allocate_payments(spark, tables_dir, t, m, b, run or _run_id())
-    return keyed_replay.read_outcomes(spark, root, ALLOCATION_SCHEMA)
+    found = keyed_replay.allocation_tables(spark, root).read(keyed_replay.OUTCOMES)
+    return found if found is not None else spark.createDataFrame([], ALLOCATION_SCHEMA)
 
 
 SETTLEMENT_SCHEMA = ("debt_id string, seq bigint, kind string, outcome string, status_after string, "
