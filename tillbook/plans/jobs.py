@@ -493,6 +493,14 @@ def stream_allocate_payments(spark: SparkSession, tables_dir: str, run: str | No
     return found if found is not None else spark.createDataFrame([], ALLOCATION_SCHEMA)
 
 
+def stream_month_end_close(spark: SparkSession, tables_dir: str, period: str = "2025-06-01", run: str | None = None) -> DataFrame:
+    """The month's close per active tenant, drawn up from the payments that have arrived."""
+    from tillbook.streaming import month_end
+
+    t, m, b = _t(spark, tables_dir, "tenants", "monthly_payments", "buildings")
+    return month_end.run_stream_month_end_close(spark, tables_dir, t, m, b, period, run or _run_id()).read("month_end")
+
+
 SETTLEMENT_SCHEMA = ("debt_id string, seq bigint, kind string, outcome string, status_after string, "
                      "settled_after decimal(18,2), posted_amount decimal(18,2)")
 ALLOCATION_SCHEMA = ("id string, tenant_id string, period date, rent_alloc decimal(18,2), water_alloc decimal(18,2), "
