@@ -2,18 +2,19 @@
 
 import pytest
 
-from tillbook.llm.main_text import MainTextModel, Page, extract_main_text
-from tillbook.llm.page_samples import sample_pages
+from tillbook.llm.main_text import MainTextModel, Page, extract_main_text, training_pages
+from tillbook.llm.page_samples import sample_pages, varied_pages
 
 
 @pytest.fixture(scope="module")
 def model():
-    return MainTextModel(sample_pages(1500))
+    return MainTextModel(training_pages())
 
 
-def test_held_out_accuracy(model):
+@pytest.mark.parametrize("pages, precision, recall", [(sample_pages, 0.97, 0.95), (varied_pages, 0.93, 0.87)])
+def test_held_out_accuracy(model, pages, precision, recall):
     right = wrong = missed = 0
-    for html in sample_pages(200, seed=5):
+    for html in pages(200, seed=5):
         page = Page(html)
         labels = [0]
         for element in page.elements[1:]:
@@ -23,7 +24,7 @@ def test_held_out_accuracy(model):
             right += chances[number] > 0.5 and labels[number]
             wrong += chances[number] > 0.5 and not labels[number]
             missed += chances[number] <= 0.5 and labels[number]
-    assert right / (right + wrong) > 0.97 and right / (right + missed) > 0.95
+    assert right / (right + wrong) > precision and right / (right + missed) > recall
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no</p>";</script><style>p{}</style></head><body>
@@ -52,6 +53,34 @@ def test_head_ends_without_its_end_tag(model, head):
     assert model.extract(f"<!DOCTYPE html><html>{head}<article><h1>Title of it</h1><p>First words.</p></article>") == "Title of it\n\nFirst words."
 
 
+# Pages made up for the test, laid out in ways that the training pages don't copy.
+LINKS = '<ul><li><a href="/">Home</a></li><li><a href="/a">News</a></li><li><a href="/b">Sport</a></li></ul>'
+TEXT = ["How the river came back", *(f"{start} " + "the water rose slowly along the old quay and nobody in town had seen it so high before. " * 4 + "End."
+                                     for start in ("That spring", "A week later", "Since then"))]
+BODY = f"<h1>{TEXT[0]}</h1>" + "".join(f"<p>{t}</p>" for t in TEXT[1:])
+SOURCES = ["The first source of this text", "Another source, in full"]
+READERS = ("<h3>What readers say</h3><div class='item'><b>Ann</b><p>I liked this text a lot, thank you.</p></div>"
+           "<div class='item'><b>Bob</b><p>Not true at all, I was there and saw it.</p></div>")
+
+
+@pytest.mark.parametrize("main, expected", [
+    (f'<div class="txt">{BODY}</div>', TEXT),
+    (f'<div class="inhalt">{BODY}</div>', TEXT),
+    (f"<div><div>{BODY}</div></div>", TEXT),
+    (BODY, TEXT),
+    (f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table>", TEXT),
+    (f'<article><header class="entry-header"><h1>A title</h1><p>What this is about and why it matters.</p></header>{BODY}</article>',
+     ["A title", "What this is about and why it matters.", *TEXT]),
+    (f"<article>{BODY}<h2>Sources</h2><ul>" + "".join(f'<li><a href="http://example.org">{s}</a></li>' for s in SOURCES) + "</ul></article>",
+     [*TEXT, "Sources", *SOURCES]),
+    (f'<article>{BODY}</article><div id="reader-feedback">{READERS}</div>', TEXT),
+    (f'<div class="beitrag">{BODY}</div><section class="lesermeinungen">{READERS}</section>', TEXT),
+    (f'<div class="contenido">{BODY}</div><div class="lateral"><h3>Also read</h3>{LINKS}</div>', TEXT)])
+def test_ordinary_layouts(model, main, expected):
+    page = f'<html><body><div class="oben">{LINKS}</div>{main}<div class="fuss">&copy; 2024 A company. <a href="/i">Imprint</a></div></body></html>'
+    assert [" ".join(t.split()) for t in expected] == model.extract(page).split("\n\n")
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "plain words"), (4, "u", "<<< </p></div> &bad; <p"), (4, "u", "<div>" * 3000 + "deep"),
             (5, "u", "<article><p>" + "long text " * 100000 + "</p></article>")]

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.page_samples import sample_pages
+from tillbook.llm.page_samples import sample_pages, varied_pages
 
-TRAINING_PAGES = 1500  # made-up pages that the default model learns from
+TRAINING_PAGES = 1000  # made-up pages of either kind that the default model learns from
 
 # Elements inside a line of text; every other element is a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -35,15 +35,23 @@ FLOW = frozenset("address article aside blockquote body center dd details dialog
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that end an open element of these kinds before they start.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Parts of a page that say what the elements inside them are for.
+PARTS = frozenset("article main nav aside header footer form table".split())
+# Elements that hold running text; what a block has of them tells a text from a frame around one.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dd dt".split())
 SCOPES = frozenset("html body div section article main aside nav header footer ul ol dl table blockquote form figure td th".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "names", "label", "chars", "linked")
+    __slots__ = ("tag", "parent", "names", "label", "part", "chars", "linked", "prose", "share", "framed")
 
-    def __init__(self, tag: str, parent: int, names: tuple[str, ...], label: str | None):
+    def __init__(self, tag: str, parent: int, names: tuple[str, ...], label: str | None, part: str = ""):
         self.tag, self.parent, self.names, self.label = tag, parent, names, label
+        self.part = part  # the closest of PARTS around it
         self.chars = self.linked = 0  # characters of text below, and those within links
+        self.prose = 0  # characters outside links in the element and in running text directly below
+        self.share = 0.0  # prose as a share of the page's text outside links
+        self.framed = 0  # blocks directly below that hold text of their own
 
 
 class Page(HTMLParser):
@@ -79,6 +87,13 @@ class Page(HTMLParser):
             above = self.elements[element.parent]
             above.chars += element.chars
             above.linked += element.linked
+            if element.tag in PROSE:
+                above.prose += element.chars - element.linked
+            elif element.prose:
+                above.framed += 1
+        whole = max(self.elements[0].chars - self.elements[0].linked, 1)
+        for element in self.elements:
+            element.share = element.prose / whole
 
     def handle_starttag(self, tag, attrs):
         self.parts.append(("start", tag, attrs))
@@ -156,7 +171,9 @@ class Page(HTMLParser):
                 names += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
             elif key == "data-main":
                 label = value
-        self.elements.append(Element(tag, self.open[-1][1], tuple(sorted(set(names))), label))
+        above = self.elements[self.open[-1][1]]
+        part = above.tag if above.tag in PARTS else above.part
+        self.elements.append(Element(tag, self.open[-1][1], tuple(sorted(set(names))), label, part))
         if tag not in VOID:
             self.open.append((tag, len(self.elements) - 1))
 
@@ -183,13 +200,25 @@ class Page(HTMLParser):
         self.texts[-1][1].append(data)
         self.elements[number].chars += len(data)
         self.elements[number].linked += len(data) * self.links
+        self.elements[number].prose += len(data) * (1 - self.links)
 
 
 def traits(element: Element) -> tuple:
-    """What an element shows of itself: its tag with how much of its text is links, its names and how much text it holds."""
-    length = min(int(math.log2(element.chars + 1)) // 2, 5)
+    """What an element shows of itself.
+
+    Its tag with the part of the page it is in and how much of its text is links, how much
+    running text it holds, alone and against the whole page, how many blocks with text it
+    frames, and its names.
+    """
+    length = min(int(math.log2(element.prose + 1)) // 2, 5)
     linked = int(3 * element.linked / element.chars + 0.5) if element.chars else 0
-    return (("tag", element.tag, linked), ("text", length), *(("name", n) for n in element.names))
+    return (("tag", element.tag, element.part, linked), ("text", element.tag in PROSE, length, min(int(5 * element.share), 3)),
+            ("frame", element.tag in PROSE, min(element.framed, 3)), *(("name", n) for n in element.names))
+
+
+def training_pages() -> list[str]:
+    """The made-up pages that the default model learns from."""
+    return sample_pages(TRAINING_PAGES) + varied_pages(TRAINING_PAGES)
 
 
 class MainTextModel:
@@ -262,7 +291,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[s
     ``labelled`` pages (see ``page_samples``), by default from made-up ones. Other
     columns are not read; an empty input gives an empty result.
     """
-    model = MainTextModel(sample_pages(TRAINING_PAGES) if labelled is None else labelled)
+    model = MainTextModel(training_pages() if labelled is None else labelled)
     kept = pages.select(F.col(html_column).alias("_html"), *keep)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ is not; elements without the mark take it from the closest element above that ha
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 
 WORDS = "the of and to in is that for was with on as by at from report city water music market river school team light paper".split()
@@ -91,3 +92,73 @@ def sample_page(rng: random.Random) -> str:
 def sample_pages(count: int, seed: int = 0) -> list[str]:
     rng = random.Random(seed)
     return [sample_page(rng) for _ in range(count)]
+
+
+def _name(rng: random.Random, known: list[str], unknown: float = 0.4) -> str:
+    """A class or id: one of the known names, or one that says nothing."""
+    if rng.random() < unknown:
+        return rng.choice(["", "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 8)))])
+    return rng.choice(known)
+
+
+def _sources(rng: random.Random) -> str:
+    """A list of linked sources, as it stands in or below a text."""
+    items = "".join(f'<li><a href="/{rng.randrange(99)}">{_text(rng, 3, 14)}</a></li>' for _ in range(rng.randint(1, 6)))
+    return f"<{(tag := rng.choice(['ul', 'ol']))}>{items}</{tag}>"
+
+
+def _opening(rng: random.Random) -> str:
+    """The head of an article with its title and perhaps an introduction."""
+    mark = f' class="{name}"' if (name := _name(rng, ["entry-header", "post-header", "article-header", "headline", "title"])) else ""
+    return f"<header{mark}><h1>{_text(rng, 2, 12)}</h1>" + f"<p>{_text(rng, 6, 40)}</p>" * (rng.random() < 0.6) + "</header>"
+
+
+def _comments(rng: random.Random) -> str:
+    """What readers wrote: a heading and a block for each of them."""
+    tag, name, who = rng.choice(["div", "div", "li", "article"]), _name(rng, ["comment", "reply", "item", "feedback"]), rng.random() < 0.5
+    items = "".join(f'<{tag} class="{name}">' + f"<b>{_text(rng, 1, 2)}</b>" * who + f"<p>{_text(rng, 3, 60)}</p></{tag}>" for _ in range(rng.randint(1, 6)))
+    return f"<h3>{_text(rng, 1, 4)}</h3>" + (f"<ol>{items}</ol>" if tag == "li" else items)
+
+
+COMMENTS = (["div", "section"], ["comments", "comment-list", "replies", "responses", "discussion", "feedback", "kommentare", "comentarios", "commentaires"], _comments)
+
+
+def _varied_other_block(rng: random.Random, unknown: float = 0.3) -> str:
+    tags, names, content = rng.choice([*OTHER, COMMENTS])
+    # Links and comments show what they are; an advert with running text does so by its name only.
+    tag, name = rng.choice(tags), _name(rng, names, unknown if content in (_links, _comments) else 0)
+    mark = f' {rng.choice(["class", "class", "id"])}="{name}"' if name and (tag not in ("nav", "footer", "aside") or rng.random() < 0.5) else ""
+    return f'<{tag}{mark} data-main="0">{content(rng)}</{tag}>'
+
+
+MAIN_NAMES = ["post", "article", "content", "article-body", "post-content", "entry-content", "story", "main", "text", "inhalt", "beitrag", "artikel",
+              "contenido", "articulo", "contenu", "texte"]
+
+
+def varied_page(rng: random.Random) -> str:
+    """A page whose names often say nothing and whose text may have a head of its own, sources, or no element to itself."""
+    title = [f"<h1>{_text(rng, 2, 12)}</h1>"] * (rng.random() < 0.8)
+    blocks = title + [_sources(rng) if rng.random() < 0.12 else _main_block(rng) for _ in range(rng.randint(1, 14))]
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        blocks.insert(rng.randint(1, len(blocks)), _varied_other_block(rng, unknown=0))
+    if rng.random() < 0.2:
+        blocks[:len(title)] = [_opening(rng)]
+    tag = rng.choice(["article", "article", "article", "main", "div", "div", "div", "section", "td", ""])
+    name = _name(rng, MAIN_NAMES, 0.6 if tag in ("article", "main") else 0.4)
+    mark = f' class="{name}"' if name else ""
+    if tag:
+        main = f'<{tag}{mark} data-main="1">{"".join(blocks)}</{tag}>'
+    else:  # the text stands directly among the other parts
+        main = "".join(re.sub(r"^<(\w+)(?![^>]*data-main)", r'<\1 data-main="1"', block) for block in blocks)
+    if tag == "td":
+        main = f"<table><tr><td>{_links(rng)}</td>{main}</tr></table>"
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        main = f'<div class="{_name(rng, ["wrapper", "container", "row", "page", "layout"])}">{main}{_varied_other_block(rng) if rng.random() < 0.4 else ""}</div>'
+    before = "".join(_varied_other_block(rng) for _ in range(rng.randint(0, 4)))
+    after = "".join(_varied_other_block(rng) for _ in range(rng.randint(0, 4)))
+    return f'<html><head><title>{_text(rng, 1, 8)}</title></head><body data-main="0">{before}{main}{after}</body></html>'
+
+
+def varied_pages(count: int, seed: int = 0) -> list[str]:
+    rng = random.Random(seed)
+    return [varied_page(rng) for _ in range(count)]
