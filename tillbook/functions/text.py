@@ -50,6 +50,14 @@ def normalize_phone(c: Column | str) -> Column:
     )
 
 
+def closest_value(c: Column | str, allowed: tuple[str, ...]) -> Column:
+    """The allowed value that equals the text when only letters and digits count and case doesn't, else null."""
+    def bare(text: Column) -> Column:
+        return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""))
+
+    return F.coalesce(*[F.when(bare(_col(c)) == bare(F.lit(value)), F.lit(value)) for value in allowed])
+
+
 def json_kind(parsed: Column, key: str) -> Column:
     """Type of a key's value in a parsed JSON object, e.g. ``STRING`` or ``DECIMAL(3,1)``; null when absent."""
     return F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant"))

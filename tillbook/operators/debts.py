@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_key, day_text_range, local_wall_clock, parse_date
-from tillbook.functions.money import MONEY, SUM_MONEY, open_balance, sum_money
+from tillbook.functions.money import MONEY, SUM_MONEY, is_open_debt, open_balance, sum_money
 from tillbook.functions.text import utrim
 from tillbook.operators.fold import ordered_fold
 from tillbook.operators.ranking import global_rank
@@ -341,6 +341,30 @@ def local_date_text(ts: Column) -> Column:
     return F.date_format(local_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss'+03:00'")
 
 
+def debt_movements(debts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How payments, defaults and reinstated debts moved the open balance, per day with an applied event.
+
+    ``debts`` are the debts before the events and ``outcomes`` what ``settle_debts`` made
+    of them. The first day opens with the balance of all stored debts. Debts without an
+    amount are left out.
+    """
+    priced = debts.where("amount is not null")
+    toggle = F.col("kind") == "toggle_default"
+    owed = F.col("amount") - F.col("settled_after")
+    applied = outcomes.where("outcome = 'applied'").join(priced.select(F.col("id").alias("debt_id"), "amount"), "debt_id")
+    days = applied.groupBy(local_wall_clock("processed_at").cast("date").alias("date_key")).agg(
+        sum_money("posted_amount").alias("paid"), sum_money(F.when(toggle & (F.col("status_after") == "defaulted"), owed)).alias("defaulted"),
+        sum_money(F.when(toggle & is_open_debt("status_after"), owed)).alias("reinstated"),
+        F.count_if(~toggle).alias("n_payments"), F.count_if(toggle).alias("n_toggles"))
+    start = priced.agg(sum_money(open_balance(settled=F.coalesce("amount_settled", F.lit(0)))).alias("stored"))
+    # The stored balance goes first; one row per day is left here, so one ordered pass is small.
+    so_far = Window.orderBy(F.col("date_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    change = F.coalesce("stored", F.col("reinstated") - F.col("paid") - F.col("defaulted"))
+    running = days.unionByName(start, allowMissingColumns=True).withColumn("closing", F.sum(change).over(so_far).cast(SUM_MONEY))
+    return running.where("stored is null").select(
+        "date_key", (F.col("closing") - change).cast(SUM_MONEY).alias("opening"), "paid", "defaulted", "reinstated", "closing", "n_payments", "n_toggles")
+
+
 def settlement_outputs(debts: DataFrame, outcomes: DataFrame) -> dict[str, DataFrame]:
     """The tables a settlement run writes: new debts, posted income and rejected events.
 

@@ -8,6 +8,8 @@ expressions, evaluated in one projection.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,31 +153,23 @@ def check_constraints(tables: dict[str, DataFrame], users: DataFrame) -> DataFra
     """Key, not-null, positive-amount and foreign-key violations of the ledger tables.
 
     One row per (table, check, row id); ``n_rows`` is the number of copies behind a
-    duplicate id and 1 otherwise. Foreign keys are checked with one anti join per table
-    against the distinct user ids.
+    duplicate id and 1 otherwise. Every table is read once: its rows meet the user ids in
+    one join and are then grouped by id, which settles all checks together.
     """
-    user_ids = users.select(F.col("id").alias("_uid")).distinct()
-    out = None
-    for name, df in tables.items():
-        dup = (df.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-               .select(F.lit(name).alias("table_name"), F.lit("DUPLICATE_ID").alias("check_name"),
-                       F.col("id").alias("row_id"), "n_rows"))
-        checks = F.array_compact(F.array(
-            F.when(F.col("amount").isNull(), F.lit("NULL_AMOUNT")),
-            F.when(F.col("date").isNull(), F.lit("NULL_DATE")),
-            F.when(F.col("payment_method").isNull(), F.lit("NULL_METHOD")),
-            F.when(F.col("recorded_by").isNull(), F.lit("NULL_RECORDER")),
-            F.when(F.col("amount") <= 0, F.lit("NON_POSITIVE_AMOUNT")),
-        ))
-        row_checks = (df.select(F.col("id").alias("row_id"), F.explode(checks).alias("check_name"))
-                      .select(F.lit(name).alias("table_name"), "check_name", "row_id",
-                              F.lit(1).cast("bigint").alias("n_rows"))
-                      .dropDuplicates(["check_name", "row_id"]))
-        orphans = (df.where(F.col("recorded_by").isNotNull())
-                   .join(user_ids, F.col("recorded_by") == F.col("_uid"), "left_anti")
-                   .select(F.lit(name).alias("table_name"), F.lit("UNKNOWN_RECORDER").alias("check_name"),
-                           F.col("id").alias("row_id"), F.lit(1).cast("bigint").alias("n_rows"))
-                   .dropDuplicates(["row_id"]))
-        part = dup.unionByName(row_checks).unionByName(orphans)
-        out = part if out is None else out.unionByName(part)
-    return out
+    columns = ["id", "amount", "date", "payment_method", "recorded_by"]
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), *columns) for name, df in tables.items()])
+    known = users.select(F.col("id").alias("recorded_by"), F.lit(True).alias("_known")).distinct()
+    violated = {
+        "NULL_AMOUNT": F.col("amount").isNull(),
+        "NULL_DATE": F.col("date").isNull(),
+        "NULL_METHOD": F.col("payment_method").isNull(),
+        "NULL_RECORDER": F.col("recorded_by").isNull(),
+        "NON_POSITIVE_AMOUNT": F.coalesce(F.col("amount") <= 0, F.lit(False)),
+        "UNKNOWN_RECORDER": F.col("recorded_by").isNotNull() & F.col("_known").isNull(),
+    }
+    by_id = rows.join(known, "recorded_by", "left").groupBy("table_name", F.col("id").alias("row_id")).agg(
+        F.count("*").alias("copies"), *[F.bool_or(v).alias(check) for check, v in violated.items()])
+    one = F.lit(1).cast("bigint")
+    found = F.array(F.when(F.col("copies") > 1, F.struct(F.lit("DUPLICATE_ID").alias("check_name"), F.col("copies").alias("n_rows"))),
+                    *[F.when(F.col(check), F.struct(F.lit(check).alias("check_name"), one.alias("n_rows"))) for check in violated])
+    return by_id.select("table_name", "row_id", F.inline(F.array_compact(found))).select("table_name", "check_name", "row_id", "n_rows")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
+from tillbook.operators import accounts, audits, billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.tables import materialize
@@ -342,6 +342,27 @@ def daily_books(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  for n in ("income", "expenses", "contributions")})
 
 
+def cash_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance per payment method and day, to check against till and bank."""
+    return audits.cash_book(*_t(spark, tables_dir, "income", "expenses", "contributions", "rent_payments"))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late entries changed each month since it was closed."""
+    return audits.restated_months(*_t(spark, tables_dir, "income", "expenses"))
+
+
+def occupancy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contradictions between tenancies, tenants and the units' occupied flags."""
+    return audits.occupancy_audit(*_t(spark, tables_dir, "tenancies", "units", "tenants", "buildings"))
+
+
+def debt_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how the debt events moved the open balance."""
+    d, ev = _t(spark, tables_dir, "debts", "debt_events")
+    return debts.debt_movements(d, debts.settle_debts(d, ev))
+
+
 # --------------------------------------------------------------------------- portfolio
 
 
