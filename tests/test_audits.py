@@ -1,6 +1,7 @@
 """Cash book, restated months, occupancy and debt movements: against SQL, and worked figures."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal as D
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, odd_dir, sf_dir
 from tillbook.functions.money import open_balance, sum_money
-from tillbook.operators import audits, debts, sql
-from tillbook.plans import jobs
+from tillbook.operators import audits, corrections, debts, receipts, sql
+from tillbook.plans import jobs, runs
 from tillbook.sources import read_table
+from tillbook.sources.releases import Store
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["cash_book", "restated_months", "occupancy_audit"])
+@pytest.mark.parametrize("name", ["cash_book", "restated_months", "occupancy_audit", "correct_books"])
 def test_report_matches_sql(spark, name, where):
     root = odd_dir() if where == "odd" else sf_dir(where)
     assert_same(getattr(jobs, name)(spark, root), sql.load(name), root)
@@ -51,3 +53,37 @@ def test_defaulted_debt_leaves_and_returns(spark):
         "debt_id string, seq long, kind string, amount decimal(18,2), processed_at timestamp").withColumn("actor_id", F.lit("x"))
     rows = debts.debt_movements(stored, debts.settle_debts(stored, events)).orderBy("date_key").collect()
     assert [tuple(r) for r in rows] == [(dt.date(2025, 6, 2), 500, 100, 400, 0, 0, 1, 1), (dt.date(2025, 6, 3), 0, 0, 0, 60, 60, 0, 1)]
+
+
+def test_corrected_books_need_no_correction(spark):
+    out = tempfile.mkdtemp(prefix="tillbook-corrections-")
+    report = jobs.correct_books(spark, sf_dir()).agg(F.sum("n_changed"), F.sum("n_rows")).first()
+    first = runs.run_correct_books(spark, sf_dir(), out)
+    assert first["corrections"] == report[0] > 0
+    books = Store(spark, out, sf_dir())
+    assert books.read("book_questions").count() == report[1] - report[0]
+    tables = {name: books.read(name) for name in corrections.ALLOWED}
+    assert corrections.correction_report(tables).where("n_changed > 0").count() == 0
+    assert tables["income"].count() == read_table(spark, sf_dir(), "income").count()
+    assert runs.run_correct_books(spark, sf_dir(), out)["corrections"] == 0
+
+
+def test_one_reminder_for_all_that_a_phone_owes(spark):
+    # Phone numbers made up for the test.
+    tenants = spark.createDataFrame([("t", "Ann", "0700 000 001", "active"), ("u", "Ben", "254700000001", "active"), ("v", "Cy", " ", "active"), ("w", "Di", "0700000002", "inactive")],
+                                    "id string, name string, mobile string, status string")
+    june, july = dt.date(2025, 6, 1), dt.date(2025, 7, 1)
+    ledger = spark.createDataFrame([("t", june, D(500)), ("u", june, D(200)), ("t", july, D(999)), ("v", june, D(40)), ("w", june, D(70))], "tenant_id string, period date, due decimal(18,2)")
+    owed = spark.createDataFrame([("d", "Ann", "+254700000001", D(350), D(50), "partial"), ("e", "Ed", "0700000003", D(10), D(30), "pending"), ("f", "Flo", None, D(5), D(0), None)],
+                                 "id string, customer_name string, customer_phone string, amount decimal(18,2), amount_settled decimal(18,2), status string")
+    reminders, no_phone = receipts.payment_reminders(tenants, ledger, owed, "2025-06-01")
+    (row,) = reminders.collect()
+    assert (row.phone, row.rent_due, row.debt_due, row.total_due, row.cost_estimate) == ("+254700000001", 700, 300, 1000, D("6.50"))
+    assert all(text in row.message for text in ("1,000.00", "700.00", "300.00"))
+    assert {(r.source, r.id, r.due) for r in no_phone.collect()} == {("tenants", "v", 40), ("debts", "f", 5)}
+
+
+def test_reminders_are_queued_once_a_month(spark):
+    out = tempfile.mkdtemp(prefix="tillbook-reminders-")
+    added = [runs.run_payment_reminders(spark, sf_dir(), out, period)["reminders_added"] for period in ("2025-06-01", "2025-06-01")]
+    assert added == [jobs.payment_reminders(spark, sf_dir()).count(), 0] and added[0] > 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, audits, billing, bookings, chat, debts, ledger, listings, portfolio, receipts, validation
+from tillbook.operators import accounts, audits, billing, bookings, chat, corrections, debts, ledger, listings, portfolio, receipts, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.tables import materialize
@@ -357,6 +357,11 @@ def occupancy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.occupancy_audit(*_t(spark, tables_dir, "tenancies", "units", "tenants", "buildings"))
 
 
+def correct_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values in the books that are not allowed, and what they are corrected to."""
+    return corrections.correction_report(dict(zip(corrections.ALLOWED, _t(spark, tables_dir, *corrections.ALLOWED))))
+
+
 def debt_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day by day, how the debt events moved the open balance."""
     d, ev = _t(spark, tables_dir, "debts", "debt_events")
@@ -409,6 +414,12 @@ def sms_receipts(spark: SparkSession, tables_dir: str, period: str = PERIOD) ->
     return receipts.sms_receipts(p, t, m, period)
 
 
+def payment_reminders(spark: SparkSession, tables_dir: str, period: str = PERIOD) -> DataFrame:
+    """One text message per phone number for rent arrears and shop debts together."""
+    t, d = _t(spark, tables_dir, "tenants", "debts")
+    return receipts.payment_reminders(t, tenant_ledger(spark, tables_dir), d, period)[0]
+
+
 def email_receipts(spark: SparkSession, tables_dir: str, period: str = PERIOD, as_of: str = AS_OF) -> DataFrame:
     p, t, m = _t(spark, tables_dir, "rent_payments", "tenants", "monthly_payments")
     return receipts.email_receipts(p, t, m, period, as_of)

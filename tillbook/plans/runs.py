@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_date, parse_datetime
-from tillbook.operators import accounts, billing, bookings, changes, debts, ledger, validation
+from tillbook.operators import accounts, billing, bookings, changes, corrections, debts, ledger, receipts, validation
 from tillbook.plans import reports
 from tillbook.sources import read_table
 from tillbook.sources.records import ingest_records
@@ -199,6 +200,41 @@ def run_month_end_close(spark: SparkSession, tables_dir: str, out_root: str, as_
     return _run(close, spark, tables_dir, out_root)
 
 
+def run_payment_reminders(spark: SparkSession, tables_dir: str, out_root: str, period: str | dt.date) -> dict:
+    """Queue one reminder per phone number and month in ``reminder_outbox``; list who owes but has no phone.
+
+    Payments that no run has allocated yet lower what is due, but stay to be allocated.
+    """
+    def remind(store: Store) -> dict:
+        tenants, monthly = store.read("tenants"), store.read("monthly_payments")
+        payments = store.pending(read_table(spark, tables_dir, "rent_payments"), "rent_payments", ["id"])
+        allocated = materialize(billing.allocate_rent_payments(payments, tenants, monthly, read_table(spark, tables_dir, "buildings")), "allocations")
+        due = accounts.tenant_ledger(tenants, billing.upsert_monthly_payments(monthly, allocated), allocated)
+        reminders, no_phone = receipts.payment_reminders(tenants, due, store.read("debts"), period)
+        queued = reminders.withColumn("period", F.lit(parse_date(period)))
+        return {"reminders_added": store.append("reminder_outbox", queued, ("period", "phone")), "without_phone": store.replace("reminders_without_phone", no_phone)}
+    return _run(remind, spark, tables_dir, out_root)
+
+
+def run_correct_books(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
+    """Correct misspelt values in all books at once.
+
+    ``book_corrections`` logs every changed value, ``book_questions`` lists the rows that
+    still hold a value that is not allowed. Tables without a correction are not rewritten.
+    """
+    def correct(store: Store) -> dict:
+        tables = {name: store.read(name) for name in corrections.ALLOWED}
+        found = reduce(DataFrame.unionByName, [corrections.wrong_values(name, table) for name, table in tables.items()])
+        found = materialize(corrections.with_corrections(found), "wrong_values")
+        changes_now = F.col("corrected").isNotNull() & ~F.col("locked")
+        touched = [r.table_name for r in found.where(changes_now).select("table_name").distinct().collect()]
+        written = {name: store.replace(name, corrections.correct_table(name, tables[name])) for name in touched}
+        log = found.where(changes_now).select("table_name", "id", "field", "value", "corrected", F.lit(store.run).alias("run"))
+        return {**written, "corrections": store.append("book_corrections", log, ("run", "table_name", "id", "field")),
+                "questions": store.replace("book_questions", found.where(~changes_now).select("table_name", "id", "field", "value", "locked"))}
+    return _run(correct, spark, tables_dir, out_root)
+
+
 # --------------------------------------------------------------------------- change batches
 
 
