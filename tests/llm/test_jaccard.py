@@ -87,6 +87,22 @@ def test_every_pair_at_the_threshold_shares_a_signature(union):
     assert [i for i in range(pairs) if not np.intersect1d(of_set[2 * i], of_set[2 * i + 1]).size] == []
 
 
+@pytest.mark.parametrize("union", [250, 500, 1500])
+def test_large_sets_at_the_threshold_share_one_of_few_signatures(union):
+    rng = np.random.default_rng(union)
+    pairs, own = 500, union // 10
+    sets = []
+    for _ in range(pairs):
+        values = rng.integers(1, 2**64, union, dtype=np.uint64)
+        sets += [np.sort(values[own:]), np.sort(values[:-own])]
+    rows, found = signatures(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]), 80)
+    assert len(found) <= 30 * len(sets)
+    of_set = np.split(found, np.searchsorted(rows, np.arange(1, 2 * pairs)))
+    shared = [np.intersect1d(of_set[2 * i], of_set[2 * i + 1]).size for i in range(pairs)]
+    assert min(shared) > 0
+    assert abs(np.mean(shared) / (len(found) / len(sets)) - 0.8**3) < 0.03
+
+
 def test_large_group_of_near_copies(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(120)]

@@ -4,7 +4,9 @@ Two texts are linked when the Jaccard similarity of their sets of five-word shin
 reaches a threshold. Candidates come from partition-and-enumerate signatures: similar
 sets of a size band differ in few shingles, so when the shingle domain is cut into
 groups of three parts, in some group at most one part differs, and the sets share the
-signature of the other two. Every candidate is then compared on its whole text.
+signature of the other two. Large sets would need many groups; they are signed with
+smallest shingles in several random orders instead. Every candidate is then compared on
+its whole text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tillbook.llm.words import mix, shingle_sets, slices
 
 BAND_RATIO = 1.5  # size bands [1.5^b, 1.5^(b+1))
 GROUPS = 24  # groups of parts enumerated at most unless asked for more; see signatures()
+DRAWS = 3  # smallest shingles in one signature of a large set; one for thresholds under 70 percent
+MISSED = 1e-8  # estimated chance that two large sets exactly at the threshold share no signature
 SKETCH = 256  # cells of the fingerprint that bounds the difference of two sets
 BLOCK = 2048  # members of a signature compared in one task at once
 TILE_SHINGLES = 1 << 20  # shingles of the texts compared in one task at once
@@ -42,17 +46,38 @@ def _cell_sums(values: np.ndarray, cells: np.ndarray, total: int) -> np.ndarray:
     return out
 
 
+def _drawn_signatures(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures made of smallest shingles in random orders of the domain; one row for each set, none empty.
+
+    Sets of similarity s agree in a signature of n shingles with the chance s ** n, so the
+    number of signatures follows from the threshold and MISSED.
+    """
+    draws = DRAWS if percent >= 70 else 1
+    agree = min((percent / 100) ** draws, 1 - MISSED)
+    count = int(np.ceil(np.log(MISSED) / np.log1p(-agree)))
+    scattered = (mix(hashes + np.uint64(3)) >> np.uint64(32)).astype(np.uint32)
+    orders = (mix(np.arange(1, count * draws + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    out = np.empty((len(first) - 1, count), dtype=np.uint64)
+    for k in range(count):
+        value = np.full(len(first) - 1, k + 1, dtype=np.uint64)
+        for order in orders[k * draws:(k + 1) * draws]:
+            value = mix(value * np.uint64(3) + np.minimum.reduceat(scattered * order, first[:-1]))
+        out[:, k] = value
+    return out
+
+
 def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, most_groups: int = GROUPS) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sets of sorted shingle hashes: (set number, signature).
 
     A band whose sets differ in at most k shingles has ceil((k + 1) / 2) groups of three
     parts, so one group has a single differing part at most and two equal ones. Where the
     two are empty they say nothing about a set, so they are signed once with each of the
-    set's first shingles by hash: similar sets have one of these in common. All
-    groups are enumerated up to ``most_groups``. Beyond that (sets of about 200 shingles and more)
-    a pair exactly at the threshold is missed with a chance below 1e-7, and a closer pair
-    with a far smaller one. A set is also signed for the next band when a similar set can
-    lie there.
+    set's first shingles by hash: similar sets have one of these in common. A set is also
+    signed for the next band when a similar set can lie there.
+
+    Bands that need more than ``most_groups`` groups (sets of about 200 shingles and more)
+    are signed together by smallest shingles in random orders: a pair exactly at the
+    threshold is missed with a chance below 1e-7, and a closer pair with a far smaller one.
     """
     sizes = np.diff(first)
     own = np.zeros(len(sizes), dtype=np.int64)
@@ -62,14 +87,17 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, most_groups:
     position = (hashes >> np.uint64(32)).astype(np.float64) / 2.0**32
     scattered = mix(hashes + np.uint64(1))
     found_rows, found = [], []
+    drawn = np.zeros(len(sizes), dtype=bool)
     for band in (own, own + 1):
         lowest = np.ceil(BAND_RATIO**band - 1e-9)
         used = some & ((band == own) | (sizes * 100 >= lowest * percent))
         largest = np.ceil(BAND_RATIO ** (band + 1) - 1e-9) - 1
         differing = np.floor(2 * largest * (100 - percent) / (100 + percent))
         groups = np.maximum(np.ceil((differing + 1) / 2), 1).astype(np.int64)
+        drawn |= used & (groups > most_groups)
+        used &= groups <= most_groups
         cell = (position * (3 * groups)[rows]).astype(np.int64)
-        kept = (cell < 3 * most_groups) & used[rows]
+        kept = used[rows]
         sums = _cell_sums(scattered[kept], rows[kept] * (3 * most_groups) + cell[kept], len(sizes) * 3 * most_groups)
         parts = sums.reshape(len(sizes), most_groups, 3)
         group = np.arange(most_groups, dtype=np.uint64)[None, :]
@@ -81,13 +109,18 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, most_groups:
             value = mix(mix(a + tag) * np.uint64(3) + b)
             found_rows.append(np.nonzero(valid)[0])
             found.append(value[valid])
-            # not needed for equal sets, which share a part that is not empty, nor where chance decides anyway
-            bare, at = np.nonzero(signed & ~valid & ((differing > 0) & (groups <= most_groups))[:, None])
+            # not needed for equal sets, which share a part that is not empty
+            bare, at = np.nonzero(signed & ~valid & (differing > 0)[:, None])
             counts = sizes[bare] * (100 - percent) // 100 + 1
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             shingles = hashes[np.repeat(first[bare], counts) + nth]
             found_rows.append(np.repeat(bare, counts))
             found.append(mix(mix(shingles + np.repeat(tag[bare, at], counts)) * np.uint64(3) + np.uint64(1)))
+    large = np.flatnonzero(drawn)
+    if len(large):
+        values = _drawn_signatures(hashes[drawn[rows]], np.append(0, np.cumsum(sizes[large])), percent)
+        found_rows.append(np.repeat(large, values.shape[1]))
+        found.append(values.ravel())
     found_rows, found = np.concatenate(found_rows), np.concatenate(found)
     order = np.argsort(found_rows, kind="stable")
     return found_rows[order], found[order]
@@ -205,8 +238,7 @@ def _blocks(size):
 
 def _with_leaders(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Tiles that hold one member of a signature and all texts that share one with it."""
-    leader = members.groupBy("signature").agg(F.min_by("key", F.xxhash64("key")).alias("tile"))
-    pairs = members.join(leader, "signature").where("key <> tile").select("tile", "key").distinct()
+    pairs = members.where("key <> leader").select(F.col("leader").alias("tile"), "key").distinct()
     sized = checkpointed(pairs.join(sizes, "key"))
     blocks = sized.groupBy("tile").agg(_blocks(F.sum("size")).alias("blocks"))
     block = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")
@@ -277,9 +309,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        F.col(text_column).alias("text"))
     profiles = stored(rows.mapInArrow(_profiler(shingle, percent, most_groups), PROFILE))
     sets = profiles.where("sketch is not null")
-    signed = sets.select(F.explode("signatures").alias("signature"), "key")
-    shared = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = checkpointed(signed.join(shared.select("signature"), "signature").distinct())
+    # Dealt out by signature once, for the grouping and the join.
+    signed = sets.select(F.explode("signatures").alias("signature"), "key").repartition("signature")
+    shared = signed.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"),
+                                             F.min_by("key", F.xxhash64("key")).alias("leader")).where("low < high")
+    members = checkpointed(signed.join(shared.select("signature", "leader"), "signature").distinct())
     marks = sets.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     marks = checkpointed(marks)
@@ -291,6 +325,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     roots = components(links)
     # Roots that still share a signature and whose sketches leave room for a link form clusters.
     placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    placed = placed.select("signature", "key", "root").repartition("signature")
     apart = placed.groupBy("signature").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high").select(
         "signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
@@ -305,8 +340,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     clusters = components(near)
     # Within a cluster whole texts are compared across roots.
     placed = sizes.select("key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    more = checkpointed(_links(_across_roots(clusters, placed, sizes), texts, shingle, percent))
-    roots = components(links.unionByName(more))
+    more = _links(_across_roots(clusters, placed, sizes), texts, shingle, percent)
+    # The new links join roots, so only these are followed further.
+    merged = components(more).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    roots = placed.join(merged, "root", "left").select(F.col("key").alias("node"), F.coalesce("top", "root").alias("root"))
 
     rows = profiles.select("id", F.col("key").alias("text_key"), "size")
     placed = rows.where("size > 0").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
