@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         links = _to_smallest(both).where("other > node")
-        links = links.select(F.col("other").alias("node"), F.col("smallest").alias("root")).distinct()
+        links = links.select(F.col("other").alias("node"), F.col("smallest").alias("root"))
         joined = _to_smallest(links)
         links = joined.select(F.col("other").alias("node"), F.col("smallest").alias("root")).unionByName(
             joined.select("node", F.col("smallest").alias("root"))).where("node <> root")
@@ -37,7 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
-    """Each link (node, other) with the smallest of the node and its neighbours."""
+    """Each link (node, other) once, with the smallest of the node and its neighbours."""
+    links = links.repartition("node").distinct()  # serves the grouping and the join as well
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     return (links.withColumnRenamed("root", "other").join(smallest, "node")
             .withColumn("smallest", F.least("node", "smallest")))
