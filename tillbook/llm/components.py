@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.storage import checkpointed
+from tillbook.llm.storage import brief_shuffles, checkpointed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def components(edges: DataFrame) -> DataFrame:
     links = checkpointed(links.distinct())
     seen = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        with brief_shuffles(links.sparkSession):
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             return links
         seen = state
